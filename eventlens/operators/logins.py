@@ -3,12 +3,13 @@ and failure bursts within a period opened by a failure."""
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.exprs import epoch_micros, to_micros
 from eventlens.operators.sequence import running_total, time_chunk, with_previous
+from eventlens.operators.walk import walk_groups
 
 FAIL = "fail"
 
@@ -62,29 +63,27 @@ def failure_pattern(events: DataFrame, within="2 seconds") -> DataFrame:
 _BURST_SCHEMA = "user_id bigint, first_ts timestamp, last_ts timestamp, cnt bigint"
 
 
-def _bursts_of_run(within_us: int, min_count: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_us", "seq"], kind="stable")
-        fails = pdf[pdf["is_fail"]]
-        stop = pdf[~pdf["is_fail"]]
-        stop_us = int(stop["_us"].iloc[0]) if len(stop) else None
+def _burst_walker(within_us: int, min_count: int):
+    def walk(g):
+        fail = g["is_fail"].astype(bool)
+        us = g["_us"][fail].tolist()
+        others = g["_us"][~fail]
+        stop_us = int(others[0]) if len(others) else None
+        user = int(g["user_id"][0])
         out = []
-        us = fails["_us"].to_numpy()
-        ts = fails["ts"].to_numpy()
         i, n = 0, len(us)
         while i < n:
             end = us[i] + within_us
             j = i
             while j + 1 < n and us[j + 1] <= end:
                 j += 1
-            last_period = j + 1 == n
-            discarded = last_period and stop_us is not None and stop_us <= end
+            discarded = j + 1 == n and stop_us is not None and stop_us <= end
             if not discarded and j - i + 1 >= min_count:
-                out.append((int(pdf["user_id"].iloc[0]), ts[i], ts[j], j - i + 1))
+                out.append((user, np.datetime64(us[i], "us"), np.datetime64(us[j], "us"), j - i + 1))
             i = j + 1
-        return pd.DataFrame(out, columns=["user_id", "first_ts", "last_ts", "cnt"])
+        return out
 
-    return run
+    return walk
 
 
 def failure_bursts(events: DataFrame, within="2 seconds", min_count: int = 2, chunk="1 hour") -> DataFrame:
@@ -117,8 +116,16 @@ def failure_bursts(events: DataFrame, within="2 seconds", min_count: int = 2, ch
     members = numbered.where(
         F.col("is_fail") | F.coalesce(F.col("prev_is_fail"), F.lit(False))
     ).where(F.col("run") > 0)
-    members = members.select("user_id", "run", "seq", "ts", "is_fail", epoch_micros("ts").alias("_us"))
-    return members.groupBy("user_id", "run").applyInPandas(_bursts_of_run(w_us, min_count), _BURST_SCHEMA)
+    members = members.select("user_id", "run", "seq", "is_fail", epoch_micros("ts").alias("_us"))
+    return walk_groups(
+        members,
+        ["user_id", "run"],
+        ["_us", "seq"],
+        ["is_fail"],
+        _burst_walker(w_us, min_count),
+        _BURST_SCHEMA,
+        ["user_id", "first_ts", "last_ts", "cnt"],
+    )
 
 
 __all__ = ["login_events", "failure_pairs", "failure_pattern", "failure_bursts"]
