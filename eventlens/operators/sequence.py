@@ -109,4 +109,69 @@ def running_total(
     return j.select(*df.columns, total.alias(name))
 
 
-__all__ = ["time_chunk", "with_previous", "running_total"]
+def running_max(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column | str],
+    value: Column,
+    chunk: Column,
+    name: str = "running_max",
+) -> DataFrame:
+    """Add ``name``: the largest non-null ``value`` over the key's rows up to
+    and including this one in ``order`` (null when there is none yet)."""
+    d = df.withColumn(CHUNK, chunk).withColumn("_v", value)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = d.withColumn("_local", F.max("_v").over(w))
+    tops = d.groupBy(*keys, CHUNK).agg(F.max("_v").alias("_top"))
+    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tops.select(*keys, CHUNK, F.max("_top").over(wc).alias("_carry"))
+    j = _join_carry(local, carry, keys)
+    return j.select(*df.columns, F.greatest("_local", "_carry").alias(name))
+
+
+def running_last(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    chunk: Column,
+    name: str = "last",
+) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` over the key's rows up to and
+    including this one in ``order`` (an as-of lookup within the key).
+
+    The carry into a chunk is the last value of the latest earlier chunk that
+    has one; it is found by a last-non-null scan over the small table of
+    chunk markers and chunk tails.
+    """
+    d = df.withColumn(CHUNK, chunk)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = d.withColumn("_local", F.last(value, ignorenulls=True).over(w))
+    tails = (
+        d.where(F.col(value).isNotNull())
+        .groupBy(*keys, CHUNK)
+        .agg(F.max_by(value, F.struct(*order)).alias("_tail"))
+        .withColumn("_is_tail", F.lit(1))
+    )
+    markers = (
+        d.select(*keys, CHUNK)
+        .distinct()
+        .withColumn("_tail", F.lit(None).cast(tails.schema["_tail"].dataType))
+        .withColumn("_is_tail", F.lit(0))
+    )
+    both = markers.unionByName(tails)
+    wc = Window.partitionBy(*keys).orderBy(CHUNK, "_is_tail").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        both.select(*keys, CHUNK, "_is_tail", F.last("_tail", ignorenulls=True).over(wc).alias("_carry"))
+        .where(F.col("_is_tail") == 0)
+        .drop("_is_tail")
+    )
+    j = _join_carry(local, carry, keys)
+    return j.select(*df.columns, F.coalesce("_local", "_carry").alias(name))
+
+
+__all__ = ["time_chunk", "with_previous", "running_total", "running_max", "running_last"]
