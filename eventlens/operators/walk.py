@@ -19,6 +19,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from eventlens.session import ship_package
+
 Walker = Callable[[dict[str, np.ndarray]], list[tuple]]
 
 
@@ -73,4 +75,5 @@ def walk_groups(
             if rows:
                 yield pd.DataFrame.from_records(rows, columns=out_columns)
 
+    ship_package(df.sparkSession)
     return d.mapInPandas(run, schema)

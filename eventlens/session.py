@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -78,7 +80,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of the session.
+
+    Operators that run Python on executors (``mapInPandas``, stateful stream
+    functions) refer to code in this package. On a cluster where the package
+    is installed this is a no-op; otherwise the package is zipped once on
+    the driver and shipped with ``addPyFile``.
+    """
+    if spark.conf.get("spark.eventlens.shipped", "false") == "true":
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(here)
+    target = os.path.join(tempfile.mkdtemp(prefix="eventlens-pkg-"), "eventlens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(here):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("spark.eventlens.shipped", "true")
+
+
 __all__ = [
+    "ship_package",
     "DEFAULT_CONF",
     "build_session",
     "ensure_utc",
