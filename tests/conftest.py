@@ -56,3 +56,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    d = os.path.join(data_root(), "odd")
+    if not os.path.isdir(d):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return d
