@@ -13,8 +13,9 @@ CLICK_COLS = ["seq", "user_id", "ad_id", "province", "city", "ts"]
 
 
 def clicks(log: DataFrame) -> DataFrame:
-    """One row per click: redeliveries share ``seq`` and are identical."""
-    return log.dropDuplicates(["seq"])
+    """One row per click: redeliveries share ``seq`` and are identical, so a
+    hash ``distinct`` over the click columns keeps each click once."""
+    return log.select(*CLICK_COLS).distinct()
 
 
 def clicks_by_province(clicks_df: DataFrame, size="1 hour", slide="5 seconds") -> DataFrame:

@@ -18,7 +18,7 @@ def login_events(log: DataFrame) -> DataFrame:
     """One row per event (redeliveries share ``seq``), with ``is_fail``."""
     return (
         log.select("seq", "user_id", "event_type", "ts")
-        .dropDuplicates(["seq"])
+        .distinct()
         .withColumn("is_fail", F.col("event_type") == F.lit(FAIL))
     )
 

@@ -23,7 +23,7 @@ CREATE, PAY = "create", "pay"
 
 def order_events(log: DataFrame) -> DataFrame:
     """One row per order event; redeliveries share ``seq``."""
-    return log.select("seq", "order_id", "event_type", "tx_id", "ts").dropDuplicates(["seq"])
+    return log.select("seq", "order_id", "event_type", "tx_id", "ts").distinct()
 
 
 def timeout_pattern(events: DataFrame, within="15 minutes") -> DataFrame:
@@ -152,7 +152,7 @@ def pays(log: DataFrame) -> DataFrame:
             (F.col("event_type") == PAY) & F.col("tx_id").isNotNull() & (F.col("tx_id") != F.lit(""))
         )
         .select("seq", "order_id", "tx_id", F.col("ts").alias("pay_ts"))
-        .dropDuplicates(["seq"])
+        .distinct()
     )
 
 

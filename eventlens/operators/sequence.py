@@ -19,14 +19,13 @@ is not shuffled again.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.exprs import epoch_micros, floor_div, to_micros
 
 CHUNK = "_chunk"
+KEY = "_key"
 
 
 def time_chunk(ts: str = "ts", length="1 hour") -> Column:
@@ -34,15 +33,29 @@ def time_chunk(ts: str = "ts", length="1 hour") -> Column:
     return floor_div(epoch_micros(ts), to_micros(length))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def _prepare(df: DataFrame, keys: list[str], chunk: Column) -> DataFrame:
+    # One struct key: it compares nulls as equal, and the local scan and the
+    # join back partition on exactly the same columns (no second shuffle).
+    return df.withColumn(KEY, F.struct(*keys)).withColumn(CHUNK, chunk)
+
+
+def _chunk_window(order) -> Window:
+    return Window.partitionBy(KEY, CHUNK).orderBy(*order)
+
 
+def _carry_back(local: DataFrame, summary: DataFrame, carry: Column) -> DataFrame:
+    """Join each row with the carry computed over the earlier chunks of its key.
+
+    ``summary`` has one row per key and chunk (taken from the local scan's
+    last row, so the input is read once); ``carry`` is a window expression
+    over it partitioned by key and ordered by chunk.
+    """
+    c = summary.select(KEY, CHUNK, carry.alias("_carry"))
+    return local.join(c, [KEY, CHUNK], "left")
 
-def _join_carry(local: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
-    cols = [*keys, CHUNK]
-    renamed = carry.select(*[F.col(c).alias(f"_r{c}") for c in cols], *[c for c in carry.columns if c not in cols])
-    cond = reduce(lambda a, b: a & b, [local[c].eqNullSafe(renamed[f"_r{c}"]) for c in cols])
-    return local.join(renamed, cond, "left").drop(*[f"_r{c}" for c in cols])
+
+def _last_flag(order) -> Column:
+    return F.lead(F.lit(1)).over(_chunk_window(order)).isNull()
 
 
 def with_previous(
@@ -59,21 +72,19 @@ def with_previous(
     ``order`` must be a total order within a key (end it with a unique
     column) and ``chunk`` must never decrease along it.
     """
-    d = df.withColumn(CHUNK, chunk)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    d = _prepare(df, keys, chunk)
+    w = _chunk_window(order)
     local = d.select(
         "*",
         *[F.lag(v).over(w).alias(f"_lp_{v}") for v in values],
         F.row_number().over(w).alias("_rn"),
+        _last_flag(order).alias("_is_last"),
     )
-    last = d.groupBy(*keys, CHUNK).agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    )
-    wc = Window.partitionBy(*keys).orderBy(CHUNK)
-    carry = last.select(*keys, CHUNK, F.lag("_last").over(wc).alias("_carry"))
-    j = _join_carry(local, carry, keys)
+    summary = local.where("_is_last").select(KEY, CHUNK, F.struct(*values).alias("_last"))
+    wc = Window.partitionBy(KEY).orderBy(CHUNK)
+    j = _carry_back(local, summary, F.lag("_last").over(wc))
     first = F.col("_rn") == 1
-    out = j.select(
+    return j.select(
         *df.columns,
         *[
             F.when(first, F.col("_carry")[v]).otherwise(F.col(f"_lp_{v}")).alias(f"{prefix}{v}")
@@ -81,7 +92,6 @@ def with_previous(
         ],
         F.when(first, F.col("_carry").isNotNull()).otherwise(F.lit(True)).alias("has_prev"),
     )
-    return out
 
 
 def running_total(
@@ -96,15 +106,12 @@ def running_total(
     including this one in ``order`` (a running count when ``value`` is None).
     """
     v = F.lit(1).cast("bigint") if value is None else value
-    d = df.withColumn(CHUNK, chunk).withColumn("_v", v)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = d.withColumn("_local", F.sum("_v").over(w))
-    totals = d.groupBy(*keys, CHUNK).agg(F.sum("_v").alias("_tot"))
-    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, CHUNK, F.sum("_tot").over(wc).alias("_carry"))
-    j = _join_carry(local, carry, keys)
+    d = _prepare(df, keys, chunk).withColumn("_v", v)
+    w = _chunk_window(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = d.withColumn("_local", F.sum("_v").over(w)).withColumn("_is_last", _last_flag(order))
+    summary = local.where("_is_last").select(KEY, CHUNK, F.col("_local").alias("_tot"))
+    wc = Window.partitionBy(KEY).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    j = _carry_back(local, summary, F.sum("_tot").over(wc))
     total = F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0).cast(j.schema["_local"].dataType))
     return j.select(*df.columns, total.alias(name))
 
@@ -119,15 +126,12 @@ def running_max(
 ) -> DataFrame:
     """Add ``name``: the largest non-null ``value`` over the key's rows up to
     and including this one in ``order`` (null when there is none yet)."""
-    d = df.withColumn(CHUNK, chunk).withColumn("_v", value)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = d.withColumn("_local", F.max("_v").over(w))
-    tops = d.groupBy(*keys, CHUNK).agg(F.max("_v").alias("_top"))
-    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tops.select(*keys, CHUNK, F.max("_top").over(wc).alias("_carry"))
-    j = _join_carry(local, carry, keys)
+    d = _prepare(df, keys, chunk).withColumn("_v", value)
+    w = _chunk_window(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = d.withColumn("_local", F.max("_v").over(w)).withColumn("_is_last", _last_flag(order))
+    summary = local.where("_is_last").select(KEY, CHUNK, F.col("_local").alias("_top"))
+    wc = Window.partitionBy(KEY).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    j = _carry_back(local, summary, F.max("_top").over(wc))
     return j.select(*df.columns, F.greatest("_local", "_carry").alias(name))
 
 
@@ -140,37 +144,15 @@ def running_last(
     name: str = "last",
 ) -> DataFrame:
     """Add ``name``: the last non-null ``value`` over the key's rows up to and
-    including this one in ``order`` (an as-of lookup within the key).
-
-    The carry into a chunk is the last value of the latest earlier chunk that
-    has one; it is found by a last-non-null scan over the small table of
-    chunk markers and chunk tails.
-    """
-    d = df.withColumn(CHUNK, chunk)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = d.withColumn("_local", F.last(value, ignorenulls=True).over(w))
-    tails = (
-        d.where(F.col(value).isNotNull())
-        .groupBy(*keys, CHUNK)
-        .agg(F.max_by(value, F.struct(*order)).alias("_tail"))
-        .withColumn("_is_tail", F.lit(1))
-    )
-    markers = (
-        d.select(*keys, CHUNK)
-        .distinct()
-        .withColumn("_tail", F.lit(None).cast(tails.schema["_tail"].dataType))
-        .withColumn("_is_tail", F.lit(0))
-    )
-    both = markers.unionByName(tails)
-    wc = Window.partitionBy(*keys).orderBy(CHUNK, "_is_tail").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        both.select(*keys, CHUNK, "_is_tail", F.last("_tail", ignorenulls=True).over(wc).alias("_carry"))
-        .where(F.col("_is_tail") == 0)
-        .drop("_is_tail")
+    including this one in ``order`` (an as-of lookup within the key)."""
+    d = _prepare(df, keys, chunk)
+    w = _chunk_window(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = d.withColumn("_local", F.last(value, ignorenulls=True).over(w)).withColumn(
+        "_is_last", _last_flag(order)
     )
-    j = _join_carry(local, carry, keys)
+    summary = local.where("_is_last").select(KEY, CHUNK, F.col("_local").alias("_tail"))
+    wc = Window.partitionBy(KEY).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    j = _carry_back(local, summary, F.last("_tail", ignorenulls=True).over(wc))
     return j.select(*df.columns, F.coalesce("_local", "_carry").alias(name))
 
 

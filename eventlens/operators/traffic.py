@@ -22,11 +22,12 @@ URL_RULE = "=" * 31
 def views(behavior: DataFrame, kind: str = "pv") -> DataFrame:
     """Page views: rows whose behavior equals ``kind`` exactly, one per ``seq``.
 
-    Redelivered rows share their ``seq`` and are identical, so dropping repeats
-    of ``seq`` keeps each event once. The filter and the projection run before
-    the de-duplicating exchange so only viewing rows travel.
+    Redelivered rows share their ``seq`` and are identical, so a ``distinct``
+    over the projected columns (``seq`` among them) keeps each event once; it
+    is a hash aggregate with map-side de-duplication. The filter and the
+    projection run before the exchange so only viewing rows travel.
     """
-    return behavior.where(F.col("behavior") == F.lit(kind)).dropDuplicates(["seq"])
+    return behavior.where(F.col("behavior") == F.lit(kind)).distinct()
 
 
 def hot_items(
