@@ -62,10 +62,15 @@ def floor_div(col: str | Column, n: int) -> Column:
     return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("bigint")
 
 
+#: White space trimmed around fields: space, tab, line feed, vertical tab,
+#: form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(col: str | Column) -> Column:
     """Trim every kind of surrounding white space (Spark's ``trim`` keeps tabs)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def double_text(col: str | Column) -> Column:

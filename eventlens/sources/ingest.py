@@ -34,15 +34,18 @@ class BadInputError(ValueError):
     """Raised by strict ingestion when some input lines do not parse."""
 
 
-def fields(value: str | Column, sep: str, strip: bool = True) -> Column:
-    """Split text on a literal separator; optionally trim each field."""
+def fields(value: str | Column, sep: str) -> Column:
+    """Split text on a literal separator (adjacent separators give empty fields)."""
     c = F.col(value) if isinstance(value, str) else value
-    parts = F.split(c, re.escape(sep))
-    return F.transform(parts, strip_ws) if strip else parts
+    return F.split(c, re.escape(sep))
 
 
 def _at(arr: str, i: int) -> Column:
-    return F.get(F.col(arr), i)
+    """Field ``i`` (from 0) of a split line, trimmed; null when absent.
+
+    Only the fields a parser reads are trimmed, with a code-generated
+    ``btrim`` rather than a per-field regular expression."""
+    return strip_ws(F.get(F.col(arr), i))
 
 
 def _epoch_seconds_ok(text: Column) -> Column:
