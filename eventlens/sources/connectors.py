@@ -90,6 +90,57 @@ def read_source(spark: SparkSession, source: dict) -> DataFrame:
     return spark.read.format(fmt).load(source["path"])
 
 
+def _jdbc_execute(spark: SparkSession, url: str, sql: str, properties: dict | None = None) -> None:
+    """Run one statement on the database through the JVM's JDBC driver."""
+    jprops = spark._jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        jprops.setProperty(k, str(v))
+    conn = spark._jvm.java.sql.DriverManager.getConnection(url, jprops)
+    try:
+        stmt = conn.createStatement()
+        stmt.execute(sql)
+        stmt.close()
+    finally:
+        conn.close()
+
+
+def jdbc_upsert(
+    spark: SparkSession,
+    updates: DataFrame,
+    url: str,
+    table: str,
+    keys: list[str],
+    properties: dict | None = None,
+    column_types: str | None = None,
+) -> None:
+    """Merge ``updates`` into a database table by ``keys``: existing rows are
+    updated, new ones inserted, others kept.
+
+    The rows go to a staging table in parallel JDBC writes; one database-side
+    ``MERGE`` then applies them, so no data passes through the driver and a
+    replay of the same updates leaves the table unchanged. ``updates`` must
+    hold one row per key. ``column_types`` (``"SENSOR VARCHAR(64)"``) sets
+    staging column types where the database cannot compare Spark's defaults
+    with the target's; an existing staging table keeps its definition.
+    """
+    staging = f"{table}_STAGING"
+    w = updates.write.format("jdbc").option("url", url).option("dbtable", staging).option("truncate", "true")
+    if column_types:
+        w = w.option("createTableColumnTypes", column_types)
+    for k, v in (properties or {}).items():
+        w = w.option(k, str(v))
+    w.mode("overwrite").save()
+    cols = updates.columns
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    sets = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
+    merge = (
+        f"MERGE INTO {table} t USING {staging} s ON {on} "
+        + (f"WHEN MATCHED THEN UPDATE SET {sets} " if sets else "")
+        + f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})"
+    )
+    _jdbc_execute(spark, url, merge, properties)
+
+
 def write_hash_entries(entries: DataFrame, writer: Callable[[Iterable[Row]], None]) -> None:
     """Hand ``(name, field, value)`` rows to a caller-supplied writer per
     partition (for example a key-value client doing ``HSET name field value``).

@@ -241,3 +241,29 @@ def test_double_text_forms(spark):
 
     df = spark.createDataFrame([(21.504,), (21.0,), (1.5e-4,), (-2e7,), (0.001,)], "x double")
     assert [r.t for r in df.select(double_text("x").alias("t")).collect()] == ["21.504", "21.0", "1.5E-4", "-2.0E7", "0.001"]
+
+
+def test_latest_upsert_table_is_idempotent(spark, sample_readings):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="eventlens-latest-") + "/table"
+    old = spark.createDataFrame([("sensor_1", 1.0), ("sensor_99", 5.0)], "sensor string, temp double")
+    old.write.parquet(path)
+    S.upsert_latest_table(spark, S.latest(sample_readings), path)
+    once = sorted(map(tuple, spark.read.parquet(path).collect()))
+    S.upsert_latest_table(spark, S.latest(sample_readings), path)
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == once
+    assert dict(once)["sensor_99"] == 5.0 and dict(once)["sensor_1"] == 35.800183273002454
+
+
+def test_jdbc_upsert_merges_in_the_database(spark, sample_readings):
+    from eventlens.sources.connectors import _jdbc_execute, jdbc_upsert, read_source
+
+    url = "jdbc:derby:memory:eventlens_upsert;create=true"
+    _jdbc_execute(spark, url, "CREATE TABLE TEMPS (SENSOR VARCHAR(64) PRIMARY KEY, TEMP DOUBLE)")
+    _jdbc_execute(spark, url, "INSERT INTO TEMPS VALUES ('sensor_1', 1.0), ('sensor_99', 5.0)")
+    latest = S.latest(sample_readings).select("sensor", "temp").toDF("SENSOR", "TEMP")
+    jdbc_upsert(spark, latest, url, "TEMPS", ["SENSOR"], column_types="SENSOR VARCHAR(64)")
+    jdbc_upsert(spark, latest, url, "TEMPS", ["SENSOR"], column_types="SENSOR VARCHAR(64)")
+    got = {r.SENSOR: r.TEMP for r in read_source(spark, {"format": "jdbc", "url": url, "dbtable": "TEMPS"}).collect()}
+    assert got["sensor_99"] == 5.0 and got["sensor_1"] == 35.800183273002454 and len(got) == 5
