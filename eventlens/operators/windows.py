@@ -28,6 +28,8 @@ from eventlens.functions.exprs import epoch_micros, floor_div, to_micros
 
 #: Above this size/slide ratio the sweep replaces the explode.
 SWEEP_MIN_RATIO = 24
+#: Panes per time block when a key-less sweep is split into blocks.
+KEYLESS_BLOCK = 4096
 
 
 def _ratio(size_us: int, slide_us: int) -> int:
@@ -78,6 +80,14 @@ def window_counts(
     )
     if method == "auto":
         method = "sweep" if r > SWEEP_MIN_RATIO else "explode"
+    if not keys and method == "sweep":
+        # Without keys one sweep would run in a single task. Cut the time
+        # line into blocks of panes, sweep each block on its own (its windows
+        # reach at most ``r`` panes past the block) and add overlapping ends.
+        blocks = panes.withColumn("_block", floor_div(F.col("_pane"), KEYLESS_BLOCK))
+        part = _sweep(blocks, ["_block"], r, count_col)
+        counted = part.groupBy("_end").agg(F.sum(count_col).cast("bigint").alias(count_col))
+        return counted.select(*_bounds(F.col("_end"), size_us, slide_us, offset_us), count_col)
     if method == "explode" or r == 1:
         counted = (
             panes.select(

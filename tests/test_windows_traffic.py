@@ -39,6 +39,20 @@ def test_pane_counts_equal_spark_window(spark, size, slide, method):
     assert Counter(map(tuple, ours.collect())) == Counter(map(tuple, ref.collect()))
 
 
+@pytest.mark.parametrize("method,block", [("explode", 4096), ("sweep", 4096), ("sweep", 7)])
+def test_keyless_counts_equal_spark_window(spark, monkeypatch, method, block):
+    import eventlens.operators.windows as W
+
+    monkeypatch.setattr(W, "KEYLESS_BLOCK", block)
+    rows = [(i, at(i * 13.0 % 5000)) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, ts timestamp")
+    ours = window_counts(df, [], "10 minutes", "5 seconds", method=method).select("window_end", "cnt")
+    ref = df.groupBy(F.window("ts", "10 minutes", "5 seconds").alias("w")).count().select(
+        F.col("w.end").alias("window_end"), F.col("count").alias("cnt")
+    )
+    assert Counter(map(tuple, ours.collect())) == Counter(map(tuple, ref.collect()))
+
+
 def test_one_view_lies_in_twelve_windows(spark):
     df = behavior_rows(spark, [(1, 1, 7, 1, "pv", H)])
     got = T.hot_items(df).collect()
