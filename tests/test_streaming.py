@@ -107,3 +107,31 @@ def test_upsert_log_reads_newest_batch(spark):
     spark.createDataFrame([("a", 3)], "word string, cnt bigint").write.parquet(f"{work}/_batch=1")
     assert rows(read_latest(spark, work, ["word"])) == Counter({("a", 3): 1, ("b", 1): 1})
     assert len(read_batches(spark, work).collect()) == 3
+
+
+def _copy_parts(spark, parts_dir: str, names: list[str], dest: str) -> None:
+    import shutil
+
+    os.makedirs(dest, exist_ok=True)
+    for n in names:
+        shutil.copy(os.path.join(parts_dir, n), os.path.join(dest, n))
+        time.sleep(0.05)
+
+
+def test_restart_resumes_without_loss_or_repeats(spark, sf_small):
+    parts = split_table(spark, f"{sf_small}/user_behavior.parquet", "seq", 3)
+    names = sorted(f for f in os.listdir(parts) if f.endswith(".parquet"))
+    # one run over all files
+    whole = tempfile.mkdtemp(prefix="eventlens-whole-")
+    J.hot_items(table_stream(spark, parts), f"{whole}/out", f"{whole}/ckpt")
+    want = rows(read_batches(spark, f"{whole}/out"))
+    # the same files arriving in two runs that share a checkpoint
+    src = tempfile.mkdtemp(prefix="eventlens-arriving-")
+    work = tempfile.mkdtemp(prefix="eventlens-restart-")
+    schema = spark.read.parquet(parts).schema
+    _copy_parts(spark, parts, names[:2], src)
+    J.hot_items(table_stream(spark, src, schema), f"{work}/out", f"{work}/ckpt")
+    _copy_parts(spark, parts, names[2:], src)
+    J.hot_items(table_stream(spark, src, schema), f"{work}/out", f"{work}/ckpt")
+    got = rows(read_batches(spark, f"{work}/out"))
+    assert got == want and max(got.values()) == 1
