@@ -108,8 +108,10 @@ def running_total(
     v = F.lit(1).cast("bigint") if value is None else value
     d = _prepare(df, keys, chunk).withColumn("_v", v)
     w = _chunk_window(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = d.withColumn("_local", F.sum("_v").over(w)).withColumn("_is_last", _last_flag(order))
-    summary = local.where("_is_last").select(KEY, CHUNK, F.col("_local").alias("_tot"))
+    local = d.withColumn("_local", F.sum("_v").over(w))
+    # Chunk totals by a map-side-combined hash aggregate: cheaper than a
+    # second pass over the sorted scan.
+    summary = d.groupBy(KEY, CHUNK).agg(F.sum("_v").alias("_tot"))
     wc = Window.partitionBy(KEY).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     j = _carry_back(local, summary, F.sum("_tot").over(wc))
     total = F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0).cast(j.schema["_local"].dataType))
