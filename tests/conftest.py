@@ -26,6 +26,12 @@ def spark():
     b = SparkSession.builder.master("local[4]").appName("eventlens-tests")
     for k, v in DEFAULT_CONF.items():
         b = b.config(k, v)
+    # The in-memory state store keeps the many tiny test streams fast; one
+    # test runs a stream on the RocksDB store the defaults choose.
+    b = b.config(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    )
     s = (
         b.config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")

@@ -135,3 +135,16 @@ def test_restart_resumes_without_loss_or_repeats(spark, sf_small):
     J.hot_items(table_stream(spark, src, schema), f"{work}/out", f"{work}/ckpt")
     got = rows(read_batches(spark, f"{work}/out"))
     assert got == want and max(got.values()) == 1
+
+
+def test_stateful_stream_on_rocksdb_state_store(spark, sf_small):
+    from eventlens.session import DEFAULT_CONF
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, DEFAULT_CONF[key])
+    try:
+        got = rows(streams.login_fail_stream(spark, sf_small))
+    finally:
+        spark.conf.set(key, before)
+    assert got == rows(orders.login_fail_pairs(spark, sf_small))
