@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.exprs import epoch_micros, to_micros
+from eventlens.operators.patterns import match_next
 from eventlens.operators.sequence import running_total, time_chunk, with_previous
 from eventlens.operators.walk import walk_groups
 
@@ -30,21 +31,10 @@ def failure_pairs(events: DataFrame, within="2 seconds", chunk="1 hour") -> Data
     between separates two failures. Pairs overlap. Returns ``user_id,
     first_ts, last_ts, first_seq, last_seq``.
     """
-    w_us = to_micros(within)
-    p = with_previous(
-        events, ["user_id"], ["ts", "seq"], ["is_fail", "ts", "seq"], time_chunk("ts", chunk)
-    )
-    hit = (
-        F.col("is_fail")
-        & F.coalesce(F.col("prev_is_fail"), F.lit(False))
-        & ((epoch_micros("ts") - epoch_micros("prev_ts")) < F.lit(w_us))
-    )
-    return p.where(hit).select(
-        "user_id",
-        F.col("prev_ts").alias("first_ts"),
-        F.col("ts").alias("last_ts"),
-        F.col("prev_seq").alias("first_seq"),
-        F.col("seq").alias("last_seq"),
+    fail = F.col("is_fail")
+    m = match_next(events, "user_id", fail, fail, within, chunk=chunk)
+    return m.select(
+        "user_id", "first_ts", F.col("second_ts").alias("last_ts"), "first_seq", F.col("second_seq").alias("last_seq")
     )
 
 

@@ -13,10 +13,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.exprs import epoch_micros, floor_div, to_micros
+from eventlens.operators.patterns import match_followed_by
 
 CREATE, PAY = "create", "pay"
 
@@ -30,27 +31,20 @@ def timeout_pattern(events: DataFrame, within="15 minutes") -> DataFrame:
     """For every create, the first pay of the same order after it in
     ``(ts, seq)`` order, ``matched`` when strictly inside ``within``, else
     ``timeout`` with a null ``pay_ts``. A pay without an earlier create gives
-    nothing. Returns ``order_id, create_seq, create_ts, pay_ts, status``.
-
-    The next pay is found with a growing frame over the order's events in
-    descending order (linear, not quadratic, in the events of an order).
-    """
-    w_us = to_micros(within)
-    e = events.where(F.col("event_type").isin(CREATE, PAY))
-    desc = Window.partitionBy("order_id").orderBy(F.col("ts").desc(), F.col("seq").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    nxt = F.last(F.when(F.col("event_type") == PAY, F.col("ts")), ignorenulls=True).over(desc)
-    creates = e.withColumn("_next_pay", nxt).where(F.col("event_type") == CREATE)
-    ok = F.col("_next_pay").isNotNull() & (
-        epoch_micros("_next_pay") < epoch_micros("ts") + F.lit(w_us)
+    nothing. Returns ``order_id, create_seq, create_ts, pay_ts, status``."""
+    m = match_followed_by(
+        events.where(F.col("event_type").isin(CREATE, PAY)),
+        "order_id",
+        F.col("event_type") == CREATE,
+        F.col("event_type") == PAY,
+        within,
     )
-    return creates.select(
+    return m.select(
         "order_id",
-        F.col("seq").alias("create_seq"),
-        F.col("ts").alias("create_ts"),
-        F.when(ok, F.col("_next_pay")).alias("pay_ts"),
-        F.when(ok, F.lit("matched")).otherwise(F.lit("timeout")).alias("status"),
+        F.col("first_seq").alias("create_seq"),
+        F.col("first_ts").alias("create_ts"),
+        F.col("second_ts").alias("pay_ts"),
+        "status",
     )
 
 

@@ -144,18 +144,24 @@ def running_last(
     value: str,
     chunk: Column,
     name: str = "last",
+    include_current: bool = True,
 ) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` over the key's rows up to and
-    including this one in ``order`` (an as-of lookup within the key)."""
+    """Add ``name``: the last non-null ``value`` over the key's rows up to
+    this one in ``order`` (an as-of lookup within the key); with
+    ``include_current=False`` only strictly earlier rows count."""
     d = _prepare(df, keys, chunk)
-    w = _chunk_window(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = d.withColumn("_local", F.last(value, ignorenulls=True).over(w)).withColumn(
+    upto = _chunk_window(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = _chunk_window(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = d.withColumn("_upto", F.last(value, ignorenulls=True).over(upto)).withColumn(
         "_is_last", _last_flag(order)
     )
-    summary = local.where("_is_last").select(KEY, CHUNK, F.col("_local").alias("_tail"))
+    if not include_current:
+        local = local.withColumn("_before", F.last(value, ignorenulls=True).over(before))
+    summary = local.where("_is_last").select(KEY, CHUNK, F.col("_upto").alias("_tail"))
     wc = Window.partitionBy(KEY).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     j = _carry_back(local, summary, F.last("_tail", ignorenulls=True).over(wc))
-    return j.select(*df.columns, F.coalesce("_local", "_carry").alias(name))
+    mine = "_upto" if include_current else "_before"
+    return j.select(*df.columns, F.coalesce(mine, "_carry").alias(name))
 
 
 __all__ = ["time_chunk", "with_previous", "running_total", "running_max", "running_last"]

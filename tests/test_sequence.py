@@ -43,3 +43,12 @@ def test_running_scans_equal_windows(spark):
     last = running_last(df, ["k"], ["t", "id"], "v", chunk, "x").select("id", "x")
     ref = df.select("id", F.last("v", ignorenulls=True).over(w))
     assert Counter(map(tuple, last.collect())) == Counter(map(tuple, ref.collect()))
+
+
+def test_running_last_excluding_current_row(spark):
+    df = frame(spark)
+    chunk = (F.col("t") / 5).cast("int")
+    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
+    got = running_last(df, ["k"], ["t", "id"], "v", chunk, "x", include_current=False).select("id", "x")
+    ref = df.select("id", F.last("v", ignorenulls=True).over(w))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, ref.collect()))
