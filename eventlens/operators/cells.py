@@ -80,6 +80,42 @@ def apply_log(log: DataFrame, max_versions: int = 1) -> DataFrame:
     return kept.select(*COLUMNS)
 
 
+def retain_versions(cells: DataFrame, n: int) -> DataFrame:
+    """Keep the newest ``n`` versions of every cell."""
+    return top_n(cells, CELL, [F.col("version").desc()], n, "_rank").select(*COLUMNS)
+
+
+def put_cells(cells: DataFrame, puts: DataFrame, max_versions: int = 1) -> DataFrame:
+    """Add versions: ``puts`` (``row_key, family, qualifier, version, value``)
+    are applied after the existing cells, replacing a value stored at the
+    same cell and version; each cell then keeps ``max_versions`` versions."""
+    old = cells.select(*COLUMNS).withColumn("_gen", F.lit(0))
+    new = puts.select(*COLUMNS).where(
+        F.col("row_key").isNotNull() & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
+        & F.col("version").isNotNull() & F.col("value").isNotNull()
+    ).withColumn("_gen", F.lit(1))
+    merged = old.unionByName(new).groupBy(*CELL, "version").agg(F.max_by("value", "_gen").alias("value"))
+    return retain_versions(merged, max_versions)
+
+
+def delete_cells(cells: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Remove existing versions: each delete (``row_key, family, qualifier,
+    version``) drops its cell's versions at or before ``version`` (all when
+    null), or every cell of the row and family when ``qualifier`` is null.
+
+    Deletes are first reduced to the highest version per cell and per row
+    and family, so each cell meets at most one delete of each kind in two
+    equi-joins; no cell is paired with many deletes."""
+    upto = F.coalesce("version", F.lit(ALL_VERSIONS))
+    per_cell = deletes.where(F.col("qualifier").isNotNull()).groupBy(*CELL).agg(F.max(upto).alias("_cell_upto"))
+    per_family = deletes.where(F.col("qualifier").isNull()).groupBy("row_key", "family").agg(
+        F.max(upto).alias("_family_upto")
+    )
+    j = cells.join(per_cell, CELL, "left").join(per_family, ["row_key", "family"], "left")
+    covered = F.greatest("_cell_upto", "_family_upto")
+    return j.where(covered.isNull() | (F.col("version") > covered)).select(*COLUMNS)
+
+
 def get_cells(
     cells: DataFrame,
     keys: list[str] | DataFrame,

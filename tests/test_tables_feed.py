@@ -119,3 +119,32 @@ def test_stamp_route_and_summary(spark):
     routed = MS.route_messages(MS.delivered(send), explicit=0).collect()
     assert [(r.topic, r.partition) for r in routed] == [("first", 0)]
     assert [r.partition for r in MS.route_messages(MS.delivered(send)).collect()] == [1]
+
+
+def test_put_delete_retain_on_existing_table(spark):
+    cells = spark.createDataFrame(
+        [("r", "info", "q", 1, "a"), ("r", "info", "q", 2, "b"), ("r", "stats", "x", 5, "s")],
+        "row_key string, family string, qualifier string, version bigint, value string",
+    )
+    puts = spark.createDataFrame([("r", "info", "q", 2, "B"), ("r", "info", "q", 3, "c")], cells.schema)
+    after = C.put_cells(cells, puts, max_versions=2)
+    assert sorted((r.version, r.value) for r in after.where("family = 'info'").collect()) == [(2, "B"), (3, "c")]
+    dels = spark.createDataFrame([("r", "info", "q", 2), ("r", "stats", None, None)],
+                                 "row_key string, family string, qualifier string, version bigint")
+    left = C.delete_cells(after, dels)
+    assert [(r.family, r.version) for r in left.collect()] == [("info", 3)]
+    assert C.retain_versions(cells, 1).count() == 2
+
+
+def test_delimited_ingestion_and_lines(spark, tmp_path):
+    from eventlens.sources.lines import from_rows, ingest_delimited, read_lines
+
+    p = tmp_path / "in.txt"
+    p.write_text("sensor_1, 1547718199, 35.8\nbad line\nsensor_2,x,1\n")
+    lines = read_lines(spark, str(p))
+    assert lines.count() == 3
+    parsed = ingest_delimited(lines, "id string, ts timestamp, temperature double")
+    good = parsed.good.collect()
+    assert [(r.id, r.temperature) for r in good] == [("sensor_1", 35.8)]
+    assert parsed.bad.count() == 2
+    assert from_rows(spark, [(1, "a")], "k int, v string").count() == 1
