@@ -55,9 +55,8 @@ def marketing_by_channel_stream(spark: SparkSession, data_dir: str, work: str |
     """Promotion counts per channel and behavior, each window appended once closed."""
     w = _work(spark, "marketing_by_channel_stream", work)
     ev = _stream(spark, data_dir, "marketing_events").where(F.col("behavior") != "UNINSTALL")
-    ev = watermarked(ev.select("channel", "behavior", "ts"), "ts", delay)
-    J.windowed_counts(ev, ["channel", "behavior"], f"{w}/out", f"{w}/checkpoint", "1 hour", "10 seconds",
-                      with_start=True)
+    J.windowed_counts(ev.select("channel", "behavior", "ts"), ["channel", "behavior"], f"{w}/out",
+                      f"{w}/checkpoint", "1 hour", "10 seconds", with_start=True, delay=delay)
     return spark.read.parquet(f"{w}/out").select("window_start", "window_end", "channel", "behavior", "cnt")
 
 
@@ -67,7 +66,7 @@ def ad_clicks_by_province_stream(spark: SparkSession, data_dir: str, work: str |
     w = _work(spark, "ad_clicks_by_province_stream", work)
     clicks = watermarked(_stream(spark, data_dir, "ad_click_log").select("seq", "province", "ts"), "ts", delay)
     clicks = clicks.dropDuplicatesWithinWatermark(["seq"])
-    J.windowed_counts(clicks, ["province"], f"{w}/out", f"{w}/checkpoint", "1 hour", "5 seconds")
+    J.windowed_counts(clicks, ["province"], f"{w}/out", f"{w}/checkpoint", "1 hour", "5 seconds", delay=None)
     return spark.read.parquet(f"{w}/out").select("window_end", "province", "cnt")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventlens.functions.exprs import to_micros
+from eventlens.functions.exprs import epoch_micros, floor_div, to_micros
 
 BATCH_COL = "_batch"
 
@@ -98,3 +98,26 @@ def sliding_window(ts: str, size, slide) -> Column:
     if size_us % slide_us:
         raise ValueError("the slide must divide the window size")
     return F.window(ts, f"{size_us // 1000} milliseconds", f"{slide_us // 1000} milliseconds")
+
+
+def spread_to_window_ends(df: DataFrame, size, slide, ts: str = "ts", delay="0 seconds") -> tuple[DataFrame, Column]:
+    """Sliding windows for streams without an upstream watermark: each event
+    is spread to the ends of the windows holding it *before* the watermark,
+    with ``window end - 1 ms`` as event time (``_et``) and a watermark of
+    ``size + delay`` on it. Returns the frame and the grouping column, a
+    one-slide tumbling window over ``_et`` whose ``end`` is the sliding
+    window's end. Cheaper than ``F.window``'s expansion at large size/slide
+    ratios; windows close when the event-time watermark passes their end
+    (up to one slide later)."""
+    size_us, slide_us = to_micros(size), to_micros(slide)
+    if size_us % slide_us:
+        raise ValueError("the slide must divide the window size")
+    r = size_us // slide_us
+    pane = floor_div(epoch_micros(ts), slide_us)
+    spread = (
+        df.withColumn("_end", F.explode(F.sequence(pane + 1, pane + r)))
+        .withColumn("_et", F.timestamp_micros(F.col("_end") * F.lit(slide_us) - F.lit(1000)))
+        .drop("_end")
+    )
+    wm = f"{(size_us + to_micros(delay)) // 1000} milliseconds"
+    return spread.withWatermark("_et", wm), F.window("_et", f"{slide_us // 1000} milliseconds")

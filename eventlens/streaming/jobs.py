@@ -21,10 +21,13 @@ from eventlens.functions.exprs import epoch_micros, floor_div, to_micros
 from eventlens.operators.ranking import top_n
 from eventlens.operators.text import words
 from eventlens.streaming import detectors as D
-from eventlens.streaming.common import run, sliding_window, watermarked, write_batch
+from eventlens.streaming.common import run, sliding_window, spread_to_window_ends, watermarked, write_batch
 from eventlens.streaming.ordered import ordered_process
 
 
+DAY_US = 86_400_000_000
+
+
 def _ms(col: str):
     return floor_div(epoch_micros(col), 1000)
 
@@ -47,10 +50,20 @@ def hot_items(views: DataFrame, output: str, checkpoint: str, size="1 hour", sli
 
 
 def windowed_counts(events: DataFrame, keys: list[str], output: str, checkpoint: str, size, slide,
-                    with_start: bool = False) -> None:
+                    with_start: bool = False, delay="0 seconds") -> None:
     """Counts per sliding window and key, each window appended once closed.
-    ``events`` must already carry its watermark on ``ts``."""
-    counts = events.groupBy(sliding_window("ts", size, slide).alias("w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
+
+    With ``delay`` given, ``events`` carries no watermark yet and is spread to
+    window ends before the watermark (cheapest for many windows per event);
+    with ``delay=None`` it must already carry its watermark on ``ts`` (for
+    example after a de-duplication) and Spark's sliding window is used."""
+    if delay is None:
+        counts = events.groupBy(sliding_window("ts", size, slide).alias("w"), *keys).agg(
+            F.count(F.lit(1)).alias("cnt")
+        )
+    else:
+        spread, win = spread_to_window_ends(events, size, slide, "ts", delay)
+        counts = spread.groupBy(win.alias("w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
     size_ms = to_micros(size) // 1000
     cols = [F.col("w.end").alias("window_end"), *keys, "cnt"]
     if with_start:
@@ -67,14 +80,28 @@ def hot_urls(requests: DataFrame, counts_out: str, ranks_out: str, checkpoint: s
     counts and re-ranks the touched windows from the *stored* counts, so a
     revision ranks the complete, corrected window."""
     grace = f"{(to_micros(delay) + to_micros(lateness)) // 1000} milliseconds"
-    r = watermarked(requests.select("url", "ts"), "ts", grace)
-    counts = r.groupBy(sliding_window("ts", size, slide).alias("w"), "url").agg(F.count(F.lit(1)).alias("cnt"))
+    spread, win = spread_to_window_ends(requests.select("url", "ts"), size, slide, "ts", grace)
+    counts = spread.groupBy(win.alias("w"), "url").agg(F.count(F.lit(1)).alias("cnt"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(F.col("w.end").alias("window_end"), "url", "cnt")
-        write_batch(changed, counts_out, batch_id)
-        stored = spark.read.parquet(counts_out)
+        changed = batch.select(
+            F.col("w.end").alias("window_end"), "url", "cnt",
+            floor_div(epoch_micros(F.col("w.end")), DAY_US).alias("_day"),
+            F.lit(batch_id).cast("bigint").alias("_batch"),
+        ).persist()
+        days = [r[0] for r in changed.select("_day").distinct().collect()]
+        if not days:
+            changed.unpersist()
+            return
+        # Changed counts land in (day, batch) folders; a replayed batch
+        # replaces exactly its own folders.
+        changed.repartition("_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "_day", "_batch"
+        ).parquet(counts_out)
+        # Re-rank the touched windows from the stored counts of their days
+        # only, so the work per batch does not grow with the stream's history.
+        stored = spark.read.option("basePath", counts_out).parquet(*[f"{counts_out}/_day={x}" for x in days])
         touched = changed.select("window_end").distinct()
         latest = (
             stored.join(touched, "window_end", "left_semi")
@@ -83,6 +110,7 @@ def hot_urls(requests: DataFrame, counts_out: str, ranks_out: str, checkpoint: s
         )
         r = top_n(latest, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
         write_batch(r.select("window_end", "url", "cnt", F.col("rnk").cast("int")), ranks_out, batch_id)
+        changed.unpersist()
 
     run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 

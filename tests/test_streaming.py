@@ -148,3 +148,9 @@ def test_stateful_stream_on_rocksdb_state_store(spark, sf_small):
     finally:
         spark.conf.set(key, before)
     assert got == rows(orders.login_fail_pairs(spark, sf_small))
+
+
+def test_hot_urls_stream_final_rankings_equal_batch(spark, sf_small):
+    got = rows(streams.hot_urls_stream(spark, sf_small))
+    want = rows(traffic.hot_urls(spark, sf_small))
+    assert got == want
