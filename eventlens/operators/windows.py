@@ -6,7 +6,7 @@ one-hour window sliding by five seconds. These operators first aggregate per
 aggregate whose size is bounded by ``time span / slide x keys`` no matter
 how many rows arrive, and only then spread the panes over windows:
 
-* small size/slide ratios (the flagship's 12) explode each pane into the
+* small size/slide ratios (up to 8) explode each pane into the
   windows holding it and merge;
 * large ratios use a sweep: every pane adds its count at the first window
   holding it and removes it after the last, a running sum per key gives the
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.exprs import epoch_micros, floor_div, to_micros
 
 #: Above this size/slide ratio the sweep replaces the explode.
-SWEEP_MIN_RATIO = 24
+SWEEP_MIN_RATIO = 8
 #: Panes per time block when a key-less sweep is split into blocks.
 KEYLESS_BLOCK = 4096
 
