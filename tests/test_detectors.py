@@ -267,3 +267,17 @@ def test_jdbc_upsert_merges_in_the_database(spark, sample_readings):
     jdbc_upsert(spark, latest, url, "TEMPS", ["SENSOR"], column_types="SENSOR VARCHAR(64)")
     got = {r.SENSOR: r.TEMP for r in read_source(spark, {"format": "jdbc", "url": url, "dbtable": "TEMPS"}).collect()}
     assert got["sensor_99"] == 5.0 and got["sensor_1"] == 35.800183273002454 and len(got) == 5
+
+
+def test_ingest_quarantine_and_strict_mode(spark, sf_small, tmp_path):
+    from eventlens.plans import sensors, traffic
+    from eventlens.sources.ingest import BadInputError
+
+    q = str(tmp_path / "quarantine")
+    good = sensors.sensor_ingest(spark, sf_small, quarantine_path=q)
+    lines = spark.read.parquet(f"{sf_small}/sensor_lines.parquet")
+    bad = spark.read.parquet(q)
+    assert good.count() + bad.count() == lines.count()
+    assert bad.columns == ["line_no", "value"]
+    with pytest.raises(BadInputError):
+        traffic.access_log_ingest(spark, sf_small, strict=True)
