@@ -281,3 +281,21 @@ def test_ingest_quarantine_and_strict_mode(spark, sf_small, tmp_path):
     assert bad.columns == ["line_no", "value"]
     with pytest.raises(BadInputError):
         traffic.access_log_ingest(spark, sf_small, strict=True)
+
+
+def test_walks_match_brute_force_on_tables(spark, odd_dir):
+    from eventlens.plans import orders, sensors
+
+    log = {r.seq: r for r in spark.read.parquet(f"{odd_dir}/login_log.parquet").collect()}
+    ev = [(r.seq, r.user_id, "fail" if r.event_type == "fail" else "other", int(r.ts.timestamp() * 1e6)) for r in log.values()]
+    got = sorted(
+        (r.user_id, int(r.first_ts.timestamp() * 1e6), int(r.last_ts.timestamp() * 1e6), r.cnt)
+        for r in orders.login_fail_bursts(spark, odd_dir).collect()
+    )
+    assert got == _bursts_brute(ev, 2_000_000, 2)
+    by_id = {}
+    for r in sorted(sensors.readings(spark, odd_dir).collect(), key=lambda r: (r.id, r.ts, r.line_no)):
+        by_id.setdefault(r.id, []).append((int(r.ts.timestamp()), r.temperature))
+    want = sorted((k, t) for k, rows in by_id.items() for t in _rising_brute(rows, 10))
+    got = sorted((r.id, int(r.alert_ts.timestamp())) for r in sensors.sensor_rising_alerts(spark, odd_dir).collect())
+    assert got == want
