@@ -130,8 +130,8 @@ def running_max(
     and including this one in ``order`` (null when there is none yet)."""
     d = _prepare(df, keys, chunk).withColumn("_v", value)
     w = _chunk_window(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = d.withColumn("_local", F.max("_v").over(w)).withColumn("_is_last", _last_flag(order))
-    summary = local.where("_is_last").select(KEY, CHUNK, F.col("_local").alias("_top"))
+    local = d.withColumn("_local", F.max("_v").over(w))
+    summary = d.groupBy(KEY, CHUNK).agg(F.max("_v").alias("_top"))
     wc = Window.partitionBy(KEY).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     j = _carry_back(local, summary, F.max("_top").over(wc))
     return j.select(*df.columns, F.greatest("_local", "_carry").alias(name))
