@@ -59,9 +59,10 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        d = tempfile.mkdtemp(prefix="eventlens-")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+        d = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
-        spark.conf.set("spark.checkpoint.dir", d)
     return d.rstrip("/")
 
 
