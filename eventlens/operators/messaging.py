@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 MESSAGE_COLS = ["topic", "partition", "offset", "key", "value", "ts"]
@@ -47,6 +47,20 @@ def delivery_summary(send_log: DataFrame) -> DataFrame:
     )
 
 
+def observe_delivery(sends: DataFrame, name: str = "delivery") -> tuple[DataFrame, Observation]:
+    """Count succeeded and failed sends as a side effect of whatever action
+    runs on ``sends`` (for example the write that sends them). Returns the
+    observed DataFrame and the :class:`Observation` whose ``get`` holds
+    ``success`` and ``error`` once that action has finished."""
+    obs = Observation(name)
+    observed = sends.observe(
+        obs,
+        F.count_if(F.col("offset").isNotNull()).alias("success"),
+        F.count_if(F.col("offset").isNull()).alias("error"),
+    )
+    return observed, obs
+
+
 def _at(at) -> Column:
     if at is None:
         return F.current_timestamp()

@@ -44,13 +44,22 @@ def table_stream(spark: SparkSession, path: str, schema=None, files_per_batch: i
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def run(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
-    """Run a query over all available input, then stop (resumable)."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def run(writer: DataStreamWriter, checkpoint: str, name: str | None = None, trigger: dict | None = None,
+        timeout: float | None = None) -> None:
+    """Run a query with its checkpoint.
+
+    By default it processes all available input and stops (``availableNow``),
+    which suits scheduled runs; ``trigger={"processingTime": "10 seconds"}``
+    keeps it running, for ``timeout`` seconds when given. Either way a later
+    run with the same checkpoint resumes where this one stopped."""
+    w = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     if name:
         w = w.queryName(name)
     q = w.start()
-    q.awaitTermination()
+    if timeout is None:
+        q.awaitTermination()
+    elif not q.awaitTermination(timeout):
+        q.stop()
     err = q.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")

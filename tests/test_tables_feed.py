@@ -148,3 +148,18 @@ def test_delimited_ingestion_and_lines(spark, tmp_path):
     assert [(r.id, r.temperature) for r in good] == [("sensor_1", 35.8)]
     assert parsed.bad.count() == 2
     assert from_rows(spark, [(1, "a")], "k int, v string").count() == 1
+
+
+def test_observed_delivery_counts_and_union(spark):
+    from eventlens.operators.sets import label_and_merge, union_streams
+
+    send = spark.createDataFrame(
+        [("t", 0, 5, None, "v1"), ("t", 1, None, "k", "v2"), ("t", 1, 6, "k", "v3")],
+        "topic string, partition int, offset bigint, key string, value string",
+    )
+    observed, obs = MS.observe_delivery(send)
+    observed.write.format("noop").mode("overwrite").save()
+    assert (obs.get["success"], obs.get["error"]) == (2, 1)
+    assert union_streams(send, send).count() == 6
+    merged = label_and_merge({"a": send.where("offset is null"), "b": send.where("offset is not null")}, ["value"])
+    assert sorted(map(tuple, merged.collect())) == [("v1", "b"), ("v2", "a"), ("v3", "b")]
