@@ -100,7 +100,7 @@ def watermarked(df: DataFrame, ts: str = "ts", delay="0 seconds") -> DataFrame:
     return df.withWatermark(ts, f"{to_micros(delay) // 1000} milliseconds")
 
 
-def sliding_window(ts: str, size, slide) -> Column:
+def sliding_window(ts: str | Column, size, slide) -> Column:
     """Epoch-aligned sliding window over the event-time column (a window
     closes when the watermark passes its end)."""
     size_us, slide_us = to_micros(size), to_micros(slide)

@@ -154,3 +154,12 @@ def test_hot_urls_stream_final_rankings_equal_batch(spark, sf_small):
     got = rows(streams.hot_urls_stream(spark, sf_small))
     want = rows(traffic.hot_urls(spark, sf_small))
     assert got == want
+
+
+def test_ad_click_stream_equals_batch_for_closed_windows(spark, sf_small):
+    from eventlens.plans import campaigns
+
+    got = rows(streams.ad_clicks_by_province_stream(spark, sf_small))
+    max_ts = spark.read.parquet(f"{sf_small}/ad_click_log.parquet").agg(F.max("ts")).first()[0]
+    want = rows(campaigns.ad_clicks_by_province(spark, sf_small).where(F.col("window_end") <= F.lit(max_ts)))
+    assert got == want
