@@ -299,3 +299,12 @@ def test_walks_match_brute_force_on_tables(spark, odd_dir):
     want = sorted((k, t) for k, rows in by_id.items() for t in _rising_brute(rows, 10))
     got = sorted((r.id, int(r.alert_ts.timestamp())) for r in sensors.sensor_rising_alerts(spark, odd_dir).collect())
     assert got == want
+
+
+def test_health_labels_keep_every_reading(sample_readings):
+    labels = S.health_labels(
+        S.threshold_split(sample_readings, select=["high"]), S.threshold_split(sample_readings, select=["low"])
+    )
+    got = sorted((r.line_no, r.status) for r in labels.collect())
+    assert got == [(1, "warning"), (2, "healthy"), (3, "healthy"), (4, "warning"), (5, "warning"),
+                   (6, "warning"), (7, "warning")]
