@@ -308,3 +308,35 @@ def test_health_labels_keep_every_reading(sample_readings):
     got = sorted((r.line_no, r.status) for r in labels.collect())
     assert got == [(1, "warning"), (2, "healthy"), (3, "healthy"), (4, "warning"), (5, "warning"),
                    (6, "warning"), (7, "warning")]
+
+
+def _file_writer(folder):
+    def write(rows):
+        import json
+        import uuid
+
+        out = [r.asDict() for r in rows]
+        if out:
+            with open(f"{folder}/{uuid.uuid4().hex}.json", "w") as fh:
+                json.dump(out, fh)
+
+    return write
+
+
+def test_hash_entries_and_documents_writers(spark, sample_readings, tmp_path):
+    import glob
+    import json
+
+    from eventlens.sources.connectors import write_documents, write_hash_entries
+
+    folder = tmp_path / "hash"
+    folder.mkdir()
+    entries = S.hash_entries(sample_readings)
+    write_hash_entries(entries, _file_writer(str(folder)))
+    written = [row for f in glob.glob(f"{folder}/*.json") for row in json.load(open(f))]
+    assert sorted((r["field"], r["value"]) for r in written) == sorted((r.field, r.value) for r in entries.collect())
+    docs_path = str(tmp_path / "docs")
+    write_documents(S.index_documents(sample_readings), docs_path)
+    write_documents(S.index_documents(sample_readings), docs_path)
+    back = spark.read.json(docs_path)
+    assert back.count() == 7 and back.select("_id").distinct().count() == 7
