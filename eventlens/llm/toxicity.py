@@ -23,7 +23,7 @@ from eventlens.session import ship_package
 #: Word weights are kept in ``2 ** BITS`` slots, addressed by the word's hash.
 BITS = 20
 #: At most this many labelled documents of each class are used for training.
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 2000
 #: At most this many bytes of text in a training document; longer ones are left to scoring.
 SAMPLE_TEXT_BYTES = 20_000
 
@@ -86,14 +86,14 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 200, rate: float = 0.
     slots, sentence_of, text_of, seen = [], [], [], 0
     for words in slices(pa.array(texts, pa.string())):
         s, of, t = _instances(words)
-        slots.append(s)
+        slots.append(s.astype(np.int32))
         sentence_of.append(of + seen)
         text_of.append(t + words.first)
         seen += len(t)
     if not seen or len(set(labels)) < 2:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(1e-4)) if not len(labels) or not labels.max() else 0.0)
     used, slot = np.unique(np.concatenate(slots, axis=1), return_inverse=True)
-    slot = slot.reshape(len(PREFIXES), -1)
+    slot = slot.astype(np.int32).reshape(len(PREFIXES), -1)
     sentence, text = np.concatenate(sentence_of), np.concatenate(text_of)
     y = np.asarray(labels, float)
     each = np.where(y > 0, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum())) * len(y)
@@ -101,7 +101,8 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 200, rate: float = 0.
     w[-1] = -9.0
     m, v = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        z = np.clip(w[-1] + np.bincount(sentence, w[slot].sum(axis=0), minlength=len(text)), -40, 40)
+        by_word = sum(w[s] for s in slot)
+        z = np.clip(w[-1] + np.bincount(sentence, by_word, minlength=len(text)), -40, 40)
         total = np.bincount(text, np.log1p(np.exp(z)), minlength=len(y))
         pull = each * np.where(y > 0, -1 / np.expm1(np.maximum(total, 1e-9)), 1.0)
         by_sentence = pull[text] / (1 + np.exp(-z)) / len(y)
