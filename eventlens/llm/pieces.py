@@ -5,8 +5,10 @@ Viterbi pass finds the best score of every prefix. These scores are
 exact estimates of what remains for an A* search that runs backwards from the end, which therefore yields
 complete segmentations in order of score.
 
-No piece crosses the start of a word, so the search runs once per distinct word and
-its results are kept; those of a whole text are put together from its words'.
+No piece crosses the start of a word. So the forward pass runs once per distinct word,
+and its result is kept: the best path and what the next one would lose. The runners-up
+of a whole text differ from its best segmentation in the few words where that loss is
+least, and only these are searched.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from array import array
 from itertools import accumulate
 from operator import itemgetter
 
@@ -61,31 +64,33 @@ class Segmenter:
     def __init__(self, vocabulary: tuple[list[str], list[float], list[int]], n_best: int = 1):
         pieces, weights, values = vocabulary
         self.n_best = n_best
-        self._weight = {p: (w, i) for i, (p, w, v) in enumerate(zip(pieces, weights, values)) if p and v < 0}
-        self._longest = max(map(len, self._weight))
+        own = {p: (w, i) for i, (p, w, v) in enumerate(zip(pieces, weights, values)) if p and v < 0}
+        #: Weight and id of each piece; None for what only begins longer pieces.
+        self._pieces: dict[str, tuple[float, int] | None] = {p[:n]: None for p in own for n in range(1, len(p))} | own
         self._byte_ids = {v: i for i, v in enumerate(values) if v >= 0}
-        self._unknown = min(w for w, _ in self._weight.values()) - UNKNOWN_PENALTY
-        self._raw = [bytes([v]) if v >= 0 else p.replace(SPACE, " ").encode() for p, v in zip(pieces, values)]
-        self._cut_at_line_ends = not any("\n" in p for p in self._weight)
-        self._kept: dict[str, list[tuple[float, bytes]]] = {}
+        self._unknown = (min(w for w, _ in own.values()) - UNKNOWN_PENALTY, -1)
+        self._cut_at_line_ends = not any("\n" in p for p in own)
+        self._kept: dict[str, tuple[float, bytes, float]] = {}
 
     def lattice_paths(self, text: str) -> list[tuple[float, bytes]]:
         """Score and ids (32-bit, as bytes) of the best segmentations of a short text, best first."""
-        size = len(text)
-        best = [-math.inf] * (size + 1)
-        best[0] = 0.0
-        into: list[list[tuple[int, float, int]]] = [[] for _ in range(size + 1)]
+        size, none, known = len(text), -math.inf, self._pieces
+        best = [0.0] + [none] * size
+        into: list[list[tuple[int, tuple[float, int]]]] = [[] for _ in range(size + 1)]
         for start in range(size):
             here = best[start]
-            for end in range(start + 1, min(size, start + self._longest) + 1):
-                found = self._weight.get(text[start:end])
-                if found is None:
-                    if end > start + 1:
-                        continue
-                    found = (self._unknown, -1)
-                into[end].append((start, *found))
-                if here + found[0] > best[end]:
-                    best[end] = here + found[0]
+            for end in range(start + 1, size + 1):
+                piece = known.get(text[start:end], none)
+                if piece is none or piece is None:
+                    if end == start + 1:
+                        into[end].append((start, self._unknown))
+                        best[end] = max(best[end], here + self._unknown[0])
+                    if piece is none:
+                        break
+                    continue
+                into[end].append((start, piece))
+                if here + piece[0] > best[end]:
+                    best[end] = here + piece[0]
         paths, order = [], 0
         heap: list = [(-best[size], 0, size, 0.0, None)]
         while heap and len(paths) < self.n_best:
@@ -93,7 +98,7 @@ class Segmenter:
             if at == 0:
                 paths.append((done, self._ids(text, tail)))
                 continue
-            for start, weight, piece in into[at]:
+            for start, (weight, piece) in into[at]:
                 order += 1
                 heapq.heappush(heap, (-(best[start] + weight + done), order, start, done + weight, (start, piece, tail)))
         return paths
@@ -103,7 +108,43 @@ class Segmenter:
         while step:
             start, piece, step = step
             ids += [piece] if piece >= 0 else [self._byte_ids.get(b, 0) for b in text[start].encode()]
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
+
+    def _best_path(self, text: str) -> tuple[float, bytes, float]:
+        """Score and ids of the best segmentation of a short text, and how much the next one loses."""
+        size, none, known = len(text), -math.inf, self._pieces
+        best, second = [0.0] + [none] * size, [none] * (size + 1)
+        back: list = [None] * (size + 1)
+        for start in range(size):
+            here, other = best[start], second[start]
+            for end in range(start + 1, size + 1):
+                piece = known.get(text[start:end], none)
+                if piece is None and end > start + 1:
+                    continue
+                last = piece is none
+                if last or piece is None:
+                    if end > start + 1:
+                        break
+                    piece = self._unknown
+                score, held = here + piece[0], best[end]
+                if score > held:
+                    best[end] = score
+                    second[end] = max(held, other + piece[0])
+                    back[end] = (start, piece[1])
+                elif score > second[end]:
+                    second[end] = score
+                if last:
+                    break
+        ids: list[int] = []
+        at = size
+        while at:
+            start, piece = back[at]
+            if piece >= 0:
+                ids.append(piece)
+            else:
+                ids += [self._byte_ids.get(b, 0) for b in reversed(text[start].encode())]
+            at = start
+        return best[size], array("i", reversed(ids)).tobytes(), best[size] - second[size]
 
     def _words(self, text: str) -> list[str]:
         """The words of a text, each a piece of the lattice that can be searched alone.
@@ -114,10 +155,10 @@ class Segmenter:
             return [f"\0{w}" for w in _WORD.findall(SPACE + text.replace(" ", SPACE))]
         return text.replace("\n", " \n").split(" ")
 
-    def _paths_of(self, word: str) -> list[tuple[float, bytes]]:
-        if word[:1] == "\0":
-            return self.lattice_paths(word[1:])
-        return self.lattice_paths(word if word[:1] == "\n" else SPACE + word)
+    @staticmethod
+    def _spelt(word: str) -> str:
+        """The text of an entry of :meth:`_words`."""
+        return word[1:] if word[:1] == "\0" else word if word[:1] == "\n" else SPACE + word
 
     def segmentations(self, text: str) -> list[tuple[float, bytes]]:
         """Score and ids (32-bit, as bytes) of the best segmentations of a text, best first."""
@@ -127,16 +168,14 @@ class Segmenter:
         if len(kept) > KEPT_WORDS:
             kept.clear()
         for word in set(words).difference(kept):
-            kept[word] = self._paths_of(word)
-        paths = list(map(kept.__getitem__, words))
-        first = list(map(itemgetter(0), paths))
-        ids = list(map(itemgetter(1), first))
-        score = math.fsum(map(itemgetter(0), first))
-        found = [(score, b"".join(ids))]
+            kept[word] = self._best_path(self._spelt(word))
+        scores, ids, losses = zip(*map(kept.__getitem__, words))
+        found = [(math.fsum(scores), b"".join(ids))]
         if self.n_best > 1:
-            # Runners-up differ from the best only where a change costs least.
-            cost = np.array([p[0][0] - p[1][0] if len(p) > 1 else math.inf for p in paths])
-            near = range(len(cost)) if len(cost) < self.n_best else np.argpartition(cost, self.n_best - 2)[: self.n_best - 1].tolist()
+            # Runners-up differ from the best only in the words where a change costs least.
+            loss = np.array(losses)
+            near = range(len(loss)) if len(loss) < self.n_best else np.argpartition(loss, self.n_best - 2)[: self.n_best - 1].tolist()
+            paths = {at: self.lattice_paths(self._spelt(words[at])) for at in near}
             choices: list[tuple[float, dict[int, int]]] = [(0.0, {})]
             for at in near:
                 worse = [(cut + paths[at][0][0] - s, {**change, at: k}) for cut, change in choices for k, (s, _) in enumerate(paths[at])]
@@ -145,12 +184,19 @@ class Segmenter:
                 other = list(ids)
                 for at, k in change.items():
                     other[at] = paths[at][k][1]
-                found.append((score - cut, b"".join(other)))
+                found.append((found[0][0] - cut, b"".join(other)))
         return found
 
-    def decode(self, ids) -> str:
-        """The text of a sequence of ids, without the space that encoding puts in front."""
-        return b"".join(map(self._raw.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
+
+def piece_texts(vocabulary: tuple[list[str], list[float], list[int]]) -> list[bytes]:
+    """The UTF-8 text that each id stands for."""
+    pieces, _, values = vocabulary
+    return [bytes([v]) if v >= 0 else p.replace(SPACE, " ").encode() for p, v in zip(pieces, values)]
+
+
+def joined(ids, texts: list[bytes]) -> str:
+    """The text of a sequence of ids, without the space that encoding puts in front."""
+    return b"".join(map(texts.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
 
 
 _loaded: dict = {}
@@ -193,11 +239,10 @@ def segment(docs: DataFrame, model_path: str, out: str, n_best: int = 1, text_co
 def decode(rows: DataFrame, model_path: str, ids_col: str, out: str) -> DataFrame:
     """``rows`` with the text of the piece ids in ``ids_col`` in column ``out``; null ids give null."""
     ship_package(rows.sparkSession)
-    vocabulary = rows.sparkSession.sparkContext.broadcast(read_vocabulary(model_path))
+    texts = rows.sparkSession.sparkContext.broadcast(piece_texts(read_vocabulary(model_path)))
 
     @F.arrow_udf("string")
     def run(ids: pa.Array) -> pa.Array:
-        segmenter = _segmenter(vocabulary, 1)
-        return pa.array([None if x is None else segmenter.decode(x) for x in ids.to_pylist()], pa.string())
+        return pa.array([joined(x.values.to_numpy().tolist(), texts.value) if x.is_valid else None for x in ids], pa.string())
 
     return rows.withColumn(out, run(ids_col))

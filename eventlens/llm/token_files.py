@@ -17,6 +17,7 @@ import os
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,7 @@ _HAS_CHECKSUMS = 0x80
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 LEVEL = 3
 #: Words whose ids are kept in each Python process.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 800_000
 
 MANIFEST = "part int, path string, n_docs bigint, n_tokens bigint"
 
@@ -119,6 +120,23 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._kept: dict[str, bytes] = {}
+        # Most words are plain letters, perhaps before a comma or a full stop. If the
+        # tokenizer only lower-cases letters and keeps these marks apart, such words need no normalising.
+        self._direct = self._split("Qz") == ["qz"] and self._split("Qz,") == ["qz", ","] and self._split("Qz.") == ["qz", "."]
+
+    def _split(self, word: str) -> list[str]:
+        parts = self._tokenizer
+        plain = parts.normalizer.normalize_str(word) if parts.normalizer else word
+        return [piece for piece, _ in parts.pre_tokenizer.pre_tokenize_str(plain)] if parts.pre_tokenizer else [plain]
+
+    def _encode_word(self, word: str) -> bytes:
+        letters = word[:-1] if word[-1:] in (",", ".") else word
+        if self._direct and letters.isascii() and letters.isalpha():
+            pieces = [letters.lower(), word[len(letters) :]]
+            ids = [t.id for piece in pieces if piece for t in self._tokenizer.model.tokenize(piece)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Unsigned 32-bit ids, without added special tokens."""
@@ -126,7 +144,7 @@ class WordEncoder:
         if len(kept) > KEPT_WORDS:
             kept.clear()
         for word in set(words).difference(kept):
-            kept[word] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            kept[word] = self._encode_word(word)
         return b"".join(map(kept.__getitem__, words))
 
 
