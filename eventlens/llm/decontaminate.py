@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.tables import free_name, saved
+from eventlens.llm.tables import free_name, prepare_workers, saved
 from eventlens.llm.words import Words, mix, slices
-from eventlens.session import ship_package
 
 WINDOW = 10
 #: UTF-8 bytes of benchmark text in one broadcast set, unless one item is longer.
@@ -130,7 +129,7 @@ def find_items(
     texts have no words. Items without words match nothing, repeated items count
     once per id, and a null item id is reported as the empty text.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     n = 0
     for items in _blocks(benchmark, item_id, item_text, block_bytes):
         scan = _scanner(docs.sparkSession.sparkContext.broadcast(WindowSet(items, window)))

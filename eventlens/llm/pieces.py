@@ -25,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.session import ship_package
+from eventlens.llm.tables import prepare_workers
+
 
 SPACE = "▁"
 #: Words whose segmentations are kept in each Python process.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 250_000
 #: A character outside the vocabulary scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -225,7 +226,7 @@ def segment(docs: DataFrame, model_path: str, out: str, n_best: int = 1, text_co
     than ``n_best`` segmentations. Null and empty texts have a single one without
     ids. Where scores tie, the order is the same at every run.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_path))
 
     @F.arrow_udf(SEGMENTATIONS)
@@ -238,7 +239,7 @@ def segment(docs: DataFrame, model_path: str, out: str, n_best: int = 1, text_co
 
 def decode(rows: DataFrame, model_path: str, ids_col: str, out: str) -> DataFrame:
     """``rows`` with the text of the piece ids in ``ids_col`` in column ``out``; null ids give null."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     texts = rows.sparkSession.sparkContext.broadcast(piece_texts(read_vocabulary(model_path)))
 
     @F.arrow_udf("string")

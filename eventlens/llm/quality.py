@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.samples import labelled_sample
-from eventlens.session import ship_package
+from eventlens.llm.tables import prepare_workers
 
 #: At most this many labelled documents of each class are used for fitting.
 SAMPLE_PER_CLASS = 3000
@@ -112,7 +112,7 @@ def score(docs: DataFrame, model: QualityModel, out: str, text_col: str = "text"
 
     A null text is scored as an empty one, which gives no evidence either way.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.graph import components
-from eventlens.llm.tables import free_name, saved
-from eventlens.session import ship_package
+from eventlens.llm.tables import free_name, prepare_workers, saved
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -156,7 +155,7 @@ def near_groups(
     has fingerprint zero and links like any other. Ids must be integers; a row with a null id
     gets the smallest id of its group, or null if the whole group has none.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("bigint")
     def prints(texts: pa.Array) -> pa.Array:

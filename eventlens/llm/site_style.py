@@ -25,8 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.tables import free_name, saved
-from eventlens.session import ship_package
+from eventlens.llm.tables import free_name, prepare_workers, saved
 
 #: Branches below this importance are removed.
 MIN_IMPORTANCE = 0.25
@@ -220,7 +219,7 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
 
     Pages without a host form a site of their own.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     rows = pages.select(host_of(F.col(url_col)).alias("host"), F.explode(F.arrow_udf(_outline, OUTLINE).asNondeterministic()(html_col)).alias("r")).select("host", "r.*")
     n = F.col("count").cast("double")
     kinds = rows.groupBy("host", "node", "feature", "layout").agg(

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.session import run_dir
+from eventlens.session import run_dir, ship_package
+
+#: Texts can be long, so what a Python worker gets at a time is bounded by size, not by rows alone.
+BATCH_BYTES = 4 << 20
 
 
 def load(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -33,3 +36,9 @@ def free_name(df: DataFrame, wanted: str) -> str:
         n += 1
         name = f"{wanted}_{n}"
     return name
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on the executors and bound the batches their Python code gets."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))

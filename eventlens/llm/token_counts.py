@@ -25,7 +25,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.session import ship_package
+from eventlens.llm.tables import prepare_workers
+
 
 #: Units whose counts are kept in each Python process.
 KEPT_UNITS = 600_000
@@ -237,7 +238,7 @@ def prefix_counts(docs: DataFrame, tokenizer_path: str, out: str, text_col: str
 
 
 def _udf(docs: DataFrame, tokenizer_path: str, kind: str, answer, arrow_type: pa.DataType):
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 

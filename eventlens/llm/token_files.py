@@ -29,8 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.tables import saved
-from eventlens.session import ship_package
+from eventlens.llm.tables import prepare_workers, saved
 
 _IDS_MAGIC, _TABLE_MAGIC, _FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _HAS_CHECKSUMS = 0x80
@@ -169,7 +168,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     texts count as empty. Null ids come first. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with open(tokenizer_path, encoding="utf-8") as f:
         spec = spark.sparkContext.broadcast(f.read())
     end = struct.pack("<I", end_id)
@@ -207,7 +206,7 @@ def read_token_files(spark: SparkSession, manifest: DataFrame) -> DataFrame:
 
     ``start`` counts the tokens of all documents before it, over all files in order.
     """
-    ship_package(spark)
+    prepare_workers(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.samples import labelled_sample
+from eventlens.llm.tables import prepare_workers
 from eventlens.llm.words import Words, slices
-from eventlens.session import ship_package
 
 #: Word weights are kept in ``2 ** BITS`` slots, addressed by the word's hash.
 BITS = 20
@@ -126,7 +126,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: i
 
 def score(docs: DataFrame, model: ToxicityModel, out: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the toxicity of each whole text in column ``out``; 0 for null and empty texts."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -138,7 +138,7 @@ def score(docs: DataFrame, model: ToxicityModel, out: str, text_col: str = "text
 
 def locate(docs: DataFrame, model: ToxicityModel, out: str, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
     """``docs`` with the offending sentences of each text in column ``out``: byte ranges of the UTF-8 text, and scores."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
