@@ -30,11 +30,11 @@ from eventlens.llm.tables import prepare_workers
 
 SPACE = "▁"
 #: Words whose segmentations are kept in each Python process.
-KEPT_WORDS = 250_000
+KEPT_WORDS = 350_000
 #: A character outside the vocabulary scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
-SEGMENTATIONS = "array<struct<score:double,ids:array<int>>>"
+SEGMENTATIONS = "struct<paths:array<struct<score:double,ids:array<int>>>,round_trip:boolean>"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -65,6 +65,7 @@ class Segmenter:
     def __init__(self, vocabulary: tuple[list[str], list[float], list[int]], n_best: int = 1):
         pieces, weights, values = vocabulary
         self.n_best = n_best
+        self.texts = piece_texts(vocabulary)
         own = {p: (w, i) for i, (p, w, v) in enumerate(zip(pieces, weights, values)) if p and v < 0}
         #: Weight and id of each piece; None for what only begins longer pieces.
         self._pieces: dict[str, tuple[float, int] | None] = {p[:n]: None for p in own for n in range(1, len(p))} | own
@@ -220,7 +221,11 @@ def _as_lists(rows: list[list[tuple[float, bytes]]]) -> pa.Array:
 
 
 def segment(docs: DataFrame, model_path: str, out: str, n_best: int = 1, text_col: str = "text") -> DataFrame:
-    """``docs`` with the best segmentations of each whole text in column ``out``, best first.
+    """``docs`` with a struct column ``out`` of :data:`SEGMENTATIONS`.
+
+    ``paths`` holds the best segmentations of the whole text, best first, and ``round_trip``
+    tells whether decoding the first gives the text back (a text that holds the space mark
+    itself does not come back).
 
     ``model_path`` is a SentencePiece model that the driver can read. There may be fewer
     than ``n_best`` segmentations. Null and empty texts have a single one without
@@ -231,8 +236,10 @@ def segment(docs: DataFrame, model_path: str, out: str, n_best: int = 1, text_co
 
     @F.arrow_udf(SEGMENTATIONS)
     def run(texts: pa.Array) -> pa.Array:
-        segmenter = _segmenter(vocabulary, n_best)
-        return _as_lists([segmenter.segmentations(t or "") for t in texts.to_pylist()])
+        segmenter, plain = _segmenter(vocabulary, n_best), [t or "" for t in texts.to_pylist()]
+        rows = [segmenter.segmentations(t) for t in plain]
+        same = [joined(memoryview(r[0][1]).cast("i"), segmenter.texts) == t for r, t in zip(rows, plain)]
+        return pa.StructArray.from_arrays([_as_lists(rows), pa.array(same, pa.bool_())], names=["paths", "round_trip"])
 
     return docs.withColumn(out, run.asNondeterministic()(text_col))
 

@@ -41,23 +41,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The best and second-best segmentation of every document, and whether decoding gives the text back."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    return segmented(load(spark, data_dir, "documents", "doc_id", "text"), model).select("doc_id", "n_tokens", "ids", "score", "second_score", "second_ids", "round_trip")
+    return segmented(load(spark, data_dir, "documents", "doc_id", "text"), model)
 
 
 def segmented(docs: DataFrame, model: str) -> DataFrame:
-    """``doc_id``, ``text`` and the two best segmentations of each document."""
-    best = pieces.segment(docs.select("doc_id", "text"), model, "paths", n_best=2)
+    """Of each document the two best segmentations, and whether decoding the first gives the text back."""
+    best = pieces.segment(docs.select("doc_id", "text"), model, "best", n_best=2)
 
     def path(i: int, field: str) -> Column:
-        return F.get("paths", F.lit(i))[field]
+        return F.get("best.paths", F.lit(i))[field]
 
-    named = best.select(
-        "doc_id", "text", path(0, "ids").alias("ids"), path(0, "score").alias("score"), path(1, "ids").alias("second_ids"), path(1, "score").alias("second_score"),
-    )
-    decoded = pieces.decode(named, model, "ids", "decoded")
-    return decoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "score", "second_ids", "second_score",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    return best.select(
+        "doc_id", F.size(path(0, "ids")).cast("bigint").alias("n_tokens"), path(0, "ids").alias("ids"), path(0, "score").alias("score"),
+        path(1, "ids").alias("second_ids"), path(1, "score").alias("second_score"), F.col("best.round_trip").alias("round_trip"),
     )
 
 
