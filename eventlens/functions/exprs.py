@@ -39,10 +39,12 @@ def to_micros(value) -> int:
         return (value.days * 86_400 + value.seconds) * 1_000_000 + value.microseconds
     if isinstance(value, (int, float)):
         return int(round(value * 1_000_000))
-    m = re.fullmatch(r"\s*([+-]?\d+(?:\.\d+)?)\s*([a-zA-Z]+?)s?\s*", str(value))
-    if not m or m.group(2).lower() not in _UNIT_MICROS:
+    m = re.fullmatch(r"\s*([+-]?\d+(?:\.\d+)?)\s*([a-zA-Z]+)\s*", str(value))
+    unit = m.group(2).lower() if m else ""
+    unit = unit if unit in _UNIT_MICROS else unit.removesuffix("s")
+    if unit not in _UNIT_MICROS:
         raise ValueError(f"cannot read duration {value!r}")
-    return int(round(float(m.group(1)) * _UNIT_MICROS[m.group(2).lower()]))
+    return int(round(float(m.group(1)) * _UNIT_MICROS[unit]))
 
 
 def epoch_micros(col: str | Column) -> Column:
@@ -59,7 +61,7 @@ def ts_from_micros(col: str | Column) -> Column:
 def floor_div(col: str | Column, n: int) -> Column:
     """Exact floor division of a BIGINT column by a positive constant."""
     c = F.col(col) if isinstance(col, str) else col
-    return ((c - F.pmod(c, F.lit(n))) / F.lit(n)).cast("bigint")
+    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n)).cast("bigint")
 
 
 #: White space trimmed around fields: space, tab, line feed, vertical tab,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.messaging import delivered, topic_messages
-from eventlens.session import run_dir
+from eventlens.session import ensure_utc, run_dir
 from eventlens.sources.ingest import parse_access_log, parse_sensor_lines
 from eventlens.sources.tables import table_path
 from eventlens.streaming import jobs as J
@@ -25,6 +25,7 @@ def _work(spark: SparkSession, name: str, work: str | None) -> str:
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    ensure_utc(spark)
     return table_stream(spark, table_path(data_dir, table))
 
 

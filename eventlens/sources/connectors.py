@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.messaging import MESSAGE_COLS
+from eventlens.session import path_exists
 
 
 def _broker_rows(df: DataFrame) -> DataFrame:
@@ -149,6 +150,12 @@ def write_hash_entries(entries: DataFrame, writer: Callable[[Iterable[Row]], Non
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Write JSON documents keyed by ``line_no`` as the document id.
-    Overwriting by id makes a replay of the same readings add nothing."""
-    docs.select(F.col("line_no").alias("_id"), "index", "doc").write.mode("overwrite").partitionBy("index").json(path)
+    """Add JSON documents keyed by ``line_no`` as the document id.
+
+    Documents already in the index stay, and a replay of the same readings adds nothing."""
+    spark = docs.sparkSession
+    new = docs.select(F.col("line_no").alias("_id"), "index", "doc")
+    if path_exists(spark, path):
+        known = spark.read.schema("_id bigint, index string").json(path)
+        new = new.join(known, ["_id", "index"], "left_anti")
+    new.write.mode("append").partitionBy("index").json(path)

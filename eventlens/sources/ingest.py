@@ -50,7 +50,7 @@ def _at(arr: str, i: int) -> Column:
 
 def _epoch_seconds_ok(text: Column) -> Column:
     n = text.try_cast("bigint")
-    return text.rlike(INT_TEXT) & n.isNotNull() & (F.abs(n) <= MAX_EPOCH_SECONDS)
+    return text.rlike(INT_TEXT) & n.isNotNull() & n.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
 
 
 def parse_access_log(lines: DataFrame, id_col: str = "line_no", value_col: str = "value") -> Parsed:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from eventlens.sources.ingest import Parsed, _at, fields
+from eventlens.sources.ingest import MAX_EPOCH_SECONDS, Parsed, _at, fields
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +37,8 @@ def from_rows(spark: SparkSession, rows: list[tuple], schema: str | StructType)
 
 def _cast(text: Column, type_name: str) -> Column:
     if type_name == "timestamp":
-        return F.timestamp_seconds(text.try_cast("bigint"))
+        seconds = text.try_cast("bigint")
+        return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
     return text.try_cast(type_name)
 
 
@@ -63,12 +64,13 @@ def ingest_delimited(
     return Parsed(good, bad)
 
 
-def write_console(df: DataFrame, label: str = "", rows: int = 20):
-    """Print ``label`` and a preview of a batch; for a stream, start a console
-    sink query (update mode) and return it."""
+def write_console(df: DataFrame, label: str = ""):
+    """Print ``label`` and every row of a batch, one partition at a time; for a
+    stream, start a console sink query (update mode) and return it."""
     if df.isStreaming:
-        return df.writeStream.format("console").outputMode("update").queryName(label or None).start()
+        return df.writeStream.format("console").option("numRows", 2**31 - 1).option("truncate", False).outputMode("update").queryName(label or None).start()
     if label:
         print(label)
-    df.show(rows, truncate=False)
+    for row in df.toLocalIterator():
+        print(*row, sep=", ")
     return None

@@ -17,11 +17,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventlens.functions.exprs import epoch_micros, floor_div, to_micros
+from eventlens.session import path_exists
 
 BATCH_COL = "_batch"
 
@@ -40,8 +43,12 @@ def table_stream(spark: SparkSession, path: str, schema=None, files_per_batch: i
     """
     if schema is None:
         schema = spark.read.parquet(path).schema
-    source = path if _is_dir(spark, path) else path.rstrip("/") + "*"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rpartition("/")
+    exact = re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
+    return reader.option("pathGlobFilter", exact).parquet(folder or ".")
 
 
 def run(writer: DataStreamWriter, checkpoint: str, name: str | None = None, trigger: dict | None = None,
@@ -72,31 +79,34 @@ def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows written by :func:`write_batch` (appended outputs)."""
-    try:
-        return spark.read.parquet(path).drop(BATCH_COL)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop(BATCH_COL)
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """An upsert log read as a table: per key, the rows of its newest batch."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    df = spark.read.parquet(path)
     w = Window.partitionBy(*keys)
     return df.withColumn("_newest", F.max(BATCH_COL).over(w)).where(F.col(BATCH_COL) == F.col("_newest")).drop(
         "_newest", BATCH_COL
     )
 
 
+def lag(delay) -> str:
+    """The watermark delay for which a row is late only if it is more than ``delay`` behind.
+
+    Spark also drops rows that stand exactly at the watermark, hence the extra millisecond.
+    """
+    return f"{to_micros(delay) // 1000 + 1} milliseconds"
+
+
 def watermarked(df: DataFrame, ts: str = "ts", delay="0 seconds") -> DataFrame:
     """Declare ``ts`` as event time with a watermark ``delay`` behind the
-    largest time seen."""
+    largest time seen. For windowed counts, whose windows close when it
+    reaches their end; record-wise jobs use :func:`lag`."""
     return df.withWatermark(ts, f"{to_micros(delay) // 1000} milliseconds")
 
 
@@ -128,5 +138,5 @@ def spread_to_window_ends(df: DataFrame, size, slide, ts: str = "ts", delay="0 s
         .withColumn("_et", F.timestamp_micros(F.col("_end") * F.lit(slide_us) - F.lit(1000)))
         .drop("_end")
     )
-    wm = f"{(size_us + to_micros(delay)) // 1000} milliseconds"
+    wm = f"{(size_us + to_micros(delay)) // 1000 + 1} milliseconds"
     return spread.withWatermark("_et", wm), F.window("_et", f"{slide_us // 1000} milliseconds")

@@ -21,7 +21,7 @@ from eventlens.functions.exprs import epoch_micros, floor_div, to_micros
 from eventlens.operators.ranking import top_n
 from eventlens.operators.text import words
 from eventlens.streaming import detectors as D
-from eventlens.streaming.common import run, sliding_window, spread_to_window_ends, watermarked, write_batch
+from eventlens.streaming.common import lag, run, sliding_window, spread_to_window_ends, watermarked, write_batch
 from eventlens.streaming.ordered import ordered_process
 
 
@@ -123,7 +123,7 @@ def unique_visitors(views: DataFrame, output: str, checkpoint: str, size="1 hour
         F.timestamp_micros((floor_div(epoch_micros("ts"), size_us) + 1) * F.lit(size_us)).alias("window_end"),
         "user_id",
     )
-    wm = f"{(size_us + to_micros(delay)) // 1000} milliseconds"
+    wm = f"{(size_us + to_micros(delay)) // 1000 + 1} milliseconds"
     firsts = v.withWatermark("window_end", wm).dropDuplicates(["window_end", "user_id"])
     uv = firsts.groupBy("window_end").agg(F.count(F.lit(1)).alias("uv"))
     run(uv.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, output, i)), checkpoint)
@@ -137,7 +137,7 @@ def word_count(docs: DataFrame, output: str, checkpoint: str, text_col: str = "t
 
 def login_failures(events: DataFrame, output: str, checkpoint: str, within="2 seconds", delay="5 seconds") -> None:
     """Adjacent failed logins per user in event-time order as the watermark allows."""
-    e = events.select("seq", "user_id", "event_type", "ts").withWatermark("ts", f"{to_micros(delay) // 1000} milliseconds")
+    e = events.select("seq", "user_id", "event_type", "ts").withWatermark("ts", lag(delay))
     e = e.withColumn("ts_ms", _ms("ts"))
     det = D.FailurePairs(to_micros(within) // 1000)
     alerts = ordered_process(
@@ -154,7 +154,7 @@ def login_failures(events: DataFrame, output: str, checkpoint: str, within="2 se
 def sensor_alerts(readings: DataFrame, output: str, checkpoint: str, threshold: float = 10.0,
                   duration="10 seconds", delay="1 second", idle="1 day") -> None:
     """Jump and rising-temperature alerts in one job; idle sensors' state is dropped."""
-    r = readings.withWatermark("ts", f"{to_micros(delay) // 1000} milliseconds").withColumn("ts_ms", _ms("ts"))
+    r = readings.withWatermark("ts", lag(delay)).withColumn("ts_ms", _ms("ts"))
     det = D.SensorAlerts(threshold, to_micros(duration) // 1000)
     alerts = ordered_process(
         r, ["id"], "ts_ms", "line_no", ["temperature"], det,
@@ -169,7 +169,7 @@ def order_status(events: DataFrame, output: str, checkpoint: str, timeout="15 mi
                  delay="0 seconds", retain="1 day") -> None:
     """Settle each order once, a fixed horizon after its first event."""
     e = events.select("seq", "order_id", "event_type", "ts").withWatermark(
-        "ts", f"{to_micros(delay) // 1000} milliseconds"
+        "ts", lag(delay)
     ).withColumn("ts_ms", _ms("ts"))
     det = D.OrderSettlement(to_micros(timeout) // 1000, to_micros(horizon) // 1000, to_micros(retain) // 1000)
     settled = ordered_process(
@@ -189,7 +189,7 @@ def ad_blacklist(clicks: DataFrame, main_out: str, side_out: str, checkpoint: st
     """Daily per-user, per-ad cap: passing clicks to the main output and one
     warning per group to the side output, both from one job."""
     c = clicks.select("seq", "user_id", "ad_id", "province", "city", "ts").withWatermark(
-        "ts", f"{to_micros(delay) // 1000} milliseconds"
+        "ts", lag(delay)
     ).withColumn("ts_ms", _ms("ts")).withColumn("day", F.to_date("ts"))
     res = ordered_process(
         c, ["user_id", "ad_id", "day"], "ts_ms", "seq", ["province", "city"], D.ClickCap(cap),
@@ -212,8 +212,8 @@ def payment_reconcile(pays: DataFrame, receipts: DataFrame, matched_out: str, pa
     unmatched sides are emitted once both watermarks pass ``ts + tolerance``;
     matched pairs go to the main output, the two unmatched kinds to side
     outputs."""
-    d = f"{to_micros(delay) // 1000} milliseconds"
-    t = to_micros(tolerance) // 1_000_000
+    d = lag(delay)
+    t = to_micros(tolerance) / 1_000_000
     p = (
         pays.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
         .select("seq", "order_id", "tx_id", F.col("ts").alias("pay_ts"))
@@ -226,7 +226,7 @@ def payment_reconcile(pays: DataFrame, receipts: DataFrame, matched_out: str, pa
         .dropDuplicatesWithinWatermark(["r_tx_id", "pay_channel", "receipt_ts"])
     )
     cond = (p["tx_id"] == r["r_tx_id"]) & r["receipt_ts"].between(
-        p["pay_ts"] - F.expr(f"INTERVAL {t} SECONDS"), p["pay_ts"] + F.expr(f"INTERVAL {t} SECONDS")
+        p["pay_ts"] - F.expr(f"INTERVAL '{t:.6f}' SECOND"), p["pay_ts"] + F.expr(f"INTERVAL '{t:.6f}' SECOND")
     )
     j = p.join(r, cond, "full_outer").select(
         F.coalesce("tx_id", "r_tx_id").alias("tx_id"), "order_id", "pay_ts", "pay_channel", "receipt_ts",

@@ -7,6 +7,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.operators import ads as A
 from eventlens.operators import logins as L
@@ -340,3 +341,5 @@ def test_hash_entries_and_documents_writers(spark, sample_readings, tmp_path):
     write_documents(S.index_documents(sample_readings), docs_path)
     back = spark.read.json(docs_path)
     assert back.count() == 7 and back.select("_id").distinct().count() == 7
+    write_documents(S.index_documents(sample_readings).withColumn("line_no", F.col("line_no") + 1000), docs_path)
+    assert spark.read.json(docs_path).count() == 14
