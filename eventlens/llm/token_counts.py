@@ -18,6 +18,7 @@ from array import array
 from itertools import accumulate
 from operator import sub
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +31,10 @@ from eventlens.llm.tables import prepare_workers
 
 #: Units whose counts are kept in each Python process.
 KEPT_UNITS = 600_000
+#: Pairs of neighbouring tokens whose check is kept in each Python process.
+KEPT_PAIRS = 500_000
+#: Punctuation and other pieces of one or two characters whose counts are kept.
+KEPT_SHORT = 20_000
 
 #: White space as Unicode has it; Python's own notion takes in four control characters more.
 SPACES = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
@@ -60,8 +65,13 @@ class PrefixCounter:
         raw = {token: bytes(names[c] for c in token) for token in spec["model"]["vocab"] if all(c in names for c in token)}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self._ranks = {(raw[a], raw[b]): i for i, (a, b) in enumerate(pairs)}
-        self._tokens = frozenset(raw.values())
-        self._longest = max(map(len, self._tokens))
+        # Finds all tokens that end at each byte, the longest first. It takes text, so bytes are read as Latin-1.
+        self._tokens = ahocorasick.Automaton()
+        for token in raw.values():
+            self._tokens.add_word(token.decode("latin-1"), token)
+        self._tokens.make_automaton()
+        self._pairs: dict[tuple[bytes, bytes], bool] = {}
+        self._short: dict[str, list[int]] = {}
         special = [t["content"] for t in spec.get("added_tokens", [])]
         self._special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         self._ends: dict[bytes, tuple[list, list]] = {}
@@ -118,36 +128,50 @@ class PrefixCounter:
 
     def _byte_counts(self, piece: bytes) -> list[int]:
         """Token counts of the prefixes of one pre-token, by length in bytes."""
-        counts, last = [0], [b""]
-        tokens, may_follow, longest = self._tokens, self._may_follow, self._longest
-        for end in range(1, len(piece) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = piece[start:end]
-                if token in tokens and may_follow(last[start], token):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
+        counts, last, pairs = [0], [b""], self._pairs
+        if len(pairs) > KEPT_PAIRS:
+            pairs.clear()
+        for at, token in self._tokens.iter(piece.decode("latin-1")):
+            if at + 1 < len(counts):
+                continue
+            start = at + 1 - len(token)
+            pair = last[start], token
+            apart = pairs.get(pair)
+            if apart is None:
+                apart = pairs[pair] = self._may_follow(*pair)
+            if apart:
+                counts.append(counts[start] + 1)
+                last.append(token)
         return counts
 
     def _char_counts(self, piece: str) -> list[int]:
         """Token counts of the prefixes of one pre-token, by length in characters, from 1."""
-        counts = self._byte_counts(piece.encode())
-        if piece.isascii():
-            return counts[1:]
-        return [counts[at] for at in accumulate(len(c.encode()) for c in piece)]
+        known = self._short.get(piece)
+        if known is None:
+            known = self._byte_counts(piece.encode())
+            known = known[1:] if piece.isascii() else [known[at] for at in accumulate(len(c.encode()) for c in piece)]
+            if len(piece) <= 2 and len(self._short) < KEPT_SHORT:
+                self._short[piece] = known
+        return known
 
     def _plain(self, text: str) -> list[int]:
         """Counts of the prefixes of a piece of text without special tokens, from length 1."""
         counts: list[int] = []
         base = 0
         for unit in _UNIT.findall(text):
+            pieces = _SPLIT.findall(unit)
+            if len(pieces) == 1 and unit not in _SUFFIXES:
+                ends = self._char_counts(unit)
+                counts += [base + c for c in ends] if base else ends
+                base += ends[-1]
+                continue
             word = unit.lstrip(SPACES)
             run = len(unit) - len(word)
             # A prefix that ends in white space keeps the whole run together.
             counts += [base + c for c in self._char_counts(unit[:run])]
             done = 0
-            for piece in _SPLIT.findall(unit):
-                ends = self._char_counts(piece)
+            for piece in pieces:
+                ends = self._char_counts(piece)[:]
                 if piece in _SUFFIXES:  # a part of a suffix is an apostrophe and letters
                     for n in range(2, len(piece)):
                         ends[n - 1] = ends[0] + self._char_counts(piece[1:n])[-1]
