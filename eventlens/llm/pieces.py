@@ -20,6 +20,7 @@ from array import array
 from itertools import accumulate
 from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +34,8 @@ SPACE = "▁"
 KEPT_WORDS = 350_000
 #: A character outside the vocabulary scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
+#: Stands for every character outside the vocabulary. Unicode assigns no character to it.
+UNKNOWN = "\uffff"
 
 SEGMENTATIONS = "struct<paths:array<struct<score:double,ids:array<int>>>,round_trip:boolean>"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -71,6 +74,13 @@ class Segmenter:
         self._pieces: dict[str, tuple[float, int] | None] = {p[:n]: None for p in own for n in range(1, len(p))} | own
         self._byte_ids = {v: i for i, v in enumerate(values) if v >= 0}
         self._unknown = (min(w for w, _ in own.values()) - UNKNOWN_PENALTY, -1)
+        self._single = frozenset(p for p in own if len(p) == 1)
+        #: Finds the pieces that end at each character, the longest first, as length, weight and id.
+        self._ends = ahocorasick.Automaton()
+        for p, (w, i) in own.items():
+            self._ends.add_word(p, (len(p), w, i))
+        self._ends.add_word(UNKNOWN, (1, *self._unknown))
+        self._ends.make_automaton()
         self._cut_at_line_ends = not any("\n" in p for p in own)
         self._kept: dict[str, tuple[float, bytes, float]] = {}
 
@@ -114,39 +124,36 @@ class Segmenter:
 
     def _best_path(self, text: str) -> tuple[float, bytes, float]:
         """Score and ids of the best segmentation of a short text, and how much the next one loses."""
-        size, none, known = len(text), -math.inf, self._pieces
-        best, second = [0.0] + [none] * size, [none] * (size + 1)
-        back: list = [None] * (size + 1)
-        for start in range(size):
-            here, other = best[start], second[start]
-            for end in range(start + 1, size + 1):
-                piece = known.get(text[start:end], none)
-                if piece is None and end > start + 1:
-                    continue
-                last = piece is none
-                if last or piece is None:
-                    if end > start + 1:
-                        break
-                    piece = self._unknown
-                score, held = here + piece[0], best[end]
-                if score > held:
-                    best[end] = score
-                    second[end] = max(held, other + piece[0])
-                    back[end] = (start, piece[1])
-                elif score > second[end]:
-                    second[end] = score
-                if last:
-                    break
+        known = text
+        for char in set(text).difference(self._single):
+            known = known.replace(char, UNKNOWN)
+        none = -math.inf
+        best, second, back = [0.0], [none], [None]
+        top, runner_up, last = none, none, None
+        for at, piece in self._ends.iter(known):
+            size, weight, _ = piece
+            start = at + 1 - size
+            score = best[start] + weight
+            if score > top:
+                runner_up = max(top, second[start] + weight)
+                top, last = score, piece
+            elif score > runner_up:
+                runner_up = score
+            if size == 1:  # the shortest piece comes last, and every character is one
+                best.append(top)
+                second.append(runner_up)
+                back.append(last)
+                top, runner_up, last = none, none, None
         ids: list[int] = []
-        at = size
+        at = len(text)
         while at:
-            start, piece = back[at]
+            size, _, piece = back[at]
+            at -= size
             if piece >= 0:
                 ids.append(piece)
             else:
-                ids += [self._byte_ids.get(b, 0) for b in reversed(text[start].encode())]
-            at = start
-        return best[size], array("i", reversed(ids)).tobytes(), best[size] - second[size]
+                ids += [self._byte_ids.get(b, 0) for b in reversed(text[at].encode())]
+        return best[-1], array("i", reversed(ids)).tobytes(), best[-1] - second[-1]
 
     def _words(self, text: str) -> list[str]:
         """The words of a text, each a piece of the lattice that can be searched alone.
