@@ -93,3 +93,13 @@ def route_messages(messages: DataFrame, target: str = "first", explicit: int | N
 def replay_lines(lines: DataFrame, topic: str = "hotitems") -> DataFrame:
     """One message per line, bad and empty ones included: ``topic, key, value``."""
     return lines.select(F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("key"), F.col("value"))
+
+
+def replay_in_order(lines: DataFrame, topic: str, partitions: int, order_col: str = "line_no") -> DataFrame:
+    """:func:`replay_lines` with a ``partition``: each takes one range of lines, in order.
+
+    So tasks can send at the same time, and every partition, and the partitions one
+    after another, still hold the lines in file order."""
+    ranges = lines.repartitionByRange(partitions, order_col).sortWithinPartitions(order_col)
+    numbered = ranges.select("*", F.spark_partition_id().alias("partition"))
+    return numbered.select(F.lit(topic).alias("topic"), "partition", F.lit(None).cast("string").alias("key"), "value")

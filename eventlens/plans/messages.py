@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import messaging as MS
 from eventlens.session import run_dir
+from eventlens.sources import stores
 from eventlens.sources.ingest import ingest, parse_behavior_values
 from eventlens.sources.tables import load
 
@@ -41,12 +42,18 @@ def stamp_messages(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
 
 
 def route_messages(
-    spark: SparkSession, data_dir: str, target: str = "first", explicit=None, constant: int = 1
+    spark: SparkSession, data_dir: str, target: str = "first", explicit=None, constant: int = 1, topics: str | None = None
 ) -> DataFrame:
-    """Delivered messages re-sent to a target topic with the chosen partition."""
-    return MS.route_messages(_messages(spark, data_dir), target, explicit, constant)
+    """Send delivered messages on to a target topic with the chosen partition.
 
+    ``topics`` is the folder of the file-backed topic, by default a new one below the shared checkpoint folder."""
+    routed = MS.route_messages(_messages(spark, data_dir), target, explicit, constant)
+    return stores.send(routed, topics or run_dir(spark, "topic"))
 
-def replay_access_log_to_topic(spark: SparkSession, data_dir: str, topic: str = "hotitems") -> DataFrame:
-    """Every raw log line as one message of ``topic``."""
-    return MS.replay_lines(load(spark, data_dir, "access_lines"), topic)
+
+def replay_access_log_to_topic(
+    spark: SparkSession, data_dir: str, topic: str = "hotitems", partitions: int = 8, topics: str | None = None
+) -> DataFrame:
+    """Send every raw log line as one message of ``topic``, in line order over its ``partitions``."""
+    messages = MS.replay_in_order(load(spark, data_dir, "access_lines"), topic, partitions)
+    return stores.send(messages, topics or run_dir(spark, "topic")).select("topic", "key", "value")

@@ -53,12 +53,14 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``. Only when the session names none (a
-    local run or a test) is a fresh local folder created and registered.
+    Read from ``spark.checkpoint.dir``. A local session that names none gets
+    a fresh local folder; on a cluster the setting is required.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
         d = sc.getCheckpointDir()
     elif not sc.getCheckpointDir():

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.messaging import MESSAGE_COLS
+from eventlens.operators.messaging import MESSAGE_COLS, replay_in_order
 from eventlens.session import path_exists
 
 
@@ -61,11 +61,9 @@ def write_topic(df: DataFrame, bootstrap: str, topic: str | None = None, options
     w.save()
 
 
-def replay_file_to_topic(lines: DataFrame, bootstrap: str, topic: str, order_col: str = "line_no") -> None:
-    """Send every line as one message in file order: each task sends one
-    ascending, contiguous range of lines."""
-    ordered = lines.repartitionByRange(order_col).sortWithinPartitions(order_col)
-    write_topic(ordered.select(F.lit(None).cast("string").alias("key"), "value"), bootstrap, topic)
+def replay_file_to_topic(lines: DataFrame, bootstrap: str, topic: str, partitions: int, order_col: str = "line_no") -> None:
+    """Send every line as one message, in file order over the topic's ``partitions``."""
+    write_topic(replay_in_order(lines, topic, partitions, order_col), bootstrap)
 
 
 def read_archive_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:

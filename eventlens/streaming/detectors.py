@@ -61,12 +61,13 @@ class SensorAlerts(Detector):
 
 class OrderSettlement(Detector):
     """Settle an order once, at its first event + ``horizon_ms``, from its
-    earliest create and pay up to then; a tombstone stays ``retain_ms``."""
+    earliest create and pay up to then. Only the mark that it is settled stays,
+    for good: without it a later event would settle the order again."""
 
-    def __init__(self, timeout_ms: int = 900_000, horizon_ms: int = 900_000, retain_ms: int = 86_400_000):
+    def __init__(self, timeout_ms: int = 900_000, horizon_ms: int = 900_000):
         if horizon_ms < timeout_ms:
             raise ValueError("the horizon must not be below the timeout")
-        self.timeout_ms, self.horizon_ms, self.retain_ms = timeout_ms, horizon_ms, retain_ms
+        self.timeout_ms, self.horizon_ms = timeout_ms, horizon_ms
 
     def initial(self) -> dict:
         return {"first": None, "create": None, "pay": None, "settled": False}
@@ -87,13 +88,14 @@ class OrderSettlement(Detector):
         return []
 
     def next_timer(self, st):
-        if st["first"] is None or st["settled"]:
+        if st["settled"] or st["first"] is None:
             return None
         return st["first"] + self.horizon_ms
 
     def on_timer(self, st, key, at):
-        st["settled"] = True
         c, p = st["create"], st["pay"]
+        st.clear()
+        st["settled"] = True
         if c is None and p is None:
             return []
         if c is None:
@@ -106,9 +108,6 @@ class OrderSettlement(Detector):
             status = "paid"
         return [(key[0], c, p, status)]
 
-    def idle_done(self, st, watermark):
-        return st["settled"] and watermark > st["first"] + self.horizon_ms + self.retain_ms
-
 
 class ClickCap(Detector):
     """Pass the first ``cap`` clicks of a (user, ad, day) group; warn once on

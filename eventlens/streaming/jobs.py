@@ -166,16 +166,15 @@ def sensor_alerts(readings: DataFrame, output: str, checkpoint: str, threshold:
 
 
 def order_status(events: DataFrame, output: str, checkpoint: str, timeout="15 minutes", horizon="15 minutes",
-                 delay="0 seconds", retain="1 day") -> None:
+                 delay="0 seconds") -> None:
     """Settle each order once, a fixed horizon after its first event."""
     e = events.select("seq", "order_id", "event_type", "ts").withWatermark(
         "ts", lag(delay)
     ).withColumn("ts_ms", _ms("ts"))
-    det = D.OrderSettlement(to_micros(timeout) // 1000, to_micros(horizon) // 1000, to_micros(retain) // 1000)
+    det = D.OrderSettlement(to_micros(timeout) // 1000, to_micros(horizon) // 1000)
     settled = ordered_process(
         e, ["order_id"], "ts_ms", "seq", ["event_type"], det,
         "order_id long, create_ms long, pay_ms long, status string",
-        idle_ms=(to_micros(horizon) + to_micros(retain)) // 1000,
     )
     out = settled.select(
         "order_id", F.timestamp_millis("create_ms").alias("create_ts"), F.timestamp_millis("pay_ms").alias("pay_ts"),

@@ -247,13 +247,15 @@ def test_double_text_forms(spark):
 def test_latest_upsert_table_is_idempotent(spark, sample_readings):
     import tempfile
 
+    from eventlens.sources import stores
+
     path = tempfile.mkdtemp(prefix="eventlens-latest-") + "/table"
     old = spark.createDataFrame([("sensor_1", 1.0), ("sensor_99", 5.0)], "sensor string, temp double")
-    old.write.parquet(path)
-    S.upsert_latest_table(spark, S.latest(sample_readings), path)
-    once = sorted(map(tuple, spark.read.parquet(path).collect()))
-    S.upsert_latest_table(spark, S.latest(sample_readings), path)
-    assert sorted(map(tuple, spark.read.parquet(path).collect())) == once
+    stores.replace(old, path)
+    stores.upsert(S.latest(sample_readings), path, ["sensor"])
+    once = sorted(map(tuple, stores.current(spark, path).collect()))
+    stores.upsert(S.latest(sample_readings), path, ["sensor"])
+    assert sorted(map(tuple, stores.current(spark, path).collect())) == once
     assert dict(once)["sensor_99"] == 5.0 and dict(once)["sensor_1"] == 35.800183273002454
 
 
