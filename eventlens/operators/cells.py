@@ -140,20 +140,26 @@ def latest_cells(cells: DataFrame) -> DataFrame:
     return top_n(cells, CELL, [F.col("version").desc()], 1, "_rank").select(*COLUMNS)
 
 
+def key_between(start: str | None, stop: str | None) -> Column:
+    """The row key is in ``[start, stop)``, compared bytewise; None leaves a side open."""
+    after = F.lit(True) if start is None else F.col("row_key") >= F.lit(start)
+    return after if stop is None else after & (F.col("row_key") < F.lit(stop))
+
+
+def key_contains(text: str) -> Column:
+    """The row key contains ``text``, ignoring case."""
+    return F.lower("row_key").contains(text.lower())
+
+
 def scan_cells(cells: DataFrame, start: str | None = "1001", stop: str | None = "1003") -> DataFrame:
     """Latest version of each cell whose row key is in ``[start, stop)``,
     compared bytewise (``10010`` lies between ``1001`` and ``1002``)."""
-    c = cells
-    if start is not None:
-        c = c.where(F.col("row_key") >= F.lit(start))
-    if stop is not None:
-        c = c.where(F.col("row_key") < F.lit(stop))
-    return latest_cells(c)
+    return latest_cells(cells.where(key_between(start, stop)))
 
 
 def filter_row_keys(cells: DataFrame, text: str) -> DataFrame:
     """Latest cells whose row key contains ``text``, ignoring case."""
-    return latest_cells(cells.where(F.lower("row_key").contains(text.lower())))
+    return latest_cells(cells.where(key_contains(text)))
 
 
 def copy_column(cells: DataFrame, qualifier: str = "name") -> DataFrame:

@@ -113,8 +113,8 @@ def band_join(
     buckets as wide as the band, and each right row is copied to the (at most
     two) left buckets it can match. A key with a great many rows over time is
     thus split by bucket across tasks instead of being paired in one task.
-    Every matching pair meets exactly once, so ``inner``, ``left_semi`` and
-    ``left_anti`` are exact. Column names of the two sides must differ.
+    Every matching pair meets exactly once, so ``inner``, ``left``, ``left_semi``
+    and ``left_anti`` are exact. Column names of the two sides must differ.
     """
     lo, hi = to_micros(lower), to_micros(upper)
     if hi < lo:
@@ -174,27 +174,21 @@ def reconcile_payments(pay_df: DataFrame, receipt_df: DataFrame, tolerance="5 se
     """Matched pairs, pays without a receipt in time and receipts without a pay
     in time, with a ``status`` column. ``tolerance=None`` ignores times."""
     rr = receipt_df.withColumnRenamed("r_tx_id", "tx_id")
+    found = rr.withColumn("_found", F.lit(True))
     if tolerance is None:
-        matched = pay_df.join(rr, "tx_id", "inner")
-        lonely_pays = pay_df.join(rr.select("tx_id"), "tx_id", "left_anti")
+        by_pay = pay_df.join(found, "tx_id", "left")
         lonely_receipts = rr.join(pay_df.select("tx_id"), "tx_id", "left_anti")
     else:
         t = dt.timedelta(microseconds=to_micros(tolerance))
-        matched = band_join(pay_df, rr, ["tx_id"], "pay_ts", "receipt_ts", -t, t)
-        lonely_pays = band_join(pay_df, rr, ["tx_id"], "pay_ts", "receipt_ts", -t, t, "left_anti")
+        by_pay = band_join(pay_df, found, ["tx_id"], "pay_ts", "receipt_ts", -t, t, "left")
         lonely_receipts = band_join(rr, pay_df, ["tx_id"], "receipt_ts", "pay_ts", -t, t, "left_anti")
-    cols = ["tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts", "status"]
-    m = matched.select("tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts", F.lit("matched").alias("status"))
-    up = lonely_pays.select(
-        "tx_id", "order_id", "pay_ts",
-        F.lit(None).cast("string").alias("pay_channel"), F.lit(None).cast("timestamp").alias("receipt_ts"),
-        F.lit("unmatched_pay").alias("status"),
-    )
-    ur = lonely_receipts.select(
+    status = F.when(F.col("_found"), F.lit("matched")).otherwise(F.lit("unmatched_pay"))
+    of_pays = by_pay.select("tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts", status.alias("status"))
+    of_receipts = lonely_receipts.select(
         "tx_id", F.lit(None).cast("bigint").alias("order_id"), F.lit(None).cast("timestamp").alias("pay_ts"),
         "pay_channel", "receipt_ts", F.lit("unmatched_receipt").alias("status"),
     )
-    return m.select(*cols).unionByName(up.select(*cols)).unionByName(ur.select(*cols))
+    return of_pays.unionByName(of_receipts)
 
 
 def settlement(log: DataFrame, receipt_df: DataFrame, timeout="15 minutes", tolerance="5 seconds") -> DataFrame:

@@ -46,8 +46,7 @@ def _chunk_window(order) -> Window:
 def _carry_back(local: DataFrame, summary: DataFrame, carry: Column) -> DataFrame:
     """Join each row with the carry computed over the earlier chunks of its key.
 
-    ``summary`` has one row per key and chunk (taken from the local scan's
-    last row, so the input is read once); ``carry`` is a window expression
+    ``summary`` has one row per key and chunk; ``carry`` is a window expression
     over it partitioned by key and ordered by chunk.
     """
     c = summary.select(KEY, CHUNK, carry.alias("_carry"))
@@ -80,7 +79,9 @@ def with_previous(
         F.row_number().over(w).alias("_rn"),
         _last_flag(order).alias("_is_last"),
     )
-    summary = local.where("_is_last").select(KEY, CHUNK, F.struct(*values).alias("_last"))
+    # The whole row, so that both sides of the join need the same columns and
+    # share one scan and one exchange.
+    summary = local.where("_is_last").select(KEY, CHUNK, F.struct(*df.columns).alias("_last"))
     wc = Window.partitionBy(KEY).orderBy(CHUNK)
     j = _carry_back(local, summary, F.lag("_last").over(wc))
     first = F.col("_rn") == 1
@@ -157,11 +158,13 @@ def running_last(
     )
     if not include_current:
         local = local.withColumn("_before", F.last(value, ignorenulls=True).over(before))
-    summary = local.where("_is_last").select(KEY, CHUNK, F.col("_upto").alias("_tail"))
+    # The whole row, for the same reason as in :func:`with_previous`.
+    tail = F.when(F.col("_upto").isNotNull(), F.struct("_upto", *df.columns))
+    summary = local.where("_is_last").select(KEY, CHUNK, tail.alias("_tail"))
     wc = Window.partitionBy(KEY).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     j = _carry_back(local, summary, F.last("_tail", ignorenulls=True).over(wc))
     mine = "_upto" if include_current else "_before"
-    return j.select(*df.columns, F.coalesce(mine, "_carry").alias(name))
+    return j.select(*df.columns, F.coalesce(mine, "_carry._upto").alias(name))
 
 
 __all__ = ["time_chunk", "with_previous", "running_total", "running_max", "running_last"]

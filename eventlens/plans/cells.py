@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import cells as C
@@ -10,8 +10,19 @@ from eventlens.session import run_dir
 from eventlens.sources.tables import load
 
 
-def _applied(spark: SparkSession, data_dir: str, max_versions: int) -> DataFrame:
-    return C.apply_log(load(spark, data_dir, "cell_puts"), max_versions)
+def _applied(spark: SparkSession, data_dir: str, max_versions: int, wanted: Column | None = None) -> DataFrame:
+    """The table that the mutation log gives, or only the ``wanted`` part of it.
+
+    A change touches one row key and family, so the log can be filtered by
+    these before it is applied, which reaches the scan.
+    """
+    log = load(spark, data_dir, "cell_puts")
+    return C.apply_log(log if wanted is None else log.where(wanted), max_versions)
+
+
+def _of_column(qualifier: str) -> Column:
+    """Changes of one column; a delete without a qualifier covers every column."""
+    return F.col("qualifier").isNull() | (F.col("qualifier") == F.lit(qualifier))
 
 
 def cell_table_apply(
@@ -32,17 +43,22 @@ def cell_get(
     spark: SparkSession, data_dir: str, keys=("1001",), family=None, qualifier=None, versions: int = 1
 ) -> DataFrame:
     """Newest versions of the cells of given row keys (table keeps 3 versions)."""
-    return C.get_cells(_applied(spark, data_dir, 3), list(keys), family, qualifier, versions)
+    wanted = F.col("row_key").isin(list(keys))
+    if family is not None:
+        wanted &= F.col("family") == F.lit(family)
+    if qualifier is not None:
+        wanted &= _of_column(qualifier)
+    return C.get_cells(_applied(spark, data_dir, 3, wanted), list(keys), family, qualifier, versions)
 
 
 def cell_scan(spark: SparkSession, data_dir: str, start="1001", stop="1003") -> DataFrame:
     """Latest cells with row key in ``[start, stop)``, compared bytewise."""
-    return C.scan_cells(_applied(spark, data_dir, 1), start, stop)
+    return C.scan_cells(_applied(spark, data_dir, 1, C.key_between(start, stop)), start, stop)
 
 
 def cell_row_filter(spark: SparkSession, data_dir: str, text: str = "100") -> DataFrame:
     """Latest cells whose row key contains ``text``, ignoring case."""
-    return C.filter_row_keys(_applied(spark, data_dir, 1), text)
+    return C.filter_row_keys(_applied(spark, data_dir, 1, C.key_contains(text)), text)
 
 
 def cell_copy_column(
@@ -50,7 +66,7 @@ def cell_copy_column(
 ) -> DataFrame:
     """Copy the latest cells of one qualifier into a second cell table."""
     path = target or run_dir(spark, "cells_copy")
-    C.write_cells(C.copy_column(_applied(spark, data_dir, 1), qualifier), path)
+    C.write_cells(C.copy_column(_applied(spark, data_dir, 1, _of_column(qualifier)), qualifier), path)
     return spark.read.parquet(path)
 
 
