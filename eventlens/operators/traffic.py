@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.exprs import bloom_bit, epoch_micros, floor_div, to_micros
 from eventlens.operators.ranking import ranking_report, top_n
+from eventlens.operators.sequence import running_last, time_chunk, with_previous
 from eventlens.operators.windows import window_aggregate, window_counts
 
 #: Text of the printed rankings: header label, item and URL line labels, and
@@ -44,6 +45,46 @@ def hot_items(
     return ranked.select("window_end", "item_id", "cnt", F.col("rnk").cast("int"))
 
 
+def hot_items_by_category(
+    behavior: DataFrame, size="1 hour", slide="5 minutes", n: int = 3, kind: str = "pv"
+) -> DataFrame:
+    """The ``n`` most viewed items of every category and sliding window.
+
+    A view counts for the category on its own row; views without one form a
+    group of their own. Ties in count go to the smaller item id. Returns
+    ``window_end, category_id, item_id, cnt, rnk``.
+    """
+    v = views(behavior.select("seq", "category_id", "item_id", "behavior", "ts"), kind)
+    counts = window_counts(v, ["category_id", "item_id"], size, slide)
+    ranked = top_n(counts, ["window_end", "category_id"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
+    return ranked.select("window_end", "category_id", "item_id", "cnt", F.col("rnk").cast("int"))
+
+
+def user_sessions(behavior: DataFrame, gap="30 minutes") -> DataFrame:
+    """Visits of each user: runs of events with pauses of at most ``gap``.
+
+    Every event carries the start of its visit, found by chunked scans, so a
+    very active user is spread over many tasks. Events without a time form
+    one visit without a start. Returns ``user_id, start_ts, end_ts, events,
+    views, carts, favs, buys``.
+    """
+    order = ["ts", "seq"]
+    events = behavior.select("seq", "user_id", "behavior", "ts").distinct()
+    p = with_previous(events, ["user_id"], order, ["ts"], time_chunk())
+    pause = epoch_micros("ts") - epoch_micros("prev_ts")
+    starts = F.when(pause.isNull() | (pause > F.lit(to_micros(gap))), F.col("ts"))
+    marked = p.select("seq", "user_id", "behavior", "ts", starts.alias("_start"))
+    visits = running_last(marked, ["user_id"], order, "_start", time_chunk(), "start_ts")
+
+    def count_of(kind: str):
+        return F.count_if(F.col("behavior") == F.lit(kind))
+
+    return visits.groupBy("user_id", "start_ts").agg(
+        F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("events"), count_of("pv").alias("views"),
+        count_of("cart").alias("carts"), count_of("fav").alias("favs"), count_of("buy").alias("buys"),
+    )
+
+
 def hot_items_report(ranked: DataFrame) -> DataFrame:
     """Printable block per window for the rows of :func:`hot_items`."""
     line = F.concat(

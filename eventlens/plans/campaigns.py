@@ -20,6 +20,11 @@ def marketing_total(spark: SparkSession, data_dir: str, size="1 hour", slide="10
     return M.marketing_total(load(spark, data_dir, "marketing_events"), size, slide)
 
 
+def channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users each channel brings from click to download to install, and how many uninstall again."""
+    return M.channel_conversion(load(spark, data_dir, "marketing_events"))
+
+
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.clicks(load(spark, data_dir, "ad_click_log", A.CLICK_COLS))
 

@@ -28,6 +28,19 @@ def hot_items(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minute
     return T.hot_items(_behavior(spark, data_dir), size, slide, n)
 
 
+def hot_items_by_category(
+    spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes", n: int = 3
+) -> DataFrame:
+    """Top ``n`` viewed items per category and sliding window of the clickstream."""
+    behavior = load(spark, data_dir, "user_behavior", [*BEHAVIOR_COLS, "category_id"])
+    return T.hot_items_by_category(behavior, size, slide, n)
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap="30 minutes") -> DataFrame:
+    """Visits of each user: how long they lasted and what they led to."""
+    return T.user_sessions(_behavior(spark, data_dir), gap)
+
+
 def hot_items_report(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes", n: int = 3) -> DataFrame:
     """One printable text block per window with its top viewed items."""
     return T.hot_items_report(hot_items(spark, data_dir, size, slide, n))
