@@ -39,6 +39,29 @@ def topic_range(
     return m
 
 
+def group_positions(commits: DataFrame, group: str) -> DataFrame:
+    """Where a consumer group goes on: the offset of its last commit in each
+    partition, even if an earlier one was higher. ``topic, partition, position``."""
+    own = commits.where(F.col("group_id") == F.lit(group))
+    return own.groupBy("topic", "partition").agg(F.max_by("offset", "seq").alias("position"))
+
+
+def unread(messages: DataFrame, positions: DataFrame, reset: str = "earliest") -> DataFrame:
+    """Messages at or after their partition's position. In partitions without
+    one, ``reset`` decides: ``earliest`` reads everything, ``latest`` nothing."""
+    if reset not in ("earliest", "latest"):
+        raise ValueError("reset must be 'earliest' or 'latest'")
+    known = positions.select(F.struct("topic", "partition").alias("_place"), F.col("position").alias("_position"))
+    placed = messages.join(known, F.struct("topic", "partition") == F.col("_place"), "left")
+    keep = F.coalesce(F.col("offset") >= F.col("_position"), F.lit(reset == "earliest"))
+    return placed.where(keep).select(*messages.columns)
+
+
+def next_positions(read: DataFrame) -> DataFrame:
+    """The position after the last message read of each partition: ``topic, partition, position``."""
+    return read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("position"))
+
+
 def delivery_summary(send_log: DataFrame) -> DataFrame:
     """Succeeded and failed sends over the whole log: ``success, error``."""
     return send_log.agg(

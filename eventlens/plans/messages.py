@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators import messaging as MS
 from eventlens.session import run_dir
@@ -22,6 +23,31 @@ def read_topic_range(
     return MS.topic_range(_messages(spark, data_dir), topic, partition, offset, until)
 
 
+def resume_consumer_group(
+    spark: SparkSession, data_dir: str, group: str = "bigdata", topics=None, reset: str = "earliest",
+    target: str | None = None,
+) -> DataFrame:
+    """Read what a consumer group has not processed yet, and commit its new positions.
+
+    Messages go to ``<target>/messages`` first and positions to ``<target>/positions`` after
+    them, so a stop between the two repeats messages but loses none. Positions kept there by
+    earlier runs go before those of ``offset_commits``; a second run thus returns no rows.
+    """
+    path = target or run_dir(spark, "consumer_group")
+    messages = _messages(spark, data_dir)
+    if topics is not None:
+        messages = MS.topic_messages(messages, list(topics))
+    positions = MS.group_positions(load(spark, data_dir, "offset_commits"), group)
+    kept = stores.current(spark, f"{path}/positions")
+    if kept is not None:
+        own = kept.where(F.col("group_id") == F.lit(group)).drop("group_id")
+        positions = stores.without(positions, own, ["topic", "partition"]).unionByName(own)
+    read = stores.send(MS.unread(messages, positions, reset), f"{path}/messages")
+    committed = MS.next_positions(read).withColumn("group_id", F.lit(group))
+    stores.upsert(committed, f"{path}/positions", ["group_id", "topic", "partition"])
+    return read
+
+
 def behavior_topic_ingest(
     spark: SparkSession, data_dir: str, topic: str = "hotitems", quarantine_path: str | None = None
 ) -> DataFrame:
