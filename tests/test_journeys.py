@@ -1,4 +1,4 @@
-"""Visits, channel conversion and resumed consumer groups on rows with hand-worked answers."""
+"""Visits, channel conversion, resumed consumer groups and deleted posts: hand-worked answers and repeated runs."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import datetime as dt
 
 from eventlens.operators.marketing import channel_conversion
 from eventlens.operators.traffic import user_sessions
+from eventlens.plans.feed import delete_posts, inbox_rebuild
 from eventlens.plans.messages import resume_consumer_group
+from eventlens.sources import stores
 
 
 def at(minute: int) -> dt.datetime:
@@ -38,3 +40,14 @@ def test_a_second_run_of_a_group_reads_nothing(spark, sf_small, tmp_path):
     assert resume_consumer_group(spark, sf_small, target=target).count() == 0
     latest = resume_consumer_group(spark, sf_small, group="nobody", reset="latest", target=target)
     assert latest.count() == 0
+
+
+def test_deleted_posts_leave_every_inbox_once(spark, sf_small, tmp_path):
+    target = str(tmp_path / "feed")
+    before = {(r.follower, r.post_key) for r in inbox_rebuild(spark, sf_small, target=target).collect()}
+    changes = delete_posts(spark, sf_small, target=target).collect()
+    removed = {(r.follower, r.post_key) for r in changes if r.change == "removed"}
+    added = {(r.follower, r.post_key) for r in changes if r.change == "added"}
+    after = [(r.follower, r.post_key) for r in stores.current(spark, f"{target}/inbox").collect()]
+    assert removed and sorted(after) == sorted((before - removed) | added)
+    assert delete_posts(spark, sf_small, target=target).count() == 0
