@@ -6,7 +6,8 @@ parts, both from entropies over the host's pages. Presentation matters where
 pages lay the node out in different ways; content matters where pages fill it with
 different text. Menus, adverts and notices look and read alike on page after
 page. Where markup states a role (``<nav>``, ``<article>``, ``role="banner"``,
-``class="sidebar"``), the role is the node's presentation importance. Branches of low importance are
+``class="sidebar"``), the role is the node's importance on that page; pages that state
+none count with the measured importance. Branches of low importance are
 removed from every page, and the rest is its text.
 
 The tree is built by aggregates over (host, node, text) with partial sums, so a host
@@ -231,14 +232,16 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
         F.sum(F.when(~text, total * F.log(total))).alias("layout_sum"),
         F.count(F.when(~text, 1)).alias("layouts"),
         F.avg(F.when(text, F.log(total) - F.col("n_log_n") / total)).alias("text_entropy"),
-        (F.sum("roles") / F.sum("with_role")).alias("role"),
+        F.coalesce(F.sum("roles"), F.lit(0.0)).alias("roles"),
+        F.sum("with_role").alias("with_role"),
     )
     scale = F.log(F.greatest("pages", F.lit(2.0)))
     layout = (F.log("pages") - F.col("layout_sum") / F.col("pages")) / scale
     content = 1 - F.col("text_entropy") / scale
     weight = F.pow(F.lit(LAYOUT_WEIGHT), F.col("layouts"))
     measured = F.when(F.col("pages") < MIN_PAGES, 1.0).otherwise((1 - weight) * layout + weight * content)
-    return nodes.select("host", "node", F.col("pages").cast("bigint").alias("pages"), F.coalesce("role", measured).alias("importance"))
+    importance = (F.col("roles") + (F.col("pages") - F.col("with_role")) * measured) / F.col("pages")
+    return nodes.select("host", "node", F.col("pages").cast("bigint").alias("pages"), importance.alias("importance"))
 
 
 def _main_text(htmls: pa.Array, removed: pa.Array) -> pa.Array:

@@ -173,6 +173,19 @@ def test_repeated_blocks_lose_importance(spark):
     assert {r.text for r in got} == {f"Story {i} of many" for i in range(30)}
 
 
+def main_texts(spark, htmls: list[str]) -> list[str]:
+    """The main texts of the pages of one site."""
+    rows = [(i, "http://a.example/", html) for i, html in enumerate(htmls)]
+    got = site_style.main_text(spark.createDataFrame(rows, "page_id int, url string, html string"), "text").collect()
+    return [r.text for r in sorted(got)]
+
+
+def test_one_page_does_not_decide_for_its_site(spark):
+    pages = [f"<div class=content><p>Story {i} of many</p></div>" for i in range(12)]
+    front = "<article>A card</article>" + pages.pop()
+    assert main_texts(spark, [*pages, front]) == [*(f"Story {i} of many" for i in range(11)), "A card\nStory 11 of many"]
+
+
 def test_classifiers_learn_from_document_labels():
     # Made-up sentences; "grok" stands for an offensive word.
     rng = np.random.default_rng(3)
