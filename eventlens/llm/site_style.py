@@ -6,8 +6,8 @@ parts, both from entropies over the host's pages. Presentation matters where
 pages lay the node out in different ways; content matters where pages fill it with
 different text. Menus, adverts and notices look and read alike on page after
 page. Where markup states a role (``<nav>``, ``<article>``, ``role="banner"``,
-``class="sidebar"``), the role is the node's importance on that page; pages that state
-none count with the measured importance. Branches of low importance are
+``class="sidebar"``), furniture is left out where it stands, and content has full importance
+on that page; pages that state no role count with the measured importance. Branches of low importance are
 removed from every page, and the rest is its text.
 
 The tree is built by aggregates over (host, node, text) with partial sums, so a host
@@ -169,9 +169,8 @@ class _Page(HTMLParser):
 
     def handle_data(self, data):
         _, node, role = self._open[-1]
-        if role is False:
-            if self._block[2] is not False and self._text and self._block[1] == node:
-                return  # hidden inline text within a block
+        if role is False and next(r for tag, _, r in reversed(self._open) if tag not in INLINE) is not False:
+            return  # furniture or hidden text within the line of a block
         if not self._text:
             self._block = ("", node, role)
         self._text.append(data)
@@ -183,8 +182,11 @@ class _Page(HTMLParser):
 
 
 def page_blocks(html: str) -> list[tuple[int, bool | None, bool, str]]:
-    """The text blocks of a page in order. If the page names its content, the rest is furniture."""
-    blocks = _Page(html).blocks
+    """The text blocks of a page in order, without those marked as furniture.
+
+    If the page names its content, the role of all other blocks is False.
+    """
+    blocks = [b for b in _Page(html).blocks if b[1] is not False]
     if any(role for _, role, _, _ in blocks):
         return [(node, bool(role), linked, text) for node, role, linked, text in blocks]
     return blocks
@@ -199,13 +201,15 @@ def _outline(htmls: pa.Array) -> pa.Array:
         nodes: dict[int, list] = {}
         for node, role, linked, text in page_blocks(html or ""):
             texts[node, xxhash.xxh64_intdigest(text) >> 1] += 1
-            nodes.setdefault(node, [0, 0, role])
-            nodes[node][0] += 1
-            nodes[node][1] += linked
+            seen = nodes.setdefault(node, [0, 0, None if role is None else 0])
+            seen[0] += 1
+            seen[1] += linked
+            if role:
+                seen[2] += 1
         rows = [{"node": n, "feature": f, "count": c, "layout": None, "role": None} for (n, f), c in texts.items()]
-        for node, (size, links, role) in nodes.items():
+        for node, (size, links, named) in nodes.items():
             layout = 2 * int(math.log2(size)) + (2 * links > size)
-            rows.append({"node": node, "feature": None, "count": 1, "layout": layout, "role": None if role is None else float(role)})
+            rows.append({"node": node, "feature": None, "count": 1, "layout": layout, "role": None if named is None else named / size})
         pages.append(rows)
     return pa.array(pages, kind)
 

@@ -186,6 +186,12 @@ def test_one_page_does_not_decide_for_its_site(spark):
     assert main_texts(spark, [*pages, front]) == [*(f"Story {i} of many" for i in range(11)), "A card\nStory 11 of many"]
 
 
+def test_each_block_has_its_own_role(spark):
+    shared = [f"<article><p><span class=share>Share</span>Story {i}</p><p>and more of {i}</p><p hidden>Draft</p></article>" for i in range(8)]
+    assert main_texts(spark, shared) == [f"Story {i}\nand more of {i}" for i in range(8)]
+    assert main_texts(spark, [s.replace("article>", "div>") for s in shared]) == [f"Story {i}\nand more of {i}" for i in range(8)]
+
+
 def test_classifiers_learn_from_document_labels():
     # Made-up sentences; "grok" stands for an offensive word.
     rng = np.random.default_rng(3)
