@@ -6,8 +6,8 @@ parts, both from entropies over the host's pages. Presentation matters where
 pages lay the node out in different ways; content matters where pages fill it with
 different text. Menus, adverts and notices look and read alike on page after
 page. Where markup states a role (``<nav>``, ``<article>``, ``role="banner"``,
-``class="sidebar"``), furniture is left out where it stands, and content has full importance
-on that page; pages that state no role count with the measured importance. Branches of low importance are
+``class="sidebar"``), furniture is left out where it stands, and content has full presentation
+importance, so that only text repeated across the site counts against it. Branches of low importance are
 removed from every page, and the rest is its text.
 
 The tree is built by aggregates over (host, node, text) with partial sums, so a host
@@ -58,7 +58,7 @@ NOISE_NAMES = frozenset(
 )
 CONTENT_TAGS = frozenset(["article", "main"])
 
-OUTLINE = "array<struct<node:bigint,feature:bigint,count:int,layout:int,role:double>>"
+OUTLINE = "struct<page:bigint,rows:array<struct<node:bigint,feature:bigint,count:int,layout:int,role:double>>>"
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
@@ -193,13 +193,14 @@ def page_blocks(html: str) -> list[tuple[int, bool | None, bool, str]]:
 
 
 def _outline(htmls: pa.Array) -> pa.Array:
-    """Per page: for each node its layout and role, and each text in it with its count."""
-    kind = pa.list_(pa.struct([("node", pa.int64()), ("feature", pa.int64()), ("count", pa.int32()), ("layout", pa.int32()), ("role", pa.float64())]))
+    """Per page: a hash of its blocks; for each node its layout and role, and each text in it with its count."""
+    row = pa.struct([("node", pa.int64()), ("feature", pa.int64()), ("count", pa.int32()), ("layout", pa.int32()), ("role", pa.float64())])
     pages = []
     for html in htmls.to_pylist():
         texts: Counter = Counter()
         nodes: dict[int, list] = {}
-        for node, role, linked, text in page_blocks(html or ""):
+        blocks = page_blocks(html or "")
+        for node, role, linked, text in blocks:
             texts[node, xxhash.xxh64_intdigest(text) >> 1] += 1
             seen = nodes.setdefault(node, [0, 0, None if role is None else 0])
             seen[0] += 1
@@ -210,8 +211,8 @@ def _outline(htmls: pa.Array) -> pa.Array:
         for node, (size, links, named) in nodes.items():
             layout = 2 * int(math.log2(size)) + (2 * links > size)
             rows.append({"node": node, "feature": None, "count": 1, "layout": layout, "role": None if named is None else named / size})
-        pages.append(rows)
-    return pa.array(pages, kind)
+        pages.append({"page": xxhash.xxh64_intdigest(repr(blocks)) >> 1, "rows": rows})
+    return pa.array(pages, pa.struct([("page", pa.int64()), ("rows", pa.list_(row))]))
 
 
 def host_of(url: Column) -> Column:
@@ -222,10 +223,12 @@ def host_of(url: Column) -> Column:
 def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The site style tree: ``host``, ``node``, ``pages`` with the node, ``importance`` from 0 to 1.
 
-    Pages without a host form a site of their own.
+    Pages without a host form a site of their own. Copies of a page count once:
+    what they share is not for that reason furniture.
     """
     prepare_workers(pages.sparkSession)
-    rows = pages.select(host_of(F.col(url_col)).alias("host"), F.explode(F.arrow_udf(_outline, OUTLINE).asNondeterministic()(html_col)).alias("r")).select("host", "r.*")
+    outlines = pages.select(host_of(F.col(url_col)).alias("host"), F.arrow_udf(_outline, OUTLINE).asNondeterministic()(html_col).alias("o"))
+    rows = outlines.select("host", "o.*").dropDuplicates(["host", "page"]).select("host", F.explode("rows").alias("r")).select("host", "r.*")
     n = F.col("count").cast("double")
     kinds = rows.groupBy("host", "node", "feature", "layout").agg(
         F.sum(n).alias("n"), F.sum(n * F.log(n)).alias("n_log_n"), F.sum("role").alias("roles"), F.count("role").alias("with_role"),
@@ -244,7 +247,9 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     content = 1 - F.col("text_entropy") / scale
     weight = F.pow(F.lit(LAYOUT_WEIGHT), F.col("layouts"))
     measured = F.when(F.col("pages") < MIN_PAGES, 1.0).otherwise((1 - weight) * layout + weight * content)
-    importance = (F.col("roles") + (F.col("pages") - F.col("with_role")) * measured) / F.col("pages")
+    # Stated content starts with full importance, as if one more page spoke for it, whatever its layout.
+    stated = (1 + (F.col("pages") - 1) * content) / F.col("pages")
+    importance = (F.col("roles") * stated + (F.col("pages") - F.col("with_role")) * measured) / F.col("pages")
     return nodes.select("host", "node", F.col("pages").cast("bigint").alias("pages"), importance.alias("importance"))
 
 

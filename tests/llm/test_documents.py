@@ -192,6 +192,12 @@ def test_each_block_has_its_own_role(spark):
     assert main_texts(spark, [s.replace("article>", "div>") for s in shared]) == [f"Story {i}\nand more of {i}" for i in range(8)]
 
 
+def test_repeated_notice_within_content_is_removed(spark):
+    pages = [f"<article><p>Story {i}</p><div>Same on every page</div></article>" for i in range(12)]
+    assert main_texts(spark, pages) == [f"Story {i}" for i in range(12)]
+    assert main_texts(spark, pages[:1] * 12) == ["Story 0\nSame on every page"] * 12
+
+
 def test_classifiers_learn_from_document_labels():
     # Made-up sentences; "grok" stands for an offensive word.
     rng = np.random.default_rng(3)
