@@ -32,8 +32,9 @@ from eventlens.llm.tables import free_name, prepare_workers, saved
 MIN_IMPORTANCE = 0.25
 #: How fast presentation gains weight over content with the number of layouts.
 LAYOUT_WEIGHT = 0.9
-#: Hosts with fewer pages say nothing about what repeats.
-MIN_PAGES = 5
+#: A node starts with full importance, which weighs as much as this many pages. Text on both
+#: pages of a site of two already counts as repeated.
+START_PAGES = 0.25
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -246,9 +247,10 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     layout = (F.log("pages") - F.col("layout_sum") / F.col("pages")) / scale
     content = 1 - F.col("text_entropy") / scale
     weight = F.pow(F.lit(LAYOUT_WEIGHT), F.col("layouts"))
-    measured = F.when(F.col("pages") < MIN_PAGES, 1.0).otherwise((1 - weight) * layout + weight * content)
-    # Stated content starts with full importance, as if one more page spoke for it, whatever its layout.
-    stated = (1 + (F.col("pages") - 1) * content) / F.col("pages")
+    others = F.col("pages") - 1
+    measured = (START_PAGES + others * ((1 - weight) * layout + weight * content)) / (START_PAGES + others)
+    # Stated content needs more pages to lose its importance, and its layout does not matter.
+    stated = (1 + others * content) / F.col("pages")
     importance = (F.col("roles") * stated + (F.col("pages") - F.col("with_role")) * measured) / F.col("pages")
     return nodes.select("host", "node", F.col("pages").cast("bigint").alias("pages"), importance.alias("importance"))
 

@@ -198,6 +198,12 @@ def test_repeated_notice_within_content_is_removed(spark):
     assert main_texts(spark, pages[:1] * 12) == ["Story 0\nSame on every page"] * 12
 
 
+@pytest.mark.parametrize("n", [2, 4])
+def test_small_sites_lose_their_menus(spark, n):
+    pages = [f"<ul><li>Home</li><li>About</li></ul><div><p>Story {i}</p></div>" for i in range(n)]
+    assert main_texts(spark, pages) == [f"Story {i}" for i in range(n)]
+
+
 def test_classifiers_learn_from_document_labels():
     # Made-up sentences; "grok" stands for an offensive word.
     rng = np.random.default_rng(3)
