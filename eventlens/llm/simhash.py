@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.graph import components
@@ -145,6 +145,27 @@ def _links(prints: DataFrame, n: int, max_bits: int, file_limit: int) -> DataFra
     return together.mapInArrow(_link_task(max_bits), "a bigint, b bigint")
 
 
+def _fingerprints(docs: DataFrame, id_col: str, text_col: str, row: Column, shingle: int) -> DataFrame:
+    """``doc_id``, ``row`` and ``fingerprint`` of every row, saved."""
+    prepare_workers(docs.sparkSession)
+
+    @F.arrow_udf("bigint")
+    def prints(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t or b"", shingle) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
+
+    return saved(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), row.alias("row"), prints(text_col).alias("fingerprint")), "fingerprints")
+
+
+def _grouped(rows: DataFrame, max_bits: int, file_limit: int) -> DataFrame:
+    """``rows`` with the ``id`` and ``row`` of the first row of their group in ``first``: the smallest id, null ids last."""
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), "row")
+    nodes = saved(rows.groupBy("fingerprint").agg(F.min(place).alias("least")).withColumn("node", F.col("least.row")), "nodes")
+    roots = components(_links(nodes.select("fingerprint", "node"), nodes.count(), max_bits, file_limit))
+    groups = nodes.join(roots, "node", "left").select("fingerprint", "least", F.coalesce("root", "node").alias("group"))
+    firsts = groups.groupBy("group").agg(F.min("least").alias("first"))
+    return rows.join(saved(groups.join(firsts, "group").select("fingerprint", "first"), "near-groups"), "fingerprint")
+
+
 def near_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, file_limit: int = FILE_LIMIT,
 ) -> DataFrame:
@@ -155,33 +176,21 @@ def near_groups(
     has fingerprint zero and links like any other. Ids must be integers; a row with a null id
     gets the smallest id of its group, or null if the whole group has none.
     """
-    prepare_workers(docs.sparkSession)
-
-    @F.arrow_udf("bigint")
-    def prints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t or b"", shingle) for t in texts.cast(pa.binary()).to_pylist()], pa.int64())
-
-    rows = saved(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), prints(text_col).alias("fingerprint")), "fingerprints")
-    # A fingerprint without any id still takes part, under a negative number of its own.
-    no_id = -F.abs(F.xxhash64("fingerprint").bitwiseAND(F.lit((1 << 62) - 1))) - F.lit(1 << 62)
-    least = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    nodes = saved(least.select("fingerprint", F.col("least"), F.coalesce("least", no_id).alias("node")), "nodes")
-    roots = components(_links(nodes.select("fingerprint", "node"), nodes.count(), max_bits, file_limit))
-    groups = nodes.join(roots, "node", "left").select("fingerprint", "least", F.coalesce("root", "node").alias("group"))
-    named = groups.groupBy("group").agg(F.min("least").alias("component_id"))
-    labels = saved(groups.join(named, "group").select("fingerprint", "component_id"), "near-groups")
-    return rows.join(labels, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id",
+    rows = _fingerprints(docs, id_col, text_col, F.monotonically_increasing_id(), shingle)
+    return _grouped(rows, max_bits, file_limit).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id"),
     )
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+def drop_near_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, file_limit: int = FILE_LIMIT,
+) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Rows that share an id count as one document and stay or go together; rows without an id stay.
+    Null ids come last. Rows are told apart by a number saved with them, so null and repeated ids do no harm.
     """
-    groups = near_groups(docs, id_col, text_col, **options)
-    keep = F.max(F.col("component_id") == F.col("doc_id"))
-    dropped = free_name(docs, "dropped_id")
-    losers = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias(dropped)).agg(keep.alias("keep")).where("not keep").drop("keep")
-    return docs.join(saved(losers, "near-copies"), F.col(id_col) == F.col(dropped), "left_anti")
+    row = free_name(docs, "row")
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = _grouped(_fingerprints(numbered, id_col, text_col, F.col(row), shingle), max_bits, file_limit)
+    losers = groups.where(F.col("row") != F.col("first.row")).select(F.col("row").alias(row))
+    return numbered.join(saved(losers, "near-copies"), row, "left_anti").drop(row)

@@ -96,6 +96,12 @@ def test_near_groups_of_odd_rows(docs, empty):
     assert sorted(i for i in kept if i is not None) == [1, 3, 5, 7]
 
 
+def test_near_copies_go_whatever_their_ids(spark):
+    rows = [(None, LONG), (None, LONG + " thirteen"), (1, "a b c d e f"), (2, "a b c d e f"), (1, "quite another text of its own"), (2, "and a third one, unlike both")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:5]) for r in kept) == [(0, "one t"), (1, "a b c"), (1, "quite"), (2, "and a")]
+
+
 def test_fingerprint_is_a_majority_vote():
     words = "A b c d e f b c d e".lower().split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 4]), 42) for i in range(len(words) - 3)]
