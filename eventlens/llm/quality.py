@@ -22,8 +22,8 @@ from eventlens.llm.tables import prepare_workers
 
 #: At most this many labelled documents of each class are used for fitting.
 SAMPLE_PER_CLASS = 3000
-#: Labelled documents over this many bytes are not used for fitting.
-SAMPLE_TEXT_BYTES = 20_000
+#: At most this many bytes of text of each class; long documents take part whole.
+SAMPLE_BYTES = 12_000_000
 #: Size of each dictionary, and how much of one document may go into it.
 DICTIONARY_BYTES, DICTIONARY_SHARE = 1_000_000, 2_000
 #: Texts are compressed in pieces of this size, each against the dictionary
@@ -102,7 +102,7 @@ def fit(texts: list[str], labels: np.ndarray, share_good: float) -> QualityModel
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = SAMPLE_PER_CLASS, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """A model fitted on a bounded sample of the labelled documents."""
-    texts, y = labelled_sample(docs, labels, label, per_class, SAMPLE_TEXT_BYTES, id_col, text_col)
+    texts, y = labelled_sample(docs, labels, label, per_class, SAMPLE_BYTES, id_col, text_col)
     share = labels.where(F.col(label).isin(0, 1)).agg(F.avg(label)).first()[0]
     return fit(texts, y, 0.5 if share is None else float(share))
 

@@ -6,21 +6,29 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.tables import saved
+
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_bytes: int, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, labels: DataFrame, label: str, per_class: int, class_bytes: int, id_col: str = "doc_id", text_col: str = "text",
 ) -> tuple[list[str], np.ndarray]:
-    """Texts and 0/1 labels of at most ``per_class`` labelled ids of each class.
+    """Whole texts and 0/1 labels of at most ``per_class`` labelled ids and ``class_bytes`` of UTF-8 of each class.
 
     Ids are picked by their hash, so every run over the same tables takes the
-    same ones. Null labels and texts, and texts over ``max_bytes`` of UTF-8, are left out.
+    same ones, however long they are. Null labels and texts, and a text that alone exceeds ``class_bytes``, are left out.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label")).distinct()
     picked = None
     for value in (0, 1):
         part = known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(per_class)
         picked = part if picked is None else picked.unionByName(part)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.octet_length("text") <= max_bytes)
-    found = texts.join(F.broadcast(picked), "id").select(F.xxhash64("id").alias("at"), "label", "text").collect()
-    found.sort()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.octet_length("text") <= class_bytes)
+    rows = saved(texts.join(F.broadcast(picked), "id").select(F.xxhash64("id").alias("at"), "label", "text"), "labelled")
+    ends, used = {0: None, 1: None}, {0: 0, 1: 0}
+    for at, value, size in sorted(rows.groupBy("at", "label").agg(F.sum(F.octet_length("text"))).collect()):
+        used[value] += size
+        if used[value] <= class_bytes:
+            ends[value] = at
+    within = [(F.col("label") == value) & (F.col("at") <= F.lit(end)) for value, end in ends.items()]
+    found = sorted(rows.where(within[0] | within[1]).collect())
     return [r.text for r in found], np.array([r.label for r in found], int)

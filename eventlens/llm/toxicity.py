@@ -24,8 +24,8 @@ from eventlens.llm.words import Words, slices
 BITS = 20
 #: At most this many labelled documents of each class are used for training.
 SAMPLE_PER_CLASS = 2000
-#: At most this many bytes of text in a training document; longer ones are left to scoring.
-SAMPLE_TEXT_BYTES = 20_000
+#: At most this many bytes of text of each class; long documents take part whole.
+SAMPLE_BYTES = 12_000_000
 
 #: A word counts as a whole (None) and by its first bytes, so that inflected forms share weights.
 PREFIXES = (None, 4, 5)
@@ -121,7 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: i
 
     Without examples of both classes every text gets one and the same verdict.
     """
-    return fit(*labelled_sample(docs, labels, label, per_class, SAMPLE_TEXT_BYTES, id_col, text_col))
+    return fit(*labelled_sample(docs, labels, label, per_class, SAMPLE_BYTES, id_col, text_col))
 
 
 def score(docs: DataFrame, model: ToxicityModel, out: str, text_col: str = "text") -> DataFrame:

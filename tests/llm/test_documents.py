@@ -13,6 +13,7 @@ import pytest
 import xxhash
 
 from eventlens.llm import decontaminate, dedup, pieces, quality, sharding, simhash, site_style, token_counts, token_files, toxicity
+from eventlens.llm.samples import labelled_sample
 
 SCHEMA = "doc_id bigint, text string, digest string, hits int"
 #: Made-up texts: copies that differ in white space, near copies, empty, null and long ones, repeated and null ids.
@@ -225,3 +226,12 @@ def test_classifiers_learn_from_document_labels():
     judge = quality.fit(noisy[:150], y[:150], 0.5)
     assert ((judge.score([t.encode() for t in noisy[150:]]) >= 0.5) == y[150:]).all()
     assert 0 <= judge.score([b""])[0] <= 1
+
+
+def test_long_labelled_documents_take_part_whole(spark):
+    docs = spark.createDataFrame([(i, f"{i} " + "word " * 10_000) for i in range(6)], "doc_id int, text string")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    texts, y = labelled_sample(docs, labels, "toxic", 3, toxicity.SAMPLE_BYTES)
+    assert len(texts) == 6 and y.sum() == 3 and all(len(t) > 50_000 for t in texts)
+    texts, y = labelled_sample(docs, labels, "toxic", 3, 110_000)
+    assert len(texts) == 4 and y.sum() == 2
