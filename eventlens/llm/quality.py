@@ -24,16 +24,32 @@ from eventlens.llm.tables import prepare_workers
 SAMPLE_PER_CLASS = 3000
 #: At most this many bytes of text of each class; long documents take part whole.
 SAMPLE_BYTES = 12_000_000
-#: Size of each dictionary, and how much of one document may go into it.
-DICTIONARY_BYTES, DICTIONARY_SHARE = 1_000_000, 2_000
+#: Size of each dictionary, and of the passages taken from texts that do not fit in whole.
+DICTIONARY_BYTES, PASSAGE_BYTES = 1_000_000, 256
 #: Texts are compressed in pieces of this size, each against the dictionary
 #: alone; otherwise a long text would mostly be predicted from itself.
 PIECE_BYTES = 1024
 LEVEL = 6
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
-    return b"\n".join(t[:DICTIONARY_SHARE] for t in texts)[:DICTIONARY_BYTES]
+def _dictionary(texts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
+    """All texts, each cut to the same share if they exceed ``size``: to passages spread from its start to its end."""
+    share, left = size, size
+    for i, n in enumerate(sorted(len(t) + 1 for t in texts)):
+        share = left // (len(texts) - i)
+        if n > share:
+            break
+        left -= n
+    count = max(2, share // PASSAGE_BYTES)
+    length = max(1, share // count - 1)
+    parts: list[bytes] = []
+    for text in texts:
+        if len(text) < share:
+            parts.append(text)
+        else:
+            last = len(text) - length
+            parts += [text[(at := last * i // (count - 1)) : at + length] for i in range(count)]
+    return b"\n".join(parts)
 
 
 @dataclass

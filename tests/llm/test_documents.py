@@ -235,3 +235,10 @@ def test_long_labelled_documents_take_part_whole(spark):
     assert len(texts) == 6 and y.sum() == 3 and all(len(t) > 50_000 for t in texts)
     texts, y = labelled_sample(docs, labels, "toxic", 3, 110_000)
     assert len(texts) == 4 and y.sum() == 2
+
+
+def test_dictionary_reaches_the_end_of_every_text():
+    texts = [b"%04d" % i + b"x" * 5000 + b"end%04d" % i for i in range(1000)]
+    known = quality._dictionary(texts)
+    assert len(known) <= quality.DICTIONARY_BYTES and all(t[:4] in known and t[-7:] in known for t in texts)
+    assert quality._dictionary(texts[:3]) == b"\n".join(texts[:3])
