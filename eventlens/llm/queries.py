@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decontaminate, dedup, pieces, quality, sharding, simhash, site_style, token_counts, token_files, toxicity
+from eventlens.llm import (
+    decontaminate, dedup, phrases, pieces, quality, sharding, simhash, site_style, token_counts, token_files, token_stream, toxicity,
+)
 from eventlens.llm.tables import load
 from eventlens.session import run_dir
 
@@ -114,5 +116,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(scored, F.coalesce(id_remainder(F.col("doc_id"), 5) == 0, F.lit(False)))
 
 
+def document_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and checksum of every document's token ids, and the checksum of the text they decode to."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    ids = token_stream.encoded(load(spark, data_dir, "documents", "doc_id", "text"), tokenizer, "ids").select("doc_id", "ids")
+    both = token_stream.decoded(ids, tokenizer, "text")
+    return both.select("doc_id", token_stream.n_ids(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that exceed chance most."""
+    return phrases.collocations(load(spark, data_dir, "documents", "lang", "text"))
+
+
 def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
