@@ -29,6 +29,8 @@ NO_LANGUAGE = "und"
 BLOCK_BYTES = 4 << 20
 #: Fingerprints a task holds before it adds them up.
 HELD_KEYS = 4 << 20
+#: Fingerprints are shortened before they are shuffled. A rare sequence may pass for a frequent one then, until the last pass.
+SHUFFLED_BITS = 40
 #: The bitmap of frequent fingerprints has ``2 ** BITMAP_BITS`` bits: 16 MB at any size of corpus.
 BITMAP_BITS = 27
 #: Bits in one row of the bitmap, as Spark's bitmap functions have it.
@@ -177,7 +179,7 @@ def _frequent_keys(texts: DataFrame, lengths: tuple[int, ...], bitmap, min_count
                 if part:
                     first, inner = np.arange(len(keys)), k - part + 1
                     whole = whole & (fine[first + inner] - fine[first] == inner)
-                held.append(keys[whole])
+                held.append(keys[whole] & np.uint64(2**SHUFFLED_BITS - 1))
                 n += len(held[-1])
             if n > HELD_KEYS:
                 yield added_up()
