@@ -13,6 +13,7 @@ text and counted by it, so colliding fingerprints cannot change a count.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -29,6 +30,8 @@ NO_LANGUAGE = "und"
 BLOCK_BYTES = 4 << 20
 #: Fingerprints a task holds before it adds them up.
 HELD_KEYS = 4 << 20
+#: Phrases a task holds before it hands their counts on.
+HELD_PHRASES = 400_000
 #: Fingerprints are shortened before they are shuffled. A rare sequence may pass for a frequent one then, until the last pass.
 SHUFFLED_BITS = 40
 #: The bitmap of frequent fingerprints has ``2 ** BITMAP_BITS`` bits: 16 MB at any size of corpus.
@@ -215,9 +218,17 @@ def phrase_counts(docs: DataFrame, min_count: int, text_col: str = "text", lang_
         marks = spark.sparkContext.broadcast(bitmap.copy())
 
     def write_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter[tuple[str, int, bytes]] = Counter()
+
+        def rows() -> pa.RecordBatch:
+            languages, sizes, found = zip(*held)
+            return pa.RecordBatch.from_arrays([
+                pa.array(languages, pa.string()), pa.array(found, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()), pa.array(held.values(), pa.int64()),
+            ], ["lang", "phrase", "k", "n"])
+
         for block in _blocks(batches, bits):
-            totals = np.bincount(block.language, minlength=len(block.names))
-            yield _rows(block.names, [b""] * len(totals), 0, totals)
+            for name, n in zip(block.names, np.bincount(block.language, minlength=len(block.names)).tolist()):
+                held[name, 0, b""] += n
             for k in range(1, LONGEST + 1):
                 keys, whole = block.sequences(k)
                 found = np.flatnonzero(whole & _marked(marks.value, keys))
@@ -226,15 +237,16 @@ def phrase_counts(docs: DataFrame, min_count: int, text_col: str = "text", lang_
                 same = block.language[found] == block.language[model]
                 for i in range(k):
                     same &= block.word_numbers[found + i] == block.word_numbers[model + i]
-                # Sequences that only share a fingerprint are written out one by one.
+                # Sequences that only share a fingerprint are counted one by one.
                 places = np.concatenate((found[first], found[~same]))
                 counts = np.concatenate((np.bincount(group[same], minlength=len(first)), np.ones((~same).sum(), np.int64)))
-                yield _rows([block.names[i] for i in block.language[places]], [block.text(i, k) for i in places], k, counts)
-
-    def _rows(languages: list[str], phrases: list[bytes], k: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            pa.array(languages, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array([k] * len(phrases), pa.int32()), pa.array(counts, pa.int64()),
-        ], ["lang", "phrase", "k", "n"])
+                for i, language, n in zip(places.tolist(), block.language[places].tolist(), counts.tolist()):
+                    held[block.names[language], k, block.text(i, k)] += n
+            if len(held) > HELD_PHRASES:
+                yield rows()
+                held.clear()
+        if held:
+            yield rows()
 
     counted = texts.mapInArrow(write_out, "lang string, phrase string, k int, n bigint").groupBy("lang", "phrase", "k").agg(F.sum("n").alias("n"))
     return counted.where((F.col("k") == 0) & (F.col("n") > 0) | (F.col("k") > 0) & (F.col("n") >= min_count))
