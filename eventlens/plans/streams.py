@@ -87,6 +87,23 @@ def login_fail_stream(spark: SparkSession, data_dir: str, work: str | None = Non
     return spark.read.parquet(f"{w}/out")
 
 
+def login_fail_bursts_stream(spark: SparkSession, data_dir: str, work: str | None = None, within="2 seconds", min_count: int = 2,
+                             delay="5 seconds") -> DataFrame:
+    """Periods with several failed logins of a user, each alerted once it can no longer change."""
+    w = _work(spark, "login_fail_bursts_stream", work)
+    J.login_bursts(_stream(spark, data_dir, "login_log"), f"{w}/out", f"{w}/checkpoint", within, min_count, delay)
+    return spark.read.parquet(f"{w}/out")
+
+
+def order_timeout_stream(spark: SparkSession, data_dir: str, work: str | None = None, within="15 minutes",
+                         delay="0 seconds") -> DataFrame:
+    """Order creations matched with their payment or timed out, as it happens; both outputs together."""
+    w = _work(spark, "order_timeout_stream", work)
+    J.order_timeouts(_stream(spark, data_dir, "order_log"), f"{w}/matched", f"{w}/timeouts", f"{w}/checkpoint", within, delay)
+    schema = "order_id bigint, create_seq bigint, create_ts timestamp, pay_ts timestamp, status string"
+    return read_batches(spark, f"{w}/matched", schema).unionByName(read_batches(spark, f"{w}/timeouts", schema))
+
+
 def order_status_stream(spark: SparkSession, data_dir: str, work: str | None = None, horizon="15 minutes",
                         delay="0 seconds") -> DataFrame:
     """Order status settled a fixed horizon after each order's first event."""

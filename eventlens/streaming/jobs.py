@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.exprs import epoch_micros, floor_div, to_micros
+from eventlens.operators.logins import FAIL
+from eventlens.operators.orders import CREATE, PAY
 from eventlens.operators.ranking import top_n
 from eventlens.operators.text import words
 from eventlens.streaming import detectors as D
 from eventlens.streaming.common import lag, run, sliding_window, spread_to_window_ends, watermarked, write_batch
 from eventlens.streaming.ordered import ordered_process
+from eventlens.streaming.settling import bursts, followed_by, rocksdb_state, settled
 
 
 DAY_US = 86_400_000_000
@@ -151,6 +154,38 @@ def login_failures(events: DataFrame, output: str, checkpoint: str, within="2 se
     run(out.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
 
 
+def login_bursts(events: DataFrame, output: str, checkpoint: str, within="2 seconds", min_count: int = 2, delay="5 seconds") -> None:
+    """Periods of ``within``, opened by a failed login, with ``min_count`` failures and nothing else of that user."""
+    found = settled(
+        events, "user_id", "event_type", bursts(FAIL, to_micros(within), min_count),
+        "user_id bigint, first_us bigint, last_us bigint, cnt bigint", delay,
+    )
+    out = found.select("user_id", F.timestamp_micros("first_us").alias("first_ts"), F.timestamp_micros("last_us").alias("last_ts"), "cnt")
+    with rocksdb_state(events.sparkSession):
+        run(out.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
+
+
+def order_timeouts(events: DataFrame, matched_out: str, timeouts_out: str, checkpoint: str, within="15 minutes", delay="0 seconds") -> None:
+    """Each order creation with its payment less than ``within`` later, or as timed out: one output for each kind."""
+    found = settled(
+        events, "order_id", "event_type", followed_by(CREATE, PAY, to_micros(within)),
+        "order_id bigint, create_seq bigint, create_us bigint, pay_us bigint", delay,
+    )
+    out = found.select(
+        "order_id", "create_seq", F.timestamp_micros("create_us").alias("create_ts"), F.timestamp_micros("pay_us").alias("pay_ts"),
+        F.when(F.col("pay_us").isNull(), "timeout").otherwise("matched").alias("status"),
+    )
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        b = batch.persist()
+        write_batch(b.where("status = 'matched'"), matched_out, batch_id)
+        write_batch(b.where("status = 'timeout'"), timeouts_out, batch_id)
+        b.unpersist()
+
+    with rocksdb_state(events.sparkSession):
+        run(out.writeStream.outputMode("append").foreachBatch(split), checkpoint)
+
+
 def sensor_alerts(readings: DataFrame, output: str, checkpoint: str, threshold: float = 10.0,
                   duration="10 seconds", delay="1 second", idle="1 day") -> None:
     """Jump and rising-temperature alerts in one job; idle sensors' state is dropped."""
@@ -250,6 +285,6 @@ def land_messages(messages: DataFrame, output: str, checkpoint: str) -> None:
 
 
 __all__ = [
-    "hot_items", "windowed_counts", "hot_urls", "unique_visitors", "word_count", "login_failures",
+    "hot_items", "windowed_counts", "hot_urls", "unique_visitors", "word_count", "login_failures", "login_bursts", "order_timeouts",
     "sensor_alerts", "order_status", "ad_blacklist", "payment_reconcile", "land_messages",
 ]
