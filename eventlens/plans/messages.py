@@ -32,6 +32,7 @@ def resume_consumer_group(
     Messages go to ``<target>/messages`` first and positions to ``<target>/positions`` after
     them, so a stop between the two repeats messages but loses none. Positions kept there by
     earlier runs go before those of ``offset_commits``; a second run thus returns no rows.
+    With ``reset="latest"``, partitions without a position get one at their end, from where the next run goes on.
     """
     path = target or run_dir(spark, "consumer_group")
     messages = _messages(spark, data_dir)
@@ -43,7 +44,8 @@ def resume_consumer_group(
         own = kept.where(F.col("group_id") == F.lit(group)).drop("group_id")
         positions = stores.without(positions, own, ["topic", "partition"]).unionByName(own)
     read = stores.send(MS.unread(messages, positions, reset), f"{path}/messages")
-    committed = MS.next_positions(read).withColumn("group_id", F.lit(group))
+    passed = read if reset == "earliest" else read.unionByName(stores.without(messages, positions, ["topic", "partition"]))
+    committed = MS.next_positions(passed).withColumn("group_id", F.lit(group))
     stores.upsert(committed, f"{path}/positions", ["group_id", "topic", "partition"])
     return read
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.messaging import delivered, topic_messages
-from eventlens.session import ensure_utc, run_dir
+from eventlens.session import ensure_utc, path_exists, run_dir
 from eventlens.sources.ingest import parse_access_log, parse_sensor_lines
 from eventlens.sources.tables import table_path
 from eventlens.streaming import jobs as J
@@ -56,8 +56,8 @@ def marketing_by_channel_stream(spark: SparkSession, data_dir: str, work: str |
     """Promotion counts per channel and behavior, each window appended once closed."""
     w = _work(spark, "marketing_by_channel_stream", work)
     ev = _stream(spark, data_dir, "marketing_events").where(F.col("behavior") != "UNINSTALL")
-    J.windowed_counts(ev.select("channel", "behavior", "ts"), ["channel", "behavior"], f"{w}/out",
-                      f"{w}/checkpoint", "1 hour", "10 seconds", with_start=True, delay=delay)
+    J.windowed_counts(watermarked(ev.select("channel", "behavior", "ts"), "ts", delay), ["channel", "behavior"], f"{w}/out",
+                      f"{w}/checkpoint", "1 hour", "10 seconds", with_start=True)
     return spark.read.parquet(f"{w}/out").select("window_start", "window_end", "channel", "behavior", "cnt")
 
 
@@ -67,7 +67,7 @@ def ad_clicks_by_province_stream(spark: SparkSession, data_dir: str, work: str |
     w = _work(spark, "ad_clicks_by_province_stream", work)
     clicks = watermarked(_stream(spark, data_dir, "ad_click_log").select("seq", "province", "ts"), "ts", delay)
     clicks = clicks.dropDuplicatesWithinWatermark(["seq"])
-    J.windowed_counts(clicks, ["province"], f"{w}/out", f"{w}/checkpoint", "1 hour", "5 seconds", delay=None)
+    J.windowed_counts(clicks, ["province"], f"{w}/out", f"{w}/checkpoint", "1 hour", "5 seconds")
     return spark.read.parquet(f"{w}/out").select("window_end", "province", "cnt")
 
 
@@ -144,14 +144,16 @@ def read_topics(spark: SparkSession, data_dir: str, topics=("hotitems", "sensor"
     """Messages of the listed topics landed from the message archive.
 
     With ``start="latest"`` only messages past each partition's last offset
-    at start count, so nothing already in the archive."""
+    count. These offsets are taken when ``work`` is first used and kept there, so
+    a later run goes on with all that has arrived since."""
     w = _work(spark, "read_topics", work)
     msgs = topic_messages(delivered(_stream(spark, data_dir, "send_log")), list(topics))
     if start == "latest":
-        ends = delivered(spark.read.parquet(table_path(data_dir, "send_log"))).groupBy("topic", "partition").agg(
-            F.max("offset").alias("_end")
-        )
-        msgs = msgs.join(F.broadcast(ends), ["topic", "partition"], "left").where(
+        if not path_exists(spark, f"{w}/start/_SUCCESS"):
+            sent = delivered(spark.read.parquet(table_path(data_dir, "send_log")))
+            sent.groupBy("topic", "partition").agg(F.max("offset").alias("_end")).write.mode("overwrite").parquet(f"{w}/start")
+        ends = spark.read.parquet(f"{w}/start")
+        msgs = msgs.join(ends, ["topic", "partition"], "left").where(
             F.col("_end").isNull() | (F.col("offset") > F.col("_end"))
         ).drop("_end")
     elif start != "earliest":

@@ -10,14 +10,15 @@
   rewrites the same files instead of adding rows. :func:`read_latest` reads
   such an *upsert log* back as a table holding, per key, the rows of the
   newest batch that touched it (merge on read).
-* :func:`watermarked`, :func:`sliding_window` -- event time and windows:
-  state is one row per (window, key) and a window is final once the
+* :func:`watermarked`, :func:`pane_windows` -- event time and windows:
+  state is one row per (pane or window, key) and a window is final once the
   watermark passes its end.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -104,19 +105,29 @@ def lag(delay) -> str:
 
 
 def watermarked(df: DataFrame, ts: str = "ts", delay="0 seconds") -> DataFrame:
-    """Declare ``ts`` as event time with a watermark ``delay`` behind the
-    largest time seen. For windowed counts, whose windows close when it
-    reaches their end; record-wise jobs use :func:`lag`."""
-    return df.withWatermark(ts, f"{to_micros(delay) // 1000} milliseconds")
+    """Declare ``ts`` as event time; a row is late if it is more than ``delay`` behind the largest time seen."""
+    return df.withWatermark(ts, lag(delay))
 
 
-def sliding_window(ts: str | Column, size, slide) -> Column:
-    """Epoch-aligned sliding window over the event-time column (a window
-    closes when the watermark passes its end)."""
-    size_us, slide_us = to_micros(size), to_micros(slide)
-    if size_us % slide_us:
+def _millis(span) -> str:
+    return f"{to_micros(span) // 1000} milliseconds"
+
+
+def pane_windows(events: DataFrame, keys: list[str], size, slide, partial: Column, combine: Callable[[str], Column], name: str,
+                 ts: str = "ts", offset="0 seconds") -> DataFrame:
+    """An aggregate per sliding window and key, as columns ``w``, the keys and ``name``.
+
+    Events first meet in panes as long as the slide, and only closed panes, one row per key,
+    are spread over the windows they lie in. So no event is copied, however many windows hold it. ``partial``
+    aggregates the events of a pane and ``combine`` the panes' values. Windows start ``offset`` after the
+    epoch's multiples of the slide, and close when the watermark, which ``events`` must carry, reaches their end.
+    """
+    if to_micros(size) % to_micros(slide):
         raise ValueError("the slide must divide the window size")
-    return F.window(ts, f"{size_us // 1000} milliseconds", f"{slide_us // 1000} milliseconds")
+    shift = _millis(to_micros(offset) % to_micros(slide))
+    panes = events.groupBy(F.window(ts, _millis(slide), startTime=shift).alias("pane"), *keys).agg(partial.alias(name))
+    windows = F.window(F.window_time("pane"), _millis(size), _millis(slide), shift)
+    return panes.groupBy(windows.alias("w"), *keys).agg(combine(name).alias(name))
 
 
 def spread_to_window_ends(df: DataFrame, size, slide, ts: str = "ts", delay="0 seconds") -> tuple[DataFrame, Column]:

@@ -23,7 +23,7 @@ from eventlens.operators.orders import CREATE, PAY
 from eventlens.operators.ranking import top_n
 from eventlens.operators.text import words
 from eventlens.streaming import detectors as D
-from eventlens.streaming.common import lag, run, sliding_window, spread_to_window_ends, watermarked, write_batch
+from eventlens.streaming.common import lag, pane_windows, run, spread_to_window_ends, watermarked, write_batch
 from eventlens.streaming.ordered import ordered_process
 from eventlens.streaming.settling import bursts, followed_by, rocksdb_state, settled
 
@@ -42,7 +42,7 @@ def hot_items(views: DataFrame, output: str, checkpoint: str, size="1 hour", sli
     their items, so ranking inside ``foreachBatch`` sees complete windows."""
     v = watermarked(views.where(F.col("behavior") == "pv").select("seq", "item_id", "ts"), "ts", delay)
     v = v.dropDuplicatesWithinWatermark(["seq"])
-    counts = v.groupBy(sliding_window("ts", size, slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = pane_windows(v, ["item_id"], size, slide, F.count(F.lit(1)), F.sum, "cnt")
 
     def rank(batch: DataFrame, batch_id: int) -> None:
         c = batch.select(F.col("w.end").alias("window_end"), "item_id", "cnt")
@@ -53,25 +53,20 @@ def hot_items(views: DataFrame, output: str, checkpoint: str, size="1 hour", sli
 
 
 def windowed_counts(events: DataFrame, keys: list[str], output: str, checkpoint: str, size, slide,
-                    with_start: bool = False, delay="0 seconds") -> None:
-    """Counts per sliding window and key, each window appended once closed.
-
-    With ``delay`` given, ``events`` carries no watermark yet and is spread to
-    window ends before the watermark (cheapest for many windows per event);
-    with ``delay=None`` it must already carry its watermark on ``ts`` (for
-    example after a de-duplication) and Spark's sliding window is used."""
-    if delay is None:
-        counts = events.groupBy(sliding_window("ts", size, slide).alias("w"), *keys).agg(
-            F.count(F.lit(1)).alias("cnt")
-        )
-    else:
-        spread, win = spread_to_window_ends(events, size, slide, "ts", delay)
-        counts = spread.groupBy(win.alias("w"), *keys).agg(F.count(F.lit(1)).alias("cnt"))
-    size_ms = to_micros(size) // 1000
+                    with_start: bool = False) -> None:
+    """Counts per sliding window and key, each window appended once closed. ``events`` carries a watermark on ``ts``."""
+    counts = pane_windows(events, keys, size, slide, F.count(F.lit(1)), F.sum, "cnt")
     cols = [F.col("w.end").alias("window_end"), *keys, "cnt"]
     if with_start:
-        cols.insert(0, (F.col("w.end") - F.expr(f"INTERVAL {size_ms} MILLISECONDS")).alias("window_start"))
-    out = counts.select(*cols)
+        cols.insert(0, F.col("w.start").alias("window_start"))
+    run(counts.select(*cols).writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
+
+
+def sensor_minima(readings: DataFrame, output: str, checkpoint: str, size="10 seconds", slide="5 seconds", offset="0 seconds",
+                  delay="1 second") -> None:
+    """Lowest temperature per sensor and sliding window, each window appended once closed; ``offset`` shifts the window starts."""
+    lowest = pane_windows(watermarked(readings, "ts", delay), ["id"], size, slide, F.min("temperature"), F.min, "min_temp", offset=offset)
+    out = lowest.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "min_temp")
     run(out.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
 
 
@@ -285,6 +280,6 @@ def land_messages(messages: DataFrame, output: str, checkpoint: str) -> None:
 
 
 __all__ = [
-    "hot_items", "windowed_counts", "hot_urls", "unique_visitors", "word_count", "login_failures", "login_bursts", "order_timeouts",
+    "hot_items", "windowed_counts", "sensor_minima", "hot_urls", "unique_visitors", "word_count", "login_failures", "login_bursts", "order_timeouts",
     "sensor_alerts", "order_status", "ad_blacklist", "payment_reconcile", "land_messages",
 ]

@@ -40,7 +40,7 @@ def split_table(spark, src: str, order_col: str, parts: int) -> str:
 def test_hot_items_stream_equals_batch_for_closed_windows(spark, sf_small):
     got = rows(streams.hot_items_stream(spark, sf_small))
     max_ts = spark.read.parquet(f"{sf_small}/user_behavior.parquet").agg(F.max("ts")).first()[0]
-    want = rows(traffic.hot_items(spark, sf_small).where(F.col("window_end") <= F.lit(max_ts)))
+    want = rows(traffic.hot_items(spark, sf_small).where(F.col("window_end") < F.lit(max_ts)))
     assert got == want
 
 
@@ -161,5 +161,60 @@ def test_ad_click_stream_equals_batch_for_closed_windows(spark, sf_small):
 
     got = rows(streams.ad_clicks_by_province_stream(spark, sf_small))
     max_ts = spark.read.parquet(f"{sf_small}/ad_click_log.parquet").agg(F.max("ts")).first()[0]
-    want = rows(campaigns.ad_clicks_by_province(spark, sf_small).where(F.col("window_end") <= F.lit(max_ts)))
+    want = rows(campaigns.ad_clicks_by_province(spark, sf_small).where(F.col("window_end") < F.lit(max_ts)))
     assert got == want
+
+
+def test_marketing_stream_equals_batch_for_closed_windows(spark, sf_small):
+    from eventlens.plans import campaigns
+
+    got = rows(streams.marketing_by_channel_stream(spark, sf_small))
+    max_ts = spark.read.parquet(f"{sf_small}/marketing_events.parquet").agg(F.max("ts")).first()[0]
+    assert got == rows(campaigns.marketing_by_channel(spark, sf_small).where(F.col("window_end") < F.lit(max_ts)))
+
+
+def growing(spark, table: str, batches: list[list[tuple]], schema: str):
+    """Yield a data folder after each batch of made-up rows has become a further file of ``table``."""
+    folder = tempfile.mkdtemp(prefix="eventlens-growing-")
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        time.sleep(0.05)
+        yield folder
+
+
+def test_events_at_one_time_count_though_they_arrive_apart(spark):
+    at = dt.datetime(2026, 5, 4, 12, 1, tzinfo=dt.timezone.utc)
+    later = at + dt.timedelta(hours=2)
+    schema = "seq bigint, user_id bigint, item_id bigint, category_id int, behavior string, ts timestamp"
+    batches = [[(i, 1, 7, 1, "pv", at)] for i in range(4)] + [[(9, 1, 8, 1, "pv", later)]]
+    *_, folder = growing(spark, "user_behavior", batches, schema)
+    assert {(r.item_id, r.cnt) for r in streams.hot_items_stream(spark, folder).collect()} == {(7, 4)}
+    clicks = [[(i, 1, 1, "north", "x", at)] for i in range(4)] + [[(9, 1, 1, "north", "x", later)]]
+    *_, folder = growing(spark, "ad_click_log", clicks, "seq bigint, user_id bigint, ad_id bigint, province string, city string, ts timestamp")
+    assert {(r.province, r.cnt) for r in streams.ad_clicks_by_province_stream(spark, folder).collect()} == {("north", 4)}
+
+
+SENDS = "topic string, partition int, offset bigint, key string, value string, ts timestamp, error string"
+
+
+def test_messages_between_two_runs_are_read(spark, tmp_path):
+    now = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    batches = [[("a", 0, i, None, "v", now, None) for i in some] for some in (range(3), range(3, 6), range(6, 7))]
+    seen = [
+        sorted(r.offset for r in streams.read_topics(spark, folder, ["a"], "latest", work=str(tmp_path / "land")).collect())
+        for folder in growing(spark, "send_log", batches, SENDS)
+    ]
+    assert seen == [[], [3, 4, 5], [3, 4, 5, 6]]
+
+
+def test_a_group_that_starts_at_the_end_reads_what_comes_after(spark, tmp_path):
+    from eventlens.plans.messages import resume_consumer_group
+
+    now = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    batches = [[("a", 0, i, None, "v", now, None) for i in some] for some in (range(3), range(3, 6))]
+    seen = []
+    for folder in growing(spark, "send_log", batches, SENDS):
+        commits = "seq bigint, group_id string, topic string, partition int, offset bigint, ts timestamp"
+        spark.createDataFrame([], commits).write.mode("ignore").parquet(f"{folder}/offset_commits.parquet")
+        seen.append(sorted(r.offset for r in resume_consumer_group(spark, folder, "g", reset="latest", target=str(tmp_path / "group")).collect()))
+    assert seen == [[], [3, 4, 5]]
