@@ -161,6 +161,33 @@ def unique_visitors_bitmap(
     )
 
 
+#: Log2 of the registers of an hour's summary: at most 4 KB each, and estimates within about 1.6 %.
+SKETCH_BITS = 12
+
+
+def hourly_visitors(behavior: DataFrame) -> DataFrame:
+    """A summary of each hour's viewing users, of bounded size: ``hour`` (since the epoch), ``visitors`` and ``last_seq``."""
+    v = behavior.where(F.col("behavior") == "pv")
+    hour = floor_div(epoch_micros("ts"), to_micros("1 hour")).alias("hour")
+    return v.groupBy(hour).agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("visitors"), F.max("seq").alias("last_seq"))
+
+
+def merged_visitors(hours: DataFrame) -> DataFrame:
+    """One summary for each hour; a user who is in several of them counts once."""
+    return hours.groupBy("hour").agg(F.hll_union_agg("visitors").alias("visitors"), F.max("last_seq").alias("last_seq"))
+
+
+def trailing_visitors(hours: DataFrame, spans: list[int]) -> DataFrame:
+    """Estimated viewing users of the last ``span_hours`` at the end of each hour: ``window_end, span_hours, uv``.
+
+    Every hour's summary is merged into those of the hours after it, as far as the longest span reaches."""
+    spread = hours.select("hour", "visitors", F.explode(F.array(*map(F.lit, spans))).alias("span_hours"))
+    spread = spread.select("span_hours", "visitors", F.explode(F.sequence(F.col("hour"), F.col("hour") + F.col("span_hours") - 1)).alias("hour"))
+    merged = spread.join(hours.select("hour"), "hour", "left_semi").groupBy("hour", "span_hours").agg(F.hll_union_agg("visitors").alias("visitors"))
+    end = F.timestamp_micros((F.col("hour") + 1) * F.lit(to_micros("1 hour")))
+    return merged.select(end.alias("window_end"), "span_hours", F.hll_sketch_estimate("visitors").alias("uv"))
+
+
 def unique_visitors_approx(behavior: DataFrame, size="1 hour", rsd: float = 0.01) -> DataFrame:
     """Estimated distinct viewing users per window (HyperLogLog++).
 

@@ -18,6 +18,7 @@ from eventlens.sources.ingest import parse_access_log, parse_sensor_lines
 from eventlens.sources.tables import table_path
 from eventlens.streaming import jobs as J
 from eventlens.streaming.common import read_batches, read_latest, table_stream, watermarked
+from eventlens.streaming.inboxes import inbox, live_inboxes
 
 
 def _work(spark: SparkSession, name: str, work: str | None) -> str:
@@ -132,6 +133,22 @@ def sensor_alerts_stream(spark: SparkSession, data_dir: str, work: str | None =
     return spark.read.parquet(f"{w}/out")
 
 
+def sensor_window_min_stream(spark: SparkSession, data_dir: str, work: str | None = None, size="10 seconds", slide="5 seconds",
+                             offset="0 seconds") -> DataFrame:
+    """Lowest temperature per sensor and window, each window appended once closed; 1 s of disorder tolerated."""
+    w = _work(spark, "sensor_window_min_stream", work)
+    J.sensor_minima(parse_sensor_lines(_stream(spark, data_dir, "sensor_lines")).good, f"{w}/out", f"{w}/checkpoint", size, slide, offset)
+    return spark.read.parquet(f"{w}/out")
+
+
+def live_inbox_stream(spark: SparkSession, data_dir: str, work: str | None = None, keep: int = 2) -> DataFrame:
+    """Every user's inbox, kept up to date while posts, follow requests and deletions arrive."""
+    w = _work(spark, "live_inbox_stream", work)
+    inputs = [_stream(spark, data_dir, table) for table in ("posts", "follow_actions", "post_deletes")]
+    live_inboxes(*inputs, f"{w}/tables", f"{w}/checkpoint", keep)
+    return inbox(spark, f"{w}/tables")
+
+
 def word_count_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Word totals kept up to date across micro-batches; final table."""
     w = _work(spark, "word_count_stream", work)

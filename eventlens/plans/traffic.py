@@ -5,9 +5,12 @@ unique visitors."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventlens.operators import baskets
 from eventlens.operators import traffic as T
 from eventlens.session import run_dir
+from eventlens.sources import stores
 from eventlens.sources.ingest import ingest, parse_access_log
 from eventlens.sources.tables import load
 
@@ -41,6 +44,26 @@ def user_sessions(spark: SparkSession, data_dir: str, gap="30 minutes") -> DataF
     return T.user_sessions(_behavior(spark, data_dir), gap)
 
 
+def bought_together(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every item the ``n`` others that most of its buyers also bought."""
+    return baskets.bought_together(load(spark, data_dir, "user_behavior", ["user_id", "item_id", "behavior"]), n)
+
+
+def active_users_trailing(spark: SparkSession, data_dir: str, spans=(24, 168), target: str | None = None) -> DataFrame:
+    """Visitors of the last ``spans`` hours at every hour with a view, estimated from hourly summaries.
+
+    The summaries are kept in ``target``, by default a new folder. A later run with the same
+    folder reads only clicks of a higher ``seq`` than it has seen, and adds them to their hours, late ones too."""
+    path = f"{target or run_dir(spark, 'active_users')}/hours"
+    clicks, known = _behavior(spark, data_dir), stores.current(spark, path)
+    last = None if known is None else known.agg(F.max("last_seq")).first()[0]
+    if last is not None:
+        clicks = clicks.where(F.col("seq") > last)
+    new = T.hourly_visitors(clicks)
+    hours = stores.replace(new if known is None else T.merged_visitors(new.unionByName(known)), path)
+    return T.trailing_visitors(hours, list(spans))
+
+
 def hot_items_report(spark: SparkSession, data_dir: str, size="1 hour", slide="5 minutes", n: int = 3) -> DataFrame:
     """One printable text block per window with its top viewed items."""
     return T.hot_items_report(hot_items(spark, data_dir, size, slide, n))

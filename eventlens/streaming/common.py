@@ -85,11 +85,15 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return spark.read.parquet(path).drop(BATCH_COL)
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """An upsert log read as a table: per key, the rows of its newest batch."""
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None, before: int | None = None) -> DataFrame:
+    """An upsert log read as a table: per key, the rows of its newest batch.
+
+    With ``before``, later batches do not count, so a batch that is repeated sees the same table as at first."""
     if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
+    if before is not None:
+        df = df.where(F.col(BATCH_COL) < before)
     w = Window.partitionBy(*keys)
     return df.withColumn("_newest", F.max(BATCH_COL).over(w)).where(F.col(BATCH_COL) == F.col("_newest")).drop(
         "_newest", BATCH_COL
@@ -124,7 +128,7 @@ def pane_windows(events: DataFrame, keys: list[str], size, slide, partial: Colum
     """
     if to_micros(size) % to_micros(slide):
         raise ValueError("the slide must divide the window size")
-    shift = _millis(to_micros(offset) % to_micros(slide))
+    shift = f"{to_micros(offset) % to_micros(slide) // 1000} milliseconds"
     panes = events.groupBy(F.window(ts, _millis(slide), startTime=shift).alias("pane"), *keys).agg(partial.alias(name))
     windows = F.window(F.window_time("pane"), _millis(size), _millis(slide), shift)
     return panes.groupBy(windows.alias("w"), *keys).agg(combine(name).alias(name))

@@ -66,7 +66,7 @@ def sensor_minima(readings: DataFrame, output: str, checkpoint: str, size="10 se
                   delay="1 second") -> None:
     """Lowest temperature per sensor and sliding window, each window appended once closed; ``offset`` shifts the window starts."""
     lowest = pane_windows(watermarked(readings, "ts", delay), ["id"], size, slide, F.min("temperature"), F.min, "min_temp", offset=offset)
-    out = lowest.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "min_temp")
+    out = lowest.select(F.col("w.end").alias("window_end"), "id", "min_temp")
     run(out.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
 
 
