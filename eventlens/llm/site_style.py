@@ -7,8 +7,8 @@ pages lay the node out in different ways; content matters where pages fill it wi
 different text. Menus, adverts and notices look and read alike on page after
 page. Where markup states a role (``<nav>``, ``<article>``, ``role="banner"``,
 ``class="sidebar"``), furniture is left out where it stands, and content has full presentation
-importance, so that only text repeated across the site counts against it. Branches of low importance are
-removed from every page, and the rest is its text.
+importance, so that only one text that fills a node on nearly all pages counts against it. Branches of low importance are
+removed from every page, except for headings of content that stays, and the rest is its text.
 
 The tree is built by aggregates over (host, node, text) with partial sums, so a host
 with a large share of all pages is no burden to any single task.
@@ -51,15 +51,24 @@ NOISE_TAGS = frozenset(
     "head script style noscript template nav footer aside form button select textarea menu dialog iframe object svg math canvas audio video".split()
 )
 NOISE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar tablist".split())
-#: Words of class names and ids that mark page furniture.
+#: Class names and ids that mark page furniture. In a name of several words the last one tells what it is: a
+#: ``site-notice`` is a notice, but ``ad-hoc`` and ``related-work`` are not furniture.
 NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs "
     "sidebar footer masthead cookie cookies consent notice notices gdpr newsletter subscribe signup login popup modal overlay share sharing social "
     "related recommended comment comments commentlist respond replies disqus pagination pager toolbar widget skip".split()
 )
+#: Words that say nothing but that a name holds several things or is a part of the page: ``related-posts``, ``ad-slot``.
+HOLDERS = frozenset(
+    "area articles bar block body box button buttons container content form group inner items item link links list panel posts section slot stories "
+    "thread unit wrap wrapper".split()
+)
+#: Names that mark reader comments when a list has them; elsewhere they can be a part of the article.
+COMMENT_LISTS = frozenset("discussion discussions feedback reactions responses".split())
 CONTENT_TAGS = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt".split())
 
-OUTLINE = "struct<page:bigint,rows:array<struct<node:bigint,feature:bigint,count:int,layout:int,role:double>>>"
+OUTLINE = "struct<page:bigint,rows:array<struct<node:bigint,feature:bigint,fill:bigint,count:int,layout:int,role:double>>>"
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile(r"\d+")
@@ -76,6 +85,16 @@ def _node(parent: int, label: str) -> int:
     return _nodes[key]
 
 
+def _is_furniture(name: str, tag: str) -> bool:
+    """Whether a class name or id marks page furniture."""
+    words = [w.lower() for w in _NAME_WORD.findall(name)]
+    if tag in ("ul", "ol") and COMMENT_LISTS.intersection(words):
+        return True
+    while len(words) > 1 and words[-1] in HOLDERS:
+        words.pop()
+    return bool(words) and words[-1] in NOISE_NAMES
+
+
 def _stated_role(tag: str, attrs: dict[str, str | None], within: bool | None) -> bool | None:
     """True for content, False for page furniture, None if the markup does not tell.
 
@@ -89,8 +108,7 @@ def _stated_role(tag: str, attrs: dict[str, str | None], within: bool | None) ->
         if role in NOISE_ROLES or "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in style:
             return False
         if tag not in CONTENT_TAGS and tag != "body":
-            names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-            if NOISE_NAMES.intersection(w.lower() for w in _NAME_WORD.findall(names)):
+            if any(_is_furniture(name, tag) for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()):
                 return False
         if role == "main" or attrs.get("itemprop") == "articleBody":
             return True
@@ -98,11 +116,11 @@ def _stated_role(tag: str, attrs: dict[str, str | None], within: bool | None) ->
 
 
 class _Page(HTMLParser):
-    """Collects the text blocks of a page: node, stated role, whether it is all link text, text."""
+    """Collects the text blocks of a page: node, stated role, whether it is all link text, whether it is a heading, text."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, bool | None, bool, str]] = []
+        self.blocks: list[tuple[int, bool | None, bool, bool, str]] = []
         self._open: list[tuple[str, int, bool | None]] = [("", 0, None)]
         self._block = self._open[0]
         self._text: list[str] = []
@@ -115,7 +133,8 @@ class _Page(HTMLParser):
     def _flush(self) -> None:
         if self._text:
             if text := " ".join("".join(self._text).split()):
-                self.blocks.append((self._block[1], self._block[2], self._links > 0 and not self._plain, text))
+                tag, node, role = self._block
+                self.blocks.append((node, role, self._links > 0 and not self._plain, tag in HEADINGS, text))
             self._text.clear()
         self._links = self._plain = 0
 
@@ -173,7 +192,7 @@ class _Page(HTMLParser):
         if role is False and next(r for tag, _, r in reversed(self._open) if tag not in INLINE) is not False:
             return  # furniture or hidden text within the line of a block
         if not self._text:
-            self._block = ("", node, role)
+            self._block = (next(tag for tag, _, _ in reversed(self._open) if tag not in INLINE), node, role)
         self._text.append(data)
         if not data.isspace():
             if self._in_link:
@@ -182,36 +201,39 @@ class _Page(HTMLParser):
                 self._plain += 1
 
 
-def page_blocks(html: str) -> list[tuple[int, bool | None, bool, str]]:
+def page_blocks(html: str) -> list[tuple[int, bool | None, bool, bool, str]]:
     """The text blocks of a page in order, without those marked as furniture.
 
     If the page names its content, the role of all other blocks is False.
     """
     blocks = [b for b in _Page(html).blocks if b[1] is not False]
-    if any(role for _, role, _, _ in blocks):
-        return [(node, bool(role), linked, text) for node, role, linked, text in blocks]
+    if any(role for _, role, *_ in blocks):
+        return [(node, bool(role), *rest) for node, role, *rest in blocks]
     return blocks
 
 
 def _outline(htmls: pa.Array) -> pa.Array:
-    """Per page: a hash of its blocks; for each node its layout and role, and each text in it with its count."""
-    row = pa.struct([("node", pa.int64()), ("feature", pa.int64()), ("count", pa.int32()), ("layout", pa.int32()), ("role", pa.float64())])
+    """Per page: a hash of its blocks; for each node its layout and role, all its text (``fill``), and each text in it with its count."""
+    row = pa.struct([("node", pa.int64()), ("feature", pa.int64()), ("fill", pa.int64()), ("count", pa.int32()), ("layout", pa.int32()), ("role", pa.float64())])
     pages = []
     for html in htmls.to_pylist():
         texts: Counter = Counter()
         nodes: dict[int, list] = {}
+        fills: dict[int, list[str]] = {}
         blocks = page_blocks(html or "")
-        for node, role, linked, text in blocks:
+        for node, role, linked, _, text in blocks:
+            fills.setdefault(node, []).append(text)
             texts[node, xxhash.xxh64_intdigest(text) >> 1] += 1
             seen = nodes.setdefault(node, [0, 0, None if role is None else 0])
             seen[0] += 1
             seen[1] += linked
             if role:
                 seen[2] += 1
-        rows = [{"node": n, "feature": f, "count": c, "layout": None, "role": None} for (n, f), c in texts.items()]
+        rows = [{"node": n, "feature": f, "count": c} for (n, f), c in texts.items()]
+        rows += [{"node": n, "fill": xxhash.xxh64_intdigest("\n".join(f)) >> 1, "count": 1} for n, f in fills.items()]
         for node, (size, links, named) in nodes.items():
             layout = 2 * int(math.log2(size)) + (2 * links > size)
-            rows.append({"node": node, "feature": None, "count": 1, "layout": layout, "role": None if named is None else named / size})
+            rows.append({"node": node, "count": 1, "layout": layout, "role": None if named is None else named / size})
         pages.append({"page": xxhash.xxh64_intdigest(repr(blocks)) >> 1, "rows": rows})
     return pa.array(pages, pa.struct([("page", pa.int64()), ("rows", pa.list_(row))]))
 
@@ -231,15 +253,17 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     outlines = pages.select(host_of(F.col(url_col)).alias("host"), F.arrow_udf(_outline, OUTLINE).asNondeterministic()(html_col).alias("o"))
     rows = outlines.select("host", "o.*").dropDuplicates(["host", "page"]).select("host", F.explode("rows").alias("r")).select("host", "r.*")
     n = F.col("count").cast("double")
-    kinds = rows.groupBy("host", "node", "feature", "layout").agg(
+    kinds = rows.groupBy("host", "node", "feature", "fill", "layout").agg(
         F.sum(n).alias("n"), F.sum(n * F.log(n)).alias("n_log_n"), F.sum("role").alias("roles"), F.count("role").alias("with_role"),
     )
-    text, total = F.col("feature").isNotNull(), F.col("n")
+    text, fill, layout, total = F.col("feature").isNotNull(), F.col("fill").isNotNull(), F.col("layout").isNotNull(), F.col("n")
     nodes = kinds.groupBy("host", "node").agg(
-        F.sum(F.when(~text, total)).alias("pages"),
-        F.sum(F.when(~text, total * F.log(total))).alias("layout_sum"),
-        F.count(F.when(~text, 1)).alias("layouts"),
+        F.sum(F.when(layout, total)).alias("pages"),
+        F.sum(F.when(layout, total * F.log(total))).alias("layout_sum"),
+        F.count(F.when(layout, 1)).alias("layouts"),
         F.avg(F.when(text, F.log(total) - F.col("n_log_n") / total)).alias("text_entropy"),
+        F.sum(F.when(fill, total * F.log(total))).alias("fill_sum"),
+        F.count(F.when(fill, 1)).alias("fills"),
         F.coalesce(F.sum("roles"), F.lit(0.0)).alias("roles"),
         F.sum("with_role").alias("with_role"),
     )
@@ -249,18 +273,30 @@ def node_importance(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     weight = F.pow(F.lit(LAYOUT_WEIGHT), F.col("layouts"))
     others = F.col("pages") - 1
     measured = (START_PAGES + others * ((1 - weight) * layout + weight * content)) / (START_PAGES + others)
-    # Stated content needs more pages to lose its importance, and its layout does not matter.
-    stated = (1 + others * content) / F.col("pages")
+    # Stated content loses its importance only if one text fills the node on nearly all of many pages. A few texts that
+    # take turns, such as short answers, are as good as many; its layout does not matter.
+    varied = (F.log("pages") - F.col("fill_sum") / F.col("pages")) / F.log(F.greatest("fills", F.lit(2)))
+    stated = (1 + others * varied) / F.col("pages")
     importance = (F.col("roles") * stated + (F.col("pages") - F.col("with_role")) * measured) / F.col("pages")
     return nodes.select("host", "node", F.col("pages").cast("bigint").alias("pages"), importance.alias("importance"))
 
 
+def _kept_text(html: str, removed: frozenset[int]) -> str:
+    """The blocks outside ``removed`` nodes, and headings right before such a block within stated content."""
+    kept: list[str] = []
+    follows = False
+    for node, role, _, heading, text in reversed(page_blocks(html)):
+        follows = node not in removed or bool(heading and role and follows)
+        if follows:
+            kept.append(text)
+    return "\n".join(reversed(kept))
+
+
 def _main_text(htmls: pa.Array, removed: pa.Array) -> pa.Array:
     texts, sets = [], {}
     for html, nodes in zip(htmls.to_pylist(), removed.to_pylist()):
         key = tuple(nodes or ())
-        drop = sets.setdefault(key, frozenset(key))
-        texts.append("\n".join(text for node, _, _, text in page_blocks(html or "") if node not in drop))
+        texts.append(_kept_text(html or "", sets.setdefault(key, frozenset(key))))
     return pa.array(texts, pa.string())
 
 
@@ -269,7 +305,7 @@ def main_text(pages: DataFrame, out: str, url_col: str = "url", html_col: str =
 
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by line ends in page order. Null and empty pages, and
-    pages of nothing but furniture, give the empty text.
+    pages of nothing but furniture, give the empty text. A column named ``out`` is replaced.
     """
     low = node_importance(pages, url_col, html_col).where(F.col("importance") < min_importance)
     host, removed = free_name(pages, "host"), free_name(pages, "removed")

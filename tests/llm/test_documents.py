@@ -205,6 +205,26 @@ def test_repeated_notice_within_content_is_removed(spark):
     assert main_texts(spark, pages[:1] * 12) == ["Story 0\nSame on every page"] * 12
 
 
+def test_headings_and_short_answers_stay_in_the_article(spark):
+    recipes = [f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>{i} eggs</ul><h2>Method</h2><p>Stir {i} times.</p></article>" for i in range(40)]
+    assert main_texts(spark, recipes) == [f"Dish {i}\nIngredients\n{i} eggs\nMethod\nStir {i} times." for i in range(40)]
+    answers = [f"<main><h1>Is {i} even?</h1><div class=answer>{'No' if i % 2 else 'Yes'}</div><h3>Subscribe</h3><p>Get our letter</p></main>" for i in range(40)]
+    assert main_texts(spark, answers) == [f"Is {i} even?\n{'No' if i % 2 else 'Yes'}" for i in range(40)]
+
+
+def test_whole_class_names_mark_furniture(spark):
+    page = (
+        "<article><p class='ad-hoc note'>An ad-hoc rule</p><section class=related-work>Earlier papers</section><section class=discussion>We discuss</section>"
+        "<div class=ad-slot>Buy</div><div class='related-posts'>More</div><div id=siteNotice>Cookies</div><ul class=discussion><li>First!</ul></article>"
+    )
+    assert main_texts(spark, [page]) == ["An ad-hoc rule\nEarlier papers\nWe discuss"]
+
+
+def test_pages_of_an_empty_table(spark):
+    pages = spark.createDataFrame([], "page_id int, url string, html string, removed int, host int")
+    assert site_style.main_text(pages, "text").collect() == []
+
+
 @pytest.mark.parametrize("n", [2, 4])
 def test_small_sites_lose_their_menus(spark, n):
     pages = [f"<ul><li>Home</li><li>About</li></ul><div><p>Story {i}</p></div>" for i in range(n)]
