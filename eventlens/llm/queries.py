@@ -109,11 +109,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A toxicity score for every document, learnt from four fifths of the labels."""
+    """A toxicity score for every document, learnt from four fifths of the labels, and the sentences to blame."""
     docs, labels = load(spark, data_dir, "documents", "doc_id", "text"), load(spark, data_dir, "labels", "doc_id", "toxic")
     model = toxicity.train(docs, labels.where(id_remainder(F.col("doc_id"), 5) != 0))
-    scored = toxicity.score(docs, model, "score")
-    return _verdicts(scored, F.coalesce(id_remainder(F.col("doc_id"), 5) == 0, F.lit(False)))
+    scored = toxicity.locate(toxicity.score(docs, model, "score"), model, "sentences")
+    return _verdicts(scored, F.coalesce(id_remainder(F.col("doc_id"), 5) == 0, F.lit(False)), "sentences")
 
 
 def document_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -129,5 +129,5 @@ def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrases.collocations(load(spark, data_dir, "documents", "lang", "text"))
 
 
-def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+def _verdicts(scored: DataFrame, held_out: Column, *more: str) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *more)

@@ -15,7 +15,7 @@ def labelled_sample(
     """Whole texts and 0/1 labels of at most ``per_class`` labelled ids and ``class_bytes`` of UTF-8 of each class.
 
     Ids are picked by their hash, so every run over the same tables takes the
-    same ones, however long they are. Null labels and texts, and a text that alone exceeds ``class_bytes``, are left out.
+    same ones. If their texts exceed ``class_bytes``, the longest are left out first. So are null labels and texts.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label")).distinct()
     picked = None
@@ -24,11 +24,11 @@ def labelled_sample(
         picked = part if picked is None else picked.unionByName(part)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.octet_length("text") <= class_bytes)
     rows = saved(texts.join(F.broadcast(picked), "id").select(F.xxhash64("id").alias("at"), "label", "text"), "labelled")
-    ends, used = {0: None, 1: None}, {0: 0, 1: 0}
-    for at, value, size in sorted(rows.groupBy("at", "label").agg(F.sum(F.octet_length("text"))).collect()):
+    kept, used = [], {0: 0, 1: 0}
+    for size, at, value in sorted(rows.groupBy("at", "label").agg(F.sum(F.octet_length("text")).alias("size")).select("size", "at", "label").collect()):
         used[value] += size
         if used[value] <= class_bytes:
-            ends[value] = at
-    within = [(F.col("label") == value) & (F.col("at") <= F.lit(end)) for value, end in ends.items()]
-    found = sorted(rows.where(within[0] | within[1]).collect())
+            kept.append((at, value))
+    within = rows.sparkSession.createDataFrame(kept, "at bigint, label int")
+    found = sorted(rows.join(F.broadcast(within), ["at", "label"]).select("at", "label", "text").collect())
     return [r.text for r in found], np.array([r.label for r in found], int)

@@ -5,6 +5,9 @@ sentence gets a probability from the weights of its words, and the document's
 probability is their noisy-or: one minus the product of the sentences' chances of being
 clean. Training fits the word weights to the document labels through that formula, so
 the model learns which sentences are to blame and can point them out.
+
+Even harmless sentences have some small probability, which would add up over a long document. So scores
+count only what a sentence has beyond the usual range of sentences in clean documents.
 """
 
 from __future__ import annotations
@@ -24,9 +27,12 @@ from eventlens.llm.words import Words, slices
 BITS = 20
 #: At most this many labelled documents of each class are used for training.
 SAMPLE_PER_CLASS = 3000
-#: At most this many bytes of text of each class; long documents take part whole.
+#: At most this many bytes of text of each class; documents take part whole, and beyond that the longest are left out.
 SAMPLE_BYTES = 12_000_000
 
+#: The share of sentences in clean training documents that count as usual.
+USUAL = 0.99
+
 #: A word counts as a whole (None) and by its first bytes, so that inflected forms share weights.
 PREFIXES = (None, 4, 5)
 
@@ -51,6 +57,8 @@ def _instances(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class ToxicityModel:
     weights: np.ndarray
     bias: float
+    #: What a sentence may add to minus the log of the document's chance of being clean before it counts.
+    usual: float = 0.0
 
     def sentences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's sentence, each sentence's text, and each sentence's probability."""
@@ -59,11 +67,12 @@ class ToxicityModel:
         return sentence_of, text_of, 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The noisy-or of each text's sentences; 0 for a text without words."""
+        """The noisy-or of what each text's sentences have beyond usual ones; 0 for a text without words."""
         out = np.zeros(len(texts))
         for words in slices(texts):
             _, text_of, p = self.sentences(words)
-            clean = np.bincount(text_of, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=words.n_texts)
+            beyond = np.minimum(0, np.log1p(-np.minimum(p, 1 - 1e-12)) + self.usual)
+            clean = np.bincount(text_of, beyond, minlength=words.n_texts)
             out[words.first : words.first + words.n_texts] = -np.expm1(clean)
         return out
 
@@ -113,7 +122,9 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 200, rate: float = 0.
         w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     weights = np.zeros(1 << BITS, np.float32)
     weights[used] = w[:-1]
-    return ToxicityModel(weights, float(w[-1]))
+    clean = (y == 0)[text]
+    sums = np.logaddexp(0, w[-1] + np.bincount(sentence, sum(w[s] for s in slot), minlength=len(text)))
+    return ToxicityModel(weights, float(w[-1]), float(np.quantile(sums[clean], USUAL)) if clean.any() else 0.0)
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = SAMPLE_PER_CLASS, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:

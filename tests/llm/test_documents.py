@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from eventlens.llm import decontaminate, dedup, pieces, quality, sharding, simhash, site_style, token_counts, token_files, toxicity
+from eventlens.llm import decontaminate, dedup, pieces, quality, queries, sharding, simhash, site_style, token_counts, token_files, toxicity
 from eventlens.llm.samples import labelled_sample
 
 SCHEMA = "doc_id bigint, text string, digest string, hits int"
@@ -257,6 +258,36 @@ def test_long_labelled_documents_take_part_whole(spark):
     assert len(texts) == 4 and y.sum() == 2
 
 
+def test_one_huge_text_leaves_the_sample_in_place(spark):
+    docs = spark.createDataFrame([(i, f"{i} " + "word " * (20_000 if i == 5 else 10)) for i in range(40)], "doc_id int, text string")
+    texts, y = labelled_sample(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"), "toxic", 20, 100_010)
+    assert len(texts) == 39 and y.sum() == 19
+
+
+def test_length_alone_is_not_toxic():
+    # Made-up sentences; "grok" stands for an offensive word.
+    rng = np.random.default_rng(7)
+    words = np.array(["sun", "tree", "house", "river", "stone", "cloud", "bread", "light"])
+    y = np.arange(200) % 2
+    model = toxicity.fit([". ".join(" ".join(rng.choice(words, 6)) + (" grok" if t and s == 2 else "") for s in range(5)) for t in y], y)
+    long = ". ".join(" ".join(rng.choice(words, 6)) for _ in range(20_000))
+    scores = model.score(pa.array([long, long + ". you grok"]))
+    assert scores[0] < 0.5 <= scores[1]
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    rows = [(i, " ".join(rng.choice(["sun", "tree", "house"], 8)) + (". grok" if i % 2 else ".")) for i in range(60)] + [(60, None), (61, "")]
+    scores = []
+    for n, flip in enumerate((0, 1)):
+        spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/{n}/documents.parquet")
+        labels = [(i, (i + flip * (zlib.crc32(str(i).encode()) % 5 == 0)) % 2) for i, _ in rows]
+        spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/{n}/labels.parquet")
+        scores.append(sorted(queries.document_toxicity(spark, f"{tmp_path}/{n}").collect()))
+    assert scores[0] == scores[1] and len(scores[0]) == 62
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) and r.predicted == (r.score >= 0.5) for r in scores[0])
+
+
 def test_dictionary_reaches_the_end_of_every_text():
     texts = [b"%04d" % i + b"x" * 5000 + b"end%04d" % i for i in range(1000)]
     known = quality._dictionary(texts)
