@@ -22,6 +22,8 @@ CELL = ["row_key", "family", "qualifier"]
 COLUMNS = [*CELL, "version", "value"]
 #: Stands for "every version" in a delete without a version.
 ALL_VERSIONS = 9_223_372_036_854_775_807
+#: The place in a mutation log of what was stored before it.
+BEFORE_ALL = -(1 << 62)
 #: Rows of the mutation log per scan chunk (chunks keep a hot row key from
 #: landing in a single task).
 SEQ_CHUNK = 1 << 16
@@ -80,6 +82,16 @@ def apply_log(log: DataFrame, max_versions: int = 1) -> DataFrame:
     return kept.select(*COLUMNS)
 
 
+def change_cells(cells: DataFrame, log: DataFrame, max_versions: int = 1) -> DataFrame:
+    """Apply a mutation log, as for :func:`apply_log`, on top of existing ``cells``.
+
+    Versions dropped earlier are never missed: they were below all versions kept, so a
+    delete that reaches a kept version would have removed them too.
+    """
+    stored = cells.select(F.lit(BEFORE_ALL).alias("seq"), *COLUMNS, F.lit("put").alias("op"))
+    return apply_log(stored.unionByName(log.select("seq", *COLUMNS, "op")), max_versions)
+
+
 def retain_versions(cells: DataFrame, n: int) -> DataFrame:
     """Keep the newest ``n`` versions of every cell."""
     return top_n(cells, CELL, [F.col("version").desc()], n, "_rank").select(*COLUMNS)

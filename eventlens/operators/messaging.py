@@ -62,12 +62,14 @@ def next_positions(read: DataFrame) -> DataFrame:
     return read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("position"))
 
 
+def delivery_figures() -> list[Column]:
+    """Numbers of succeeded and failed sends, as aggregates ``success`` and ``error``."""
+    return [F.count_if(F.col("offset").isNotNull()).alias("success"), F.count_if(F.col("offset").isNull()).alias("error")]
+
+
 def delivery_summary(send_log: DataFrame) -> DataFrame:
     """Succeeded and failed sends over the whole log: ``success, error``."""
-    return send_log.agg(
-        F.count_if(F.col("offset").isNotNull()).alias("success"),
-        F.count_if(F.col("offset").isNull()).alias("error"),
-    )
+    return send_log.agg(*delivery_figures())
 
 
 def observe_delivery(sends: DataFrame, name: str = "delivery") -> tuple[DataFrame, Observation]:
@@ -78,8 +80,7 @@ def observe_delivery(sends: DataFrame, name: str = "delivery") -> tuple[DataFram
     obs = Observation(name)
     observed = sends.observe(
         obs,
-        F.count_if(F.col("offset").isNotNull()).alias("success"),
-        F.count_if(F.col("offset").isNull()).alias("error"),
+        *delivery_figures(),
     )
     return observed, obs
 

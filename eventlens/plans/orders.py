@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import logins as L
 from eventlens.operators import orders as O
+from eventlens.operators import takeover
 from eventlens.sources.tables import load
 
 
@@ -29,6 +30,12 @@ def login_fail_bursts(spark: SparkSession, data_dir: str, within="2 seconds", mi
     return L.failure_bursts(_logins(spark, data_dir), within, min_count)
 
 
+def takeover_review(spark: SparkSession, data_dir: str, wait="1 minute", watch="24 hours") -> DataFrame:
+    """Logins that succeed right after a burst of failures, and what the account then did in the shop."""
+    behavior = load(spark, data_dir, "user_behavior", ["seq", "user_id", "behavior", "ts"])
+    return takeover.takeover_review(load(spark, data_dir, "login_log"), _logins(spark, data_dir), behavior, wait=wait, watch=watch)
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "order_log", ["seq", "order_id", "event_type", "tx_id", "ts"])
 

@@ -9,6 +9,8 @@ checkpoint folder unless ``work`` names one; running again with the same
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,12 @@ from eventlens.session import ensure_utc, path_exists, run_dir
 from eventlens.sources.ingest import parse_access_log, parse_sensor_lines
 from eventlens.sources.tables import table_path
 from eventlens.streaming import jobs as J
+from eventlens.streaming.buckets import BUCKETS, read_table
 from eventlens.streaming.common import read_batches, read_latest, table_stream, watermarked
 from eventlens.streaming.inboxes import inbox, live_inboxes
+from eventlens.streaming.reports import Report
+
+log = logging.getLogger(__name__)
 
 
 def _work(spark: SparkSession, name: str, work: str | None) -> str:
@@ -141,6 +147,34 @@ def sensor_window_min_stream(spark: SparkSession, data_dir: str, work: str | Non
     return spark.read.parquet(f"{w}/out")
 
 
+def sensor_latest_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Each sensor's latest temperature, kept up to date however late readings arrive.
+
+    The table is a bucketed one in shared storage; :func:`J.sensor_latest_in_database` keeps it in a database instead."""
+    w = _work(spark, "sensor_latest_stream", work)
+    J.sensor_latest(parse_sensor_lines(_stream(spark, data_dir, "sensor_lines")).good, f"{w}/table", f"{w}/checkpoint")
+    return read_table(spark, f"{w}/table", J.LATEST).select("sensor", "temp")
+
+
+def cell_table_stream(spark: SparkSession, data_dir: str, work: str | None = None, max_versions: int = 1,
+                      buckets: int = BUCKETS) -> DataFrame:
+    """The versioned cell table, changed as puts and deletes arrive; only buckets with changed rows are written."""
+    w = _work(spark, "cell_table_stream", work)
+    J.cell_table(_stream(spark, data_dir, "cell_puts"), f"{w}/table", f"{w}/checkpoint", max_versions, buckets)
+    return read_table(spark, f"{w}/table", J.CELLS)
+
+
+def _log_deliveries(batch_id: int, figures: dict) -> None:
+    log.info("batch %d: %d sent, %d failed", batch_id, figures["success"], figures["error"])
+
+
+def delivery_monitor_stream(spark: SparkSession, data_dir: str, work: str | None = None, report: Report = _log_deliveries) -> DataFrame:
+    """Messages delivered and lost per topic and hour; ``report`` gets the numbers of each micro-batch as it ends."""
+    w = _work(spark, "delivery_monitor_stream", work)
+    J.delivery_counts(_stream(spark, data_dir, "send_log"), f"{w}/out", f"{w}/checkpoint", report)
+    return read_latest(spark, f"{w}/out", ["topic", "window_end"], "topic string, window_end timestamp, success bigint, error bigint")
+
+
 def live_inbox_stream(spark: SparkSession, data_dir: str, work: str | None = None, keep: int = 2) -> DataFrame:
     """Every user's inbox, kept up to date while posts, follow requests and deletions arrive."""
     w = _work(spark, "live_inbox_stream", work)

@@ -111,6 +111,7 @@ def jdbc_upsert(
     keys: list[str],
     properties: dict | None = None,
     column_types: str | None = None,
+    newer: list[str] | None = None,
 ) -> None:
     """Merge ``updates`` into a database table by ``keys``: existing rows are
     updated, new ones inserted, others kept.
@@ -120,7 +121,8 @@ def jdbc_upsert(
     replay of the same updates leaves the table unchanged. ``updates`` must
     hold one row per key. ``column_types`` (``"SENSOR VARCHAR(64)"``) sets
     staging column types where the database cannot compare Spark's defaults
-    with the target's; an existing staging table keeps its definition.
+    with the target's; an existing staging table keeps its definition. With
+    ``newer``, a row is updated only if the update comes later in the order of these columns.
     """
     staging = f"{table}_STAGING"
     w = updates.write.format("jdbc").option("url", url).option("dbtable", staging).option("truncate", "true")
@@ -132,9 +134,11 @@ def jdbc_upsert(
     cols = updates.columns
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
     sets = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
+    later = [" AND ".join([*(f"s.{e} = t.{e}" for e in (newer or [])[:i]), f"s.{c} > t.{c}"]) for i, c in enumerate(newer or [])]
+    changes = f" AND ({' OR '.join(later)})" if later else ""
     merge = (
         f"MERGE INTO {table} t USING {staging} s ON {on} "
-        + (f"WHEN MATCHED THEN UPDATE SET {sets} " if sets else "")
+        + (f"WHEN MATCHED{changes} THEN UPDATE SET {sets} " if sets else "")
         + f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})"
     )
     _jdbc_execute(spark, url, merge, properties)

@@ -18,13 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.exprs import epoch_micros, floor_div, to_micros
+from eventlens.operators.cells import change_cells
 from eventlens.operators.logins import FAIL
+from eventlens.operators.messaging import delivery_figures
 from eventlens.operators.orders import CREATE, PAY
 from eventlens.operators.ranking import top_n
+from eventlens.operators.sensors import merge_latest
 from eventlens.operators.text import words
+from eventlens.sources.connectors import jdbc_upsert
 from eventlens.streaming import detectors as D
+from eventlens.streaming.buckets import BUCKETS, change_table
 from eventlens.streaming.common import lag, pane_windows, run, spread_to_window_ends, watermarked, write_batch
 from eventlens.streaming.ordered import ordered_process
+from eventlens.streaming.reports import Report, run_reporting
 from eventlens.streaming.settling import bursts, followed_by, rocksdb_state, settled
 
 
@@ -283,3 +289,47 @@ __all__ = [
     "hot_items", "windowed_counts", "sensor_minima", "hot_urls", "unique_visitors", "word_count", "login_failures", "login_bursts", "order_timeouts",
     "sensor_alerts", "order_status", "ad_blacklist", "payment_reconcile", "land_messages",
 ]
+
+
+CELLS = "row_key string, family string, qualifier string, version bigint, value string"
+LATEST = "sensor string, temp double, ts timestamp, line_no bigint"
+
+
+def cell_table(log: DataFrame, table: str, checkpoint: str, max_versions: int = 1, buckets: int = BUCKETS) -> None:
+    """Apply puts and deletes to the bucketed cell table at ``table`` as they arrive, in ``seq`` order."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        change_table(batch, batch_id, table, "row_key", CELLS, lambda cells, changes: change_cells(cells, changes, max_versions), buckets)
+
+    run(log.writeStream.foreachBatch(apply), checkpoint)
+
+
+def sensor_latest(readings: DataFrame, table: str, checkpoint: str, buckets: int = BUCKETS) -> None:
+    """Keep each sensor's latest reading in the bucketed table at ``table``."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        change_table(batch.withColumn("sensor", F.col("id")), batch_id, table, "sensor", LATEST, merge_latest, buckets)
+
+    run(readings.writeStream.foreachBatch(apply), checkpoint)
+
+
+def sensor_latest_in_database(readings: DataFrame, url: str, table: str, checkpoint: str, properties: dict | None = None,
+                              column_types: str = "SENSOR VARCHAR(64)") -> None:
+    """Keep each sensor's latest reading in a database table with the columns ``SENSOR, TEMP, TS, LINE_NO``.
+
+    One ``MERGE`` applies a whole micro-batch and never replaces a later reading, so repeating a batch changes nothing."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = merge_latest(batch.sparkSession.createDataFrame([], LATEST), batch).toDF("SENSOR", "TEMP", "TS", "LINE_NO")
+        jdbc_upsert(batch.sparkSession, new, url, table, ["SENSOR"], properties, column_types, newer=["TS", "LINE_NO"])
+
+    run(readings.writeStream.foreachBatch(apply), checkpoint)
+
+
+def delivery_counts(sends: DataFrame, output: str, checkpoint: str, report: Report) -> None:
+    """Succeeded and failed sends per topic and hour, kept up to date; ``report`` gets those of each micro-batch.
+
+    No send is too late, so the state keeps one row per topic and hour."""
+    def write(rows: DataFrame):
+        counts = rows.groupBy("topic", F.window("ts", "1 hour").alias("w")).agg(*delivery_figures())
+        out = counts.select("topic", F.col("w.end").alias("window_end"), "success", "error")
+        return out.writeStream.outputMode("update").foreachBatch(lambda batch, n: write_batch(batch, output, n))
+
+    run_reporting(sends, delivery_figures(), report, write, checkpoint)
