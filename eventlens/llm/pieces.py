@@ -37,7 +37,7 @@ UNKNOWN_PENALTY = 10.0
 #: Stands for every character outside the vocabulary. Unicode assigns no character to it.
 UNKNOWN = "\uffff"
 
-SEGMENTATIONS = "struct<paths:array<struct<score:double,ids:array<int>>>,round_trip:boolean>"
+SEGMENTATIONS = "struct<ids:array<int>,paths:array<struct<score:double,ids:array<int>>>,round_trip:boolean>"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -211,27 +211,35 @@ def joined(ids, texts: list[bytes]) -> str:
 _loaded: dict = {}
 
 
-def _segmenter(vocabulary, n_best: int) -> Segmenter:
-    key = (id(vocabulary), n_best)
+def _coders(model, n_best: int):
+    """The library's own encoder and the segmenter for a broadcast model, kept from batch to batch."""
+    import sentencepiece
+
+    key = (id(model), n_best)
     if key not in _loaded:
         _loaded.clear()
-        _loaded[key] = Segmenter(vocabulary.value, n_best)
+        content, vocabulary = model.value
+        _loaded[key] = sentencepiece.SentencePieceProcessor(model_proto=content), Segmenter(vocabulary, n_best)
     return _loaded[key]
 
 
+def _id_lists(rows: list[bytes]) -> pa.Array:
+    ends = np.array([0, *accumulate(len(ids) // 4 for ids in rows)], np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+
 def _as_lists(rows: list[list[tuple[float, bytes]]]) -> pa.Array:
     flat = [path for row in rows for path in row]
-    ends = np.array([0, *accumulate(len(ids) // 4 for _, ids in flat)], np.int32)
-    ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids for _, ids in flat), np.int32)))
-    paths = pa.StructArray.from_arrays([pa.array([s for s, _ in flat], pa.float64()), ids], names=["score", "ids"])
+    paths = pa.StructArray.from_arrays([pa.array([s for s, _ in flat], pa.float64()), _id_lists([ids for _, ids in flat])], names=["score", "ids"])
     return pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, rows))], pa.int32()), paths)
 
 
 def segment(docs: DataFrame, model_path: str, out: str, n_best: int = 1, text_col: str = "text") -> DataFrame:
     """``docs`` with a struct column ``out`` of :data:`SEGMENTATIONS`.
 
-    ``paths`` holds the best segmentations of the whole text, best first, and ``round_trip``
-    tells whether decoding the first gives the text back (a text that holds the space mark
+    ``ids`` are those that the model itself gives the text. ``paths`` holds the best segmentations of the
+    whole text by the weights of their pieces, best first; for a BPE model, which merges by rank, they may differ from ``ids``. ``round_trip``
+    tells whether decoding the first path gives the text back (a text that holds the space mark
     itself does not come back).
 
     ``model_path`` is a SentencePiece model that the driver can read. There may be fewer
@@ -239,14 +247,16 @@ def segment(docs: DataFrame, model_path: str, out: str, n_best: int = 1, text_co
     ids. Where scores tie, the order is the same at every run.
     """
     prepare_workers(docs.sparkSession)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_path))
+    with open(model_path, "rb") as f:
+        model = docs.sparkSession.sparkContext.broadcast((f.read(), read_vocabulary(model_path)))
 
     @F.arrow_udf(SEGMENTATIONS)
     def run(texts: pa.Array) -> pa.Array:
-        segmenter, plain = _segmenter(vocabulary, n_best), [t or "" for t in texts.to_pylist()]
+        (encoder, segmenter), plain = _coders(model, n_best), [t or "" for t in texts.to_pylist()]
+        own = [array("i", ids).tobytes() for ids in encoder.encode(plain, num_threads=1)]
         rows = [segmenter.segmentations(t) for t in plain]
         same = [joined(memoryview(r[0][1]).cast("i"), segmenter.texts) == t for r, t in zip(rows, plain)]
-        return pa.StructArray.from_arrays([_as_lists(rows), pa.array(same, pa.bool_())], names=["paths", "round_trip"])
+        return pa.StructArray.from_arrays([_id_lists(own), _as_lists(rows), pa.array(same, pa.bool_())], names=["ids", "paths", "round_trip"])
 
     return docs.withColumn(out, run.asNondeterministic()(text_col))
 

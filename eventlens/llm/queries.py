@@ -41,20 +41,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The best and second-best segmentation of every document, and whether decoding gives the text back."""
+    """The piece ids of every document, its two best segmentations by weight, and whether decoding gives the text back."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
     return segmented(load(spark, data_dir, "documents", "doc_id", "text"), model)
 
 
 def segmented(docs: DataFrame, model: str) -> DataFrame:
-    """Of each document the two best segmentations, and whether decoding the first gives the text back."""
+    """The ids the model gives each document, its two best segmentations by weight, and whether decoding the first gives the text back."""
     best = pieces.segment(docs.select("doc_id", "text"), model, "best", n_best=2)
 
     def path(i: int, field: str) -> Column:
         return F.get("best.paths", F.lit(i))[field]
 
     return best.select(
-        "doc_id", F.size(path(0, "ids")).cast("bigint").alias("n_tokens"), path(0, "ids").alias("ids"), path(0, "score").alias("score"),
+        "doc_id", F.size("best.ids").cast("bigint").alias("n_tokens"), F.col("best.ids").alias("ids"),
+        path(0, "ids").alias("best_ids"), path(0, "score").alias("best_score"),
         path(1, "ids").alias("second_ids"), path(1, "score").alias("second_score"), F.col("best.round_trip").alias("round_trip"),
     )
 

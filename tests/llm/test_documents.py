@@ -147,7 +147,11 @@ def test_segmentations_equal_the_search_over_the_whole_lattice(docs, empty):
         found = segmenter.segmentations(text)
         assert [round(s, 6) for s, _ in found] == [round(s, 6) for s, _ in whole], text
         assert pieces.joined(np.frombuffer(found[0][1], np.int32), segmenter.texts) == text
-    assert all(r.s.round_trip for r in pieces.segment(docs, model, "s", 2).collect())
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    found = pieces.segment(docs, model, "s", 2).collect()
+    assert all(r.s.round_trip and r.s.ids == library.encode(r.text or "") for r in found)
     assert pieces.segment(empty, model, "s").count() == 0
 
 
