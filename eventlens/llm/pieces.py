@@ -160,7 +160,7 @@ class Segmenter:
 
         Words after one space come without it and line starts with their line end.
         """
-        if not self._cut_at_line_ends or "  " in text or text[:1] == " " or SPACE in text:
+        if not self._cut_at_line_ends or "  " in text or text[:1] == " " or SPACE in text or "\0" in text:
             return [f"\0{w}" for w in _WORD.findall(SPACE + text.replace(" ", SPACE))]
         return text.replace("\n", " \n").split(" ")
 
