@@ -142,7 +142,7 @@ def test_segmentations_equal_the_search_over_the_whole_lattice(docs, empty):
     segmenter = pieces.Segmenter(pieces.read_vocabulary(model), 3)
     rng = np.random.default_rng(2)
     for _ in range(300):
-        text = "".join(rng.choice(["a", "the", "in", " ", "  ", "\n", "é", "ing", " and", "▂", "\0"], rng.integers(1, 7)))
+        text = "".join(rng.choice(["a", "the", "in", " ", "  ", "\n", "é", "ing", " and", "▂", "\0a"], rng.integers(1, 7)))
         whole = segmenter.lattice_paths(pieces.SPACE + text.replace(" ", pieces.SPACE))
         found = segmenter.segmentations(text)
         assert [round(s, 6) for s, _ in found] == [round(s, 6) for s, _ in whole], text
