@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import baskets
 from eventlens.operators import traffic as T
+from eventlens.operators.clickstream import clean_events
 from eventlens.session import run_dir
 from eventlens.sources import stores
 from eventlens.sources.ingest import ingest, parse_access_log
@@ -49,6 +50,23 @@ def bought_together(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     return baskets.bought_together(load(spark, data_dir, "user_behavior", ["user_id", "item_id", "behavior"]), n)
 
 
+def recommend_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For every buyer the ``n`` items they lack that buyers of their items bought most."""
+    bought = baskets.purchases(load(spark, data_dir, "user_behavior", ["user_id", "item_id", "behavior"]))
+    return baskets.recommend_items(stores.replace(bought, run_dir(spark, "purchases")), n)
+
+
+def clickstream_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the clickstream into a clean table by day, and return that table.
+
+    Clean events go to ``<target>/events``, one folder per day, and those of unknown behaviour
+    to ``<target>/quarantine``. An event loaded before is not added again."""
+    path = target or run_dir(spark, "clickstream")
+    parsed = clean_events(load(spark, data_dir, "user_behavior", [*BEHAVIOR_COLS, "category_id"]))
+    stores.add_new(parsed.bad, f"{path}/quarantine", "seq")
+    return stores.add_new(parsed.good, f"{path}/events", "seq", by="day")
+
+
 def active_users_trailing(spark: SparkSession, data_dir: str, spans=(24, 168), target: str | None = None) -> DataFrame:
     """Visitors of the last ``spans`` hours at every hour with a view, estimated from hourly summaries.
 

@@ -6,6 +6,8 @@ So a job that stops half-way leaves the last complete version in force, and runn
 it again gives the same table. One writer at a time may change a table. Old
 versions stay until the owner of the folder clears them.
 
+A table that only grows is one folder to which each load adds the rows it lacks.
+
 A topic is a folder of sends, each the messages of one job run.
 """
 
@@ -16,6 +18,9 @@ from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens.session import path_exists
 
 
 def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
@@ -55,6 +60,27 @@ def upsert(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
     return replace(rows if old is None else without(old, rows, keys).unionByName(rows), path)
 
 
+def add_new(rows: DataFrame, path: str, key: str, by: str | None = None) -> DataFrame:
+    """Add those ``rows`` whose ``key`` the table at ``path`` lacks, and return the whole table.
+
+    With ``by`` the table is stored in one folder per value, and only folders that ``rows`` touch are searched for
+    known keys. So equal keys must have equal values of ``by``. A load that stopped half-way is completed by repeating it.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        known = spark.read.schema(rows.schema).parquet(path)
+        if by:
+            touched = [r[0] for r in rows.select(by).distinct().collect()]
+            known = known.where(F.col(by).isin(touched) | F.col(by).isNull())
+        new = without(rows, known, [key])
+    else:
+        new = rows
+    # Evens out the files: small values of ``by`` share a task, and large ones are split.
+    writer = new.hint("rebalance", by).write.partitionBy(by) if by else new.write
+    writer.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def send(messages: DataFrame, path: str) -> DataFrame:
     """Add ``messages`` to the topic folder ``path`` and return them as stored.
 
