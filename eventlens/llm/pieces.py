@@ -130,12 +130,12 @@ class Segmenter:
         none = -math.inf
         best, second, back = [0.0], [none], [None]
         top, runner_up, last = none, none, None
-        for at, piece in self._ends.iter(known):
+        for _, piece in self._ends.iter(known):
             size, weight, _ = piece
-            start = at + 1 - size
-            score = best[start] + weight
+            score = best[-size] + weight  # the lists end where this character begins
             if score > top:
-                runner_up = max(top, second[start] + weight)
+                other = second[-size] + weight
+                runner_up = other if other > top else top
                 top, last = score, piece
             elif score > runner_up:
                 runner_up = score
