@@ -13,26 +13,40 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.tables import saved
 
+#: Nodes whose many edges are not shuffled to one task.
+POPULAR_NODES = 10_000
 
-def _to_smallest(edges: DataFrame) -> DataFrame:
+
+def _with_least(edges: DataFrame, least: DataFrame, popular: float) -> DataFrame:
+    """``edges`` with the column ``least`` of their node ``a``.
+
+    Nodes with over ``popular`` edges are few, so they are broadcast, and their edges stay where they are. The edges of all
+    others are shuffled to their node.
+    """
+    few = F.broadcast(least.where(F.col("degree") > popular).select("a", "least"))
+    rest = least.where(F.col("degree") <= popular).select("a", "least")
+    return edges.join(few, "a").unionByName(edges.join(few, "a", "left_anti").join(rest, "a"))
+
+
+def _to_smallest(edges: DataFrame, popular: float) -> DataFrame:
     """Link the larger neighbours of each node ``a`` to the smallest of ``a`` and its neighbours ``b``."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("degree"))
+    return _with_least(both.where("b > a"), least, popular).select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
-def _within_smaller(edges: DataFrame) -> DataFrame:
+def _within_smaller(edges: DataFrame, popular: float) -> DataFrame:
     """Link each node ``a`` and its smaller neighbours ``b`` to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    others = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    least = edges.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("degree"))
+    others = _with_least(edges, least, popular).where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return least.select("a", F.col("least").alias("b")).unionByName(others).distinct()
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, popular_nodes: int = POPULAR_NODES) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node with an edge, roots excepted.
 
     ``edges`` has two columns of one ordered type. Self-links, repeated edges
-    and null ends are ignored.
+    and null ends are ignored. At most ``popular_nodes`` nodes are broadcast at a time.
     """
     a, b = edges.columns
     ordered = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
@@ -43,4 +57,6 @@ def components(edges: DataFrame) -> DataFrame:
         if state[0] == 0 or state == mark:
             return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
         mark = state
-        current = saved(_within_smaller(_to_smallest(current)), "edges")
+        # Either step handles at most two rows an edge, so at most ``popular_nodes`` nodes can have more than this.
+        popular = 2 * state[0] / popular_nodes
+        current = saved(_within_smaller(_to_smallest(current, popular), popular), "edges")
