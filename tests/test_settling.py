@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import tempfile
 from collections import Counter, defaultdict
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators import logins, orders
+from eventlens.plans import streams
 from eventlens.streaming import jobs as J
 from eventlens.streaming.common import read_batches, table_stream
 from eventlens.streaming.settling import bursts, followed_by
@@ -96,3 +98,14 @@ def test_login_bursts_equal_the_batch(spark, sf_small):
     want = Counter(batch)
     assert len(want) > 10 and not want - got and max(got.values()) == 1
     assert all(r[0] in late or r in want for r in got)
+
+
+def test_small_files_share_micro_batches(spark, tmp_path):
+    """Orders are made up for the test."""
+    at = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    for part in range(4):
+        made = [(2 * part + i, part, kind, at + dt.timedelta(minutes=2 * part + i)) for i, kind in enumerate(("create", "pay"))]
+        spark.createDataFrame(made, "seq bigint, order_id bigint, event_type string, ts timestamp").coalesce(1).write.mode("append").parquet(f"{tmp_path}/order_log.parquet")
+    got = streams.order_timeout_stream(spark, str(tmp_path), str(tmp_path / "work"))
+    assert {(r.order_id, r.status) for r in got.collect()} >= {(part, "matched") for part in range(3)}
+    assert len([f for f in os.listdir(tmp_path / "work/checkpoint/commits") if f.isdigit()]) <= 2
