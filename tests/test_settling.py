@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from eventlens.operators import logins, orders
 from eventlens.plans import streams
 from eventlens.streaming import jobs as J
-from eventlens.streaming.common import read_batches, table_stream
-from eventlens.streaming.settling import bursts, followed_by
+from eventlens.streaming.common import read_batches, run, table_stream
+from eventlens.streaming.settling import bursts, followed_by, rocksdb_state, settled
 from tests.test_streaming import _copy_parts, rows, split_table
 
 
@@ -109,3 +109,19 @@ def test_small_files_share_micro_batches(spark, tmp_path):
     got = streams.order_timeout_stream(spark, str(tmp_path), str(tmp_path / "work"))
     assert {(r.order_id, r.status) for r in got.collect()} >= {(part, "matched") for part in range(3)}
     assert len([f for f in os.listdir(tmp_path / "work/checkpoint/commits") if f.isdigit()]) <= 2
+
+
+def test_keys_share_buckets(spark, tmp_path):
+    """Events are made up for the test."""
+    at = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    schema = "seq bigint, user_id bigint, ip string, event_type string, ts timestamp"
+    for part in range(4):
+        made = [(100 * part + 2 * u + i, u or None, "x", "fail", at + dt.timedelta(minutes=part, seconds=i)) for u in range(20) for i in (0, 1)]
+        spark.createDataFrame(made, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/login_log.parquet")
+    got = streams.login_fail_bursts_stream(spark, str(tmp_path), str(tmp_path / "work"))
+    assert Counter(r.user_id for r in got.collect()) == {u or None: 3 for u in range(20)}
+    events = table_stream(spark, f"{tmp_path}/login_log.parquet")
+    few = settled(events, "user_id", "event_type", bursts("fail", 2_000_000, 2), "user_id bigint, a bigint, b bigint, n bigint", buckets=2)
+    with rocksdb_state(spark):
+        run(few.writeStream.format("parquet").option("path", str(tmp_path / "few")), str(tmp_path / "few-checkpoint"))
+    assert spark.read.parquet(str(tmp_path / "few")).count() == 60
