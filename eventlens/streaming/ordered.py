@@ -9,22 +9,28 @@ times). Events older than what was already released are late and dropped;
 a redelivered event (same tie-breaker at the same time) is dropped too, and
 so is any event already behind the watermark when it arrives.
 
-Runs as ``applyInPandasWithState`` with event-time timeouts; the state is
-kept as JSON text so any detector can carry what it needs.
+Runs as ``applyInPandasWithState`` with event-time timeouts. Keys share
+buckets, as a call for every single key would take far longer than its few
+events. A bucket's state is one pickled dictionary, so any detector can carry
+what it needs.
 """
 
 from __future__ import annotations
 
-import json
+import pickle
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.session import ship_package
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-STATE_SCHEMA = "buffer string, detector string, released_ts long, released_tie long, last_seen long"
+STATE_SCHEMA = "keys binary"
+#: Groups of keys that are handled together.
+BUCKETS = 1024
 
 
 class Detector:
@@ -61,69 +67,78 @@ def ordered_process(
     detector: Detector,
     out_schema: str,
     idle_ms: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Apply ``detector`` per key in event-time order, as far as the
     watermark allows. ``df`` must carry a watermark; ``ts_ms`` is the event
     time in epoch milliseconds and ``tie`` a unique BIGINT tie-breaker.
-    ``idle_ms`` drops the state of keys idle that long in event time."""
+    ``idle_ms`` drops the state of keys idle that long in event time. The
+    events and states of one of the ``buckets`` must fit into a task's memory;
+    their number stays the same for as long as a checkpoint is used."""
     cols = [ts_ms, tie, *value_cols]
     out_cols = [f.split()[0] for f in out_schema.split(",")]
 
-    def func(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            buf_s, det_s, rel_ts, rel_tie, last_seen = state.get
-            buffer = json.loads(buf_s)
-            det = json.loads(det_s)
-        else:
-            buffer, det, rel_ts, rel_tie, last_seen = [], detector.initial(), None, None, None
-        wm = state.getCurrentWatermarkMs()
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for row in zip(*(pdf[c].tolist() for c in cols)):
-                    ev_ts, ev_tie = int(row[0]), int(row[1])
-                    if ev_ts < wm or (rel_ts is not None and (ev_ts, ev_tie) <= (rel_ts, rel_tie)):
-                        continue
-                    buffer.append(list(row))
-                    last_seen = ev_ts if last_seen is None else max(last_seen, ev_ts)
-        # de-duplicate buffered redeliveries, then release in order
-        seen = {}
-        for ev in buffer:
-            seen[(int(ev[0]), int(ev[1]))] = ev
-        buffer = [seen[k] for k in sorted(seen)]
-        out: list[tuple] = []
-        keep = []
-        for ev in buffer:
-            if ev[0] > wm:
-                keep.append(ev)
+    def step(key: tuple, held: tuple | None, new: list[tuple], wm: int, out: list[tuple]) -> tuple | None:
+        """Take a key's new events; returns what to keep of it, the time to look again first."""
+        _, buffer, det, rel_ts, rel_tie, last_seen = held or (None, [], detector.initial(), None, None, None)
+        seen = {(int(ev[0]), int(ev[1])): ev for ev in buffer}  # without redeliveries
+        for ev in new:
+            at = int(ev[0]), int(ev[1])
+            if at[0] < wm or (rel_ts is not None and at <= (rel_ts, rel_tie)):
+                continue
+            seen[at] = ev
+            last_seen = at[0] if last_seen is None else max(last_seen, at[0])
+        buffer = []
+        for at in sorted(seen):
+            if at[0] > wm:
+                buffer.append(seen[at])
                 continue
             timer = detector.next_timer(det)
-            while timer is not None and timer < ev[0]:
+            while timer is not None and timer < at[0]:
                 out.extend(detector.on_timer(det, key, timer))
                 timer = detector.next_timer(det)
-            out.extend(detector.on_event(det, key, dict(zip(cols, ev))))
-            rel_ts, rel_tie = int(ev[0]), int(ev[1])
+            out.extend(detector.on_event(det, key, dict(zip(cols, seen[at]))))
+            rel_ts, rel_tie = at
         timer = detector.next_timer(det)
         while timer is not None and timer < wm:
             out.extend(detector.on_timer(det, key, timer))
             timer = detector.next_timer(det)
-        buffer = keep
-        pending = [e[0] for e in buffer]
+        pending = [int(buffer[0][0])] if buffer else []
         if timer is not None:
             pending.append(timer)
         if not pending and idle_ms is not None and last_seen is not None:
             if wm - last_seen > idle_ms or detector.idle_done(det, wm):
-                state.remove()
-                if out:
-                    yield pd.DataFrame.from_records(out, columns=out_cols)
-                return
+                return None
             pending.append(last_seen + idle_ms)
-        state.update((json.dumps(buffer), json.dumps(det), rel_ts, rel_tie, last_seen))
-        if pending:
-            state.setTimeoutTimestamp(max(min(pending), wm + 1))
+        return min(pending, default=None), buffer, det, rel_ts, rel_tie, last_seen
+
+    def func(_: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        held = pickle.loads(state.get[0]) if state.exists else {}
+        wm = state.getCurrentWatermarkMs()
+        new = defaultdict(list)
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                for key, *ev in zip(pdf["_key"], *(pdf[c].tolist() for c in cols)):
+                    new[tuple(key[k] for k in keys)].append(tuple(ev))
+        due = [key for key, kept in held.items() if key not in new and kept[0] is not None and kept[0] <= wm]
+        out: list[tuple] = []
+        for key in [*new, *due]:
+            kept = step(key, held.pop(key, None), new.get(key, []), wm, out)
+            if kept is not None:
+                held[key] = kept
+        if held:
+            state.update((pickle.dumps(held),))
+            pending = [kept[0] for kept in held.values() if kept[0] is not None]
+            if pending:
+                state.setTimeoutTimestamp(max(min(pending), wm + 1))
+        elif state.exists:
+            state.remove()
         if out:
             yield pd.DataFrame.from_records(out, columns=out_cols)
 
     ship_package(df.sparkSession)
-    return df.groupBy(*keys).applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    rows = df.withColumn("_key", F.struct(*keys)).withColumn("_bucket", bucket)
+    return rows.groupBy("_bucket").applyInPandasWithState(
         func, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )

@@ -125,3 +125,12 @@ def test_keys_share_buckets(spark, tmp_path):
     with rocksdb_state(spark):
         run(few.writeStream.format("parquet").option("path", str(tmp_path / "few")), str(tmp_path / "few-checkpoint"))
     assert spark.read.parquet(str(tmp_path / "few")).count() == 60
+
+
+def test_detectors_handle_many_keys_in_a_bucket(spark, tmp_path):
+    at = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    schema = "seq bigint, user_id bigint, ad_id bigint, province string, city string, ts timestamp"
+    clicks = [(10 * u + i, u or None, 7, "north", "x", at + dt.timedelta(seconds=i)) for u in range(30) for i in range(3 + u % 2)]
+    spark.createDataFrame([*clicks, (999, 99, 7, "north", "x", at + dt.timedelta(hours=1))], schema).write.parquet(f"{tmp_path}/ad_click_log.parquet")
+    warned = streams.ad_blacklist_stream(spark, str(tmp_path), str(tmp_path / "work"), cap=3).collect()
+    assert Counter((r.user_id, r.seq, r.day) for r in warned) == {(u, 10 * u + 3, at.date()): 1 for u in range(1, 30, 2)}
