@@ -32,6 +32,7 @@ from eventlens.streaming.common import lag, pane_windows, run, spread_to_window_
 from eventlens.streaming.ordered import ordered_process
 from eventlens.streaming.reports import Report, run_reporting
 from eventlens.streaming.settling import bursts, followed_by, rocksdb_state, settled
+from eventlens.streaming.sweeps import sliding_counts
 
 
 DAY_US = 86_400_000_000
@@ -61,11 +62,12 @@ def hot_items(views: DataFrame, output: str, checkpoint: str, size="1 hour", sli
 def windowed_counts(events: DataFrame, keys: list[str], output: str, checkpoint: str, size, slide,
                     with_start: bool = False) -> None:
     """Counts per sliding window and key, each window appended once closed. ``events`` carries a watermark on ``ts``."""
-    counts = pane_windows(events, keys, size, slide, F.count(F.lit(1)), F.sum, "cnt")
-    cols = [F.col("w.end").alias("window_end"), *keys, "cnt"]
+    counts = sliding_counts(events, keys, size, slide)
     if with_start:
-        cols.insert(0, F.col("w.start").alias("window_start"))
-    run(counts.select(*cols).writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
+        start = F.timestamp_micros(epoch_micros("window_end") - F.lit(to_micros(size)))
+        counts = counts.select(start.alias("window_start"), *counts.columns)
+    with rocksdb_state(events.sparkSession):
+        run(counts.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
 
 
 def sensor_minima(readings: DataFrame, output: str, checkpoint: str, size="10 seconds", slide="5 seconds", offset="0 seconds",

@@ -8,6 +8,7 @@ import random
 import tempfile
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from eventlens.plans import streams
 from eventlens.streaming import jobs as J
 from eventlens.streaming.common import read_batches, run, table_stream
 from eventlens.streaming.settling import bursts, followed_by, rocksdb_state, settled
+from eventlens.streaming.sweeps import closed_windows
 from tests.test_streaming import _copy_parts, rows, split_table
 
 
@@ -134,3 +136,13 @@ def test_detectors_handle_many_keys_in_a_bucket(spark, tmp_path):
     spark.createDataFrame([*clicks, (999, 99, 7, "north", "x", at + dt.timedelta(hours=1))], schema).write.parquet(f"{tmp_path}/ad_click_log.parquet")
     warned = streams.ad_blacklist_stream(spark, str(tmp_path), str(tmp_path / "work"), cap=3).collect()
     assert Counter((r.user_id, r.seq, r.day) for r in warned) == {(u, 10 * u + 3, at.date()): 1 for u in range(1, 30, 2)}
+
+
+def test_swept_windows_equal_counted_ones():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        panes, counts, ratio = rng.integers(0, 40, 6), rng.integers(1, 5, 6), int(rng.integers(1, 9))
+        done, closed = sorted(rng.integers(0, 50, 2))
+        ends, totals = closed_windows(panes, counts, ratio, done, closed)
+        want = {j: n for j in range(done + 1, closed + 1) if (n := counts[(panes < j) & (panes >= j - ratio)].sum())}
+        assert dict(zip(ends.tolist(), totals.tolist())) == want and len(ends) == len(want)
