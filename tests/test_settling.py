@@ -146,3 +146,13 @@ def test_swept_windows_equal_counted_ones():
         ends, totals = closed_windows(panes, counts, ratio, done, closed)
         want = {j: n for j in range(done + 1, closed + 1) if (n := counts[(panes < j) & (panes >= j - ratio)].sum())}
         assert dict(zip(ends.tolist(), totals.tolist())) == want and len(ends) == len(want)
+
+
+def test_marketing_windows_without_a_channel(spark, tmp_path):
+    """Events are made up for the test."""
+    at = dt.datetime(2026, 5, 4, 12, tzinfo=dt.timezone.utc)
+    made = [("a", "CLICK", None, at), ("b", "CLICK", None, at + dt.timedelta(minutes=30)), ("c", "CLICK", "web", at + dt.timedelta(hours=3))]
+    spark.createDataFrame(made, "user_id string, behavior string, channel string, ts timestamp").write.parquet(f"{tmp_path}/marketing_events.parquet")
+    got = streams.marketing_by_channel_stream(spark, str(tmp_path), str(tmp_path / "work")).collect()
+    assert {r.window_end - r.window_start for r in got} == {dt.timedelta(hours=1)} and len({r.window_end for r in got}) == len(got)
+    assert Counter((r.channel, r.behavior, r.cnt) for r in got) == {(None, "CLICK", 1): 360, (None, "CLICK", 2): 180}
