@@ -4,6 +4,7 @@ small built rows."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 
 from eventlens.operators import cells as C
@@ -163,3 +164,18 @@ def test_observed_delivery_counts_and_union(spark):
     assert union_streams(send, send).count() == 6
     merged = label_and_merge({"a": send.where("offset is null"), "b": send.where("offset is not null")}, ["value"])
     assert sorted(map(tuple, merged.collect())) == [("v1", "b"), ("v2", "a"), ("v3", "b")]
+
+
+def test_inboxes_get_the_newest_entries_without_all_sent(spark):
+    rnd = random.Random(3)
+    users = ["a", "b", "c", "d"]
+    posts = spark.createDataFrame(
+        [(f"{a}_{i}", a, at(rnd.randint(0, 40) * 3600), "x") for i in range(60) for a in [rnd.choice(users)]] + [("a_same", "a", at(7200), "x")] * 2,
+        "post_key string, author string, ts timestamp, content string")
+    requests = [(rnd.choice(users), rnd.choice(users), rnd.choice([FD.FOLLOW, FD.UNFOLLOW]), at(rnd.randint(0, 40) * 3600)) for _ in range(80)]
+    edges = FD.edge_intervals(FD.actions(spark.createDataFrame(requests, "follower string, followee string, action string, ts timestamp")))
+    for keep in (1, 2, 3):
+        newest = FD.newest_sent(posts, edges, keep)
+        assert newest.count() <= keep * edges.count()
+        want = FD.newest_entries(FD.publish(posts, edges), keep).select(newest.columns).collect()
+        assert sorted(FD.newest_entries(newest, keep).select(newest.columns).collect()) == sorted(want)
