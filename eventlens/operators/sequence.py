@@ -49,7 +49,8 @@ def _carry_back(local: DataFrame, summary: DataFrame, carry: Column) -> DataFram
     ``summary`` has one row per key and chunk; ``carry`` is a window expression
     over it partitioned by key and ordered by chunk.
     """
-    c = summary.select(KEY, CHUNK, carry.alias("_carry"))
+    # A key's first chunk has no carry; most keys of a long tail have no other.
+    c = summary.select(KEY, CHUNK, carry.alias("_carry")).where(F.col("_carry").isNotNull())
     return local.join(c, [KEY, CHUNK], "left")
 
 
@@ -106,17 +107,19 @@ def running_total(
     """Add ``name``: the sum of ``value`` over the key's rows up to and
     including this one in ``order`` (a running count when ``value`` is None).
     """
-    v = F.lit(1).cast("bigint") if value is None else value
-    d = _prepare(df, keys, chunk).withColumn("_v", v)
+    added = F.count(F.lit(1)) if value is None else F.sum("_v")
+    # Rows carry their keys once, in the struct, as every column is shuffled and sorted.
+    rest = [c for c in df.columns if c not in keys or c in order]
+    d = _prepare(df, keys, chunk).select(KEY, CHUNK, *rest, *([] if value is None else [value.alias("_v")]))
     w = _chunk_window(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = d.withColumn("_local", F.sum("_v").over(w))
+    local = d.withColumn("_local", added.over(w))
     # Chunk totals by a map-side-combined hash aggregate: cheaper than a
     # second pass over the sorted scan.
-    summary = d.groupBy(KEY, CHUNK).agg(F.sum("_v").alias("_tot"))
+    summary = d.groupBy(KEY, CHUNK).agg(added.alias("_tot"))
     wc = Window.partitionBy(KEY).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     j = _carry_back(local, summary, F.sum("_tot").over(wc))
     total = F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0).cast(j.schema["_local"].dataType))
-    return j.select(*df.columns, total.alias(name))
+    return j.select(*[c if c in rest else F.col(KEY)[c].alias(c) for c in df.columns], total.alias(name))
 
 
 def running_max(

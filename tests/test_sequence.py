@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import Window
@@ -52,3 +53,11 @@ def test_running_last_excluding_current_row(spark):
     got = running_last(df, ["k"], ["t", "id"], "v", chunk, "x", include_current=False).select("id", "x")
     ref = df.select("id", F.last("v", ignorenulls=True).over(w))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, ref.collect()))
+
+
+def test_running_total_shuffles_its_keys_once(spark):
+    total = running_total(frame(spark), ["k"], ["t", "id"], None, (F.col("t") / 10).cast("int"))
+    assert total.columns == ["id", "k", "t", "chunk_src", "v", "running"]
+    plan = total._jdf.queryExecution().sparkPlan().toString().splitlines()
+    scanned = next(line for line in plan[next(i for i, line in enumerate(plan) if "Window" in line) :] if "Project" in line)
+    assert len(re.findall(r"\bk#", scanned)) == 1
