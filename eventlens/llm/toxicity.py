@@ -101,8 +101,14 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 200, rate: float = 0.
         seen += len(t)
     if not seen or len(set(labels)) < 2:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(1e-4)) if not len(labels) or not labels.max() else 0.0)
-    used, slot = np.unique(np.concatenate(slots, axis=1), return_inverse=True)
-    slot = slot.astype(np.int32).reshape(len(PREFIXES), -1)
+    # Slots in use get numbers from a table of all slots, as sorting every word's slots takes many times their memory.
+    number = np.zeros(1 << BITS, np.int32)
+    for s in slots:
+        number[s] = 1
+    used = np.flatnonzero(number)
+    number[used] = np.arange(len(used))
+    slot = np.concatenate([number[s] for s in slots], axis=1)
+    del slots
     sentence, text = np.concatenate(sentence_of), np.concatenate(text_of)
     y = np.asarray(labels, float)
     each = np.where(y > 0, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum())) * len(y)

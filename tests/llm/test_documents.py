@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -268,6 +269,17 @@ def test_one_huge_text_leaves_the_sample_in_place(spark):
     assert len(texts) == 39 and y.sum() == 19
 
 
+def test_fitting_toxicity_takes_little_memory():
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 5000, 20_000)) for _ in range(160)]
+    tracemalloc.start()
+    try:
+        toxicity.fit(texts, np.arange(160) % 2, steps=1)
+        assert tracemalloc.get_traced_memory()[1] < 110 * 160 * 20_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_length_alone_is_not_toxic():
     # Made-up sentences; "grok" stands for an offensive word.
     rng = np.random.default_rng(7)
