@@ -13,12 +13,12 @@ text and counted by it, so colliding fingerprints cannot change a count.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +26,14 @@ from eventlens.llm.tables import prepare_workers, saved
 
 LONGEST = 5
 NO_LANGUAGE = "und"
-#: Bytes of text handled at a time, unless a single piece is longer.
-BLOCK_BYTES = 4 << 20
+#: Bytes of text handled at a time, unless a single piece is longer. Their arrays take some 60 times as much memory.
+BLOCK_BYTES = 1 << 20
 #: Fingerprints a task holds before it adds them up.
 HELD_KEYS = 4 << 20
 #: Phrases a task holds before it hands their counts on.
 HELD_PHRASES = 400_000
+#: Rows that a task hands to Spark at a time.
+BATCH_ROWS = 1 << 18
 #: Fingerprints are shortened before they are shuffled. A rare sequence may pass for a frequent one then, until the last pass.
 SHUFFLED_BITS = 40
 #: The bitmap of frequent fingerprints has ``2 ** BITMAP_BITS`` bits: 16 MB at any size of corpus.
@@ -118,19 +120,20 @@ class Block:
         keys = _mixed(self._polynomial.of(first, first + k) + self._language_keys[:n]) & self._keep
         return keys, self._piece[:n] == self._piece[k - 1 : k - 1 + n]
 
+    @cached_property
+    def _words(self) -> pa.Array:
+        ends = np.concatenate(([0], np.cumsum(self.ends - self.starts)))
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self.starts), [None, pa.py_buffer(ends), pa.py_buffer(self.data[_KIND[self.data] == 0])])
+
     @cached_property
     def word_numbers(self) -> np.ndarray:
         """A number for each word, the same only for words of the same bytes."""
-        _, first, group = np.unique(self._word_keys, return_index=True, return_inverse=True)
-        model, sizes = first[group], self.ends - self.starts
-        same = sizes == sizes[model]
-        at = np.arange(sizes[same].sum()) - np.repeat(np.cumsum(sizes[same]) - sizes[same], sizes[same])
-        differs = self.data[np.repeat(self.starts[same], sizes[same]) + at] != self.data[np.repeat(self.starts[model[same]], sizes[same]) + at]
-        same[np.repeat(np.flatnonzero(same), sizes[same])[differs]] = False
-        return np.where(same, group, len(first) + np.arange(len(group)))
+        return self._words.dictionary_encode().indices.to_numpy()
 
-    def text(self, first: int, k: int) -> bytes:
-        return b" ".join(self.data[self.starts[first] : self.ends[first + k - 1]].tobytes().split())
+    def texts(self, first: np.ndarray, k: int) -> pa.Array:
+        """The ``k`` words from each of ``first`` on, with single spaces between them."""
+        words = [self._words.take(pa.array(first + i)) for i in range(k)]
+        return pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string()).cast(pa.string())
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[Block]:
@@ -169,9 +172,15 @@ def _frequent_keys(texts: DataFrame, lengths: tuple[int, ...], bitmap, min_count
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
 
-        def added_up() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": counts})
+        def added_up() -> Iterator[pa.RecordBatch]:
+            keys = np.concatenate(held)
+            held.clear()
+            keys.sort()
+            first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+            for at in range(0, len(first), BATCH_ROWS):
+                some = first[at : at + BATCH_ROWS + 1]
+                counts = np.diff(some, append=len(keys))[:BATCH_ROWS]
+                yield pa.RecordBatch.from_pydict({"key": keys[some[:BATCH_ROWS]].view(np.int64), "n": counts})
 
         for block in _blocks(batches, bits):
             if part:
@@ -185,10 +194,10 @@ def _frequent_keys(texts: DataFrame, lengths: tuple[int, ...], bitmap, min_count
                 held.append(keys[whole] & np.uint64(2**SHUFFLED_BITS - 1))
                 n += len(held[-1])
             if n > HELD_KEYS:
-                yield added_up()
-                held, n = [], 0
+                yield from added_up()
+                n = 0
         if n:
-            yield added_up()
+            yield from added_up()
 
     keys = texts.mapInArrow(count, "key bigint, n bigint")
     return keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key")
@@ -218,17 +227,20 @@ def phrase_counts(docs: DataFrame, min_count: int, text_col: str = "text", lang_
         marks = spark.sparkContext.broadcast(bitmap.copy())
 
     def write_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[tuple[str, int, bytes]] = Counter()
+        held, n = [], 0
+
+        def hold(block: Block, languages: np.ndarray, phrases: pa.Array, k: int, counts: np.ndarray) -> int:
+            names = pa.array(block.names, pa.string()).take(pa.array(languages))
+            held.append(pa.table([names, phrases, pa.array(np.full(len(counts), k, np.int32)), pa.array(counts, pa.int64())], ["lang", "phrase", "k", "n"]))
+            return len(counts)
 
-        def rows() -> pa.RecordBatch:
-            languages, sizes, found = zip(*held)
-            return pa.RecordBatch.from_arrays([
-                pa.array(languages, pa.string()), pa.array(found, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()), pa.array(held.values(), pa.int64()),
-            ], ["lang", "phrase", "k", "n"])
+        def added_up() -> pa.Table:
+            sums = pa.concat_tables(held).group_by(["lang", "phrase", "k"], use_threads=False).aggregate([("n", "sum")])
+            return sums.rename_columns({"n_sum": "n"}).select(["lang", "phrase", "k", "n"])
 
         for block in _blocks(batches, bits):
-            for name, n in zip(block.names, np.bincount(block.language, minlength=len(block.names)).tolist()):
-                held[name, 0, b""] += n
+            every = np.arange(len(block.names))
+            n += hold(block, every, pa.array([""] * len(every)), 0, np.bincount(block.language, minlength=len(every)))
             for k in range(1, LONGEST + 1):
                 keys, whole = block.sequences(k)
                 found = np.flatnonzero(whole & _marked(marks.value, keys))
@@ -240,13 +252,15 @@ def phrase_counts(docs: DataFrame, min_count: int, text_col: str = "text", lang_
                 # Sequences that only share a fingerprint are counted one by one.
                 places = np.concatenate((found[first], found[~same]))
                 counts = np.concatenate((np.bincount(group[same], minlength=len(first)), np.ones((~same).sum(), np.int64)))
-                for i, language, n in zip(places.tolist(), block.language[places].tolist(), counts.tolist()):
-                    held[block.names[language], k, block.text(i, k)] += n
-            if len(held) > HELD_PHRASES:
-                yield rows()
-                held.clear()
+                n += hold(block, block.language[places], block.texts(places, k), k, counts)
+            if n > 2 * HELD_PHRASES:
+                held[:] = [added_up()]
+                n = len(held[0])
+                if n > HELD_PHRASES:
+                    yield from held.pop().to_batches(BATCH_ROWS)
+                    n = 0
         if held:
-            yield rows()
+            yield from added_up().to_batches(BATCH_ROWS)
 
     counted = texts.mapInArrow(write_out, "lang string, phrase string, k int, n bigint").groupBy("lang", "phrase", "k").agg(F.sum("n").alias("n"))
     return counted.where((F.col("k") == 0) & (F.col("n") > 0) | (F.col("k") > 0) & (F.col("n") >= min_count))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventlens.llm import phrases, spelling, token_stream
@@ -149,3 +151,19 @@ def test_colliding_fingerprints_do_not_change_counts(spark):
     docs = spark.createDataFrame(rows, SCHEMA).coalesce(2)
     exact = sorted(phrases.phrase_counts(docs, 5).collect())
     assert sorted(phrases.phrase_counts(docs, 5, bits=6).collect()) == exact and len(exact) > 100
+
+
+def test_long_texts_take_little_memory():
+    rng = random.Random(5)
+    text = " ".join(rng.choices(["a", "to", "new", "york", "order.", "é"], k=1_500_000))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})
+    tracemalloc.start()
+    try:
+        words = 0
+        for block in phrases._blocks(iter([batch]), 64):
+            block.sequences(3)
+            words += len(np.unique(block.word_numbers)) > 0 and len(block.starts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert words == 1_500_000 and peak < 200 << 20
