@@ -5,8 +5,8 @@ Viterbi pass finds the best score of every prefix. These scores are
 exact estimates of what remains for an A* search that runs backwards from the end, which therefore yields
 complete segmentations in order of score.
 
-No piece crosses the start of a word. So the forward pass runs once per distinct word,
-and its result is kept: the best path and what the next one would lose. The runners-up
+No piece crosses the start of a word. So the forward pass runs once per distinct word, for many
+words at once, and its result is kept: the best path and what the next one would lose. The runners-up
 of a whole text differ from its best segmentation in the few words where that loss is
 least, and only these are searched.
 """
@@ -17,6 +17,7 @@ import heapq
 import math
 import re
 from array import array
+from collections import Counter
 from itertools import accumulate
 from operator import itemgetter
 
@@ -32,6 +33,12 @@ from eventlens.llm.tables import prepare_workers
 SPACE = "▁"
 #: Words whose segmentations are kept in each Python process.
 KEPT_WORDS = 350_000
+#: Longer words are searched one by one, shorter ones together.
+SHORT_WORD = 32
+#: Only words of the characters that most pieces hold are searched together.
+COMMON_CHARACTERS = 256
+#: Words that are searched together at most, so that their lattices stay in the processor's cache.
+WORDS_AT_ONCE = 1 << 14
 #: A character outside the vocabulary scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Stands for every character outside the vocabulary. Unicode assigns no character to it.
@@ -62,6 +69,76 @@ def read_vocabulary(model_path: str) -> tuple[list[str], list[float], list[int]]
     return pieces, scores, values
 
 
+class PieceTree:
+    """The pieces as a tree of characters, in which many words find their best paths together."""
+
+    def __init__(self, own: dict[str, tuple[float, int]]):
+        common = [c for c, _ in Counter(c for p in own for c in set(p)).most_common() if c in own][: COMMON_CHARACTERS - 1]
+        self._codes = np.zeros(0x110000, np.uint8)  # 0 for all other characters
+        self._codes[[*map(ord, common)]] = np.arange(1, len(common) + 1)
+        pieces = {p: v for p, v in own.items() if set(p) <= set(common)}
+        inner = {"", *(p[:n] for p in pieces for n in range(1, len(p)))}
+        nodes = {start: i for i, start in enumerate([*sorted(inner), *sorted(pieces.keys() - inner)], 1)}
+        #: By node and character the next node, 0 if there is none. Nodes after the last row are ends of pieces only.
+        self._next = np.zeros((len(inner) + 1, COMMON_CHARACTERS), np.int32)
+        for start, node in nodes.items():
+            if start:
+                self._next[nodes[start[:-1]], self._codes[ord(start[-1])]] = node
+        self._weights, self._ids = np.full(len(nodes) + 1, -np.inf), np.zeros(len(nodes) + 1, np.int32)
+        for p, (weight, i) in pieces.items():
+            self._weights[nodes[p]], self._ids[nodes[p]] = weight, i
+
+    def best_paths(self, words: list[str]) -> list[tuple[float, bytes, float] | None]:
+        """As :meth:`Segmenter._best_path` for each word of one character or more; None where a character is too rare."""
+        n, sizes = len(words), np.array([*map(len, words)])
+        longest = int(sizes.max())
+        codes = np.zeros((longest, n), np.uint8)
+        flat = self._codes[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        word = np.repeat(np.arange(n), sizes)
+        codes[np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes), word] = flat
+        known = np.ones(n, bool)
+        known[word[flat == 0]] = False
+        # By end and word: the best score, the runner-up, and the length and id of the last piece.
+        best, second = np.full((2, longest + 1, n), -np.inf)
+        best[0] = 0
+        length, last = np.zeros((2, longest + 1, n), np.int32)
+        for start in range(longest):
+            at = np.flatnonzero(known & (sizes > start))
+            node = np.ones(len(at), np.int32)
+            for end in range(start + 1, longest + 1):
+                node = self._next[node, codes[end - 1, at]]
+                found = np.flatnonzero(node)
+                at, node = at[found], node[found]
+                weight = self._weights[node]
+                whole = np.flatnonzero(weight > -np.inf)
+                ends, piece, weight = at[whole], node[whole], weight[whole]
+                score, top = best[start, ends] + weight, best[end, ends]
+                better = score > top  # of equal scores the longest piece wins, which comes first
+                second[end, ends] = np.where(better, np.maximum(second[start, ends] + weight, top), np.maximum(second[end, ends], score))
+                ends, piece = ends[better], piece[better]
+                best[end, ends], length[end, ends], last[end, ends] = score[better], end - start, self._ids[piece]
+                more = np.flatnonzero(node < len(self._next))
+                at, node = at[more], node[more]
+                if not len(at):
+                    break
+        ids, count = np.zeros((n, longest), np.int32), np.zeros(n, np.int64)
+        at, ends = np.flatnonzero(known), sizes[known]
+        while len(at):
+            count[at] += 1
+            ids[at, longest - count[at]] = last[ends, at]
+            ends = ends - length[ends, at]
+            at, ends = at[ends > 0], ends[ends > 0]
+        raw, row = ids.tobytes(), 4 * longest
+        every = np.arange(n)
+        top = best[sizes, every]
+        with np.errstate(invalid="ignore"):
+            loss = top - second[sizes, every]
+        return [
+            (score, raw[i * row - 4 * c : i * row], lost) if c else None
+            for i, (score, c, lost) in enumerate(zip(top.tolist(), count.tolist(), loss.tolist()), 1)
+        ]
+
+
 class Segmenter:
     """Finds the ``n_best`` segmentations of texts."""
 
@@ -81,6 +158,7 @@ class Segmenter:
             self._ends.add_word(p, (len(p), w, i))
         self._ends.add_word(UNKNOWN, (1, *self._unknown))
         self._ends.make_automaton()
+        self._tree = PieceTree(own)
         self._cut_at_line_ends = not any("\n" in p for p in own)
         self._kept: dict[str, tuple[float, bytes, float]] = {}
 
@@ -169,16 +247,39 @@ class Segmenter:
         """The text of an entry of :meth:`_words`."""
         return word[1:] if word[:1] == "\0" else word if word[:1] == "\n" else SPACE + word
 
+    def _learn(self, words: list[str]) -> None:
+        """Keep the best paths of new entries of :meth:`_words`."""
+        spelt = [*map(self._spelt, words)]
+        short = [i for i, text in enumerate(spelt) if len(text) <= SHORT_WORD]
+        found: dict[int, tuple[float, bytes, float] | None] = {}
+        for some in (short[i : i + WORDS_AT_ONCE] for i in range(0, len(short), WORDS_AT_ONCE)):
+            found.update(zip(some, self._tree.best_paths([spelt[i] for i in some])))
+        for i, word in enumerate(words):
+            self._kept[word] = found.get(i) or self._best_path(spelt[i])
+
+    def all_segmentations(self, texts: list[str]) -> list[list[tuple[float, bytes]]]:
+        """:meth:`segmentations` of each text; the new words of many texts are searched together."""
+        rows, some, new = [], [], set()
+        for i, text in enumerate(texts, 1):
+            some.append(self._words(text) if text else [])
+            new.update(set(some[-1]).difference(self._kept))
+            if len(new) >= WORDS_AT_ONCE or i == len(texts):
+                if len(self._kept) > KEPT_WORDS:
+                    self._kept.clear()
+                    new = set().union(*some)
+                self._learn([*new])
+                rows += map(self._segmentations, some)
+                some, new = [], set()
+        return rows
+
     def segmentations(self, text: str) -> list[tuple[float, bytes]]:
         """Score and ids (32-bit, as bytes) of the best segmentations of a text, best first."""
-        if not text:
+        return self.all_segmentations([text])[0]
+
+    def _segmentations(self, words: list[str]) -> list[tuple[float, bytes]]:
+        if not words:
             return [(0.0, b"")]
-        words, kept = self._words(text), self._kept
-        if len(kept) > KEPT_WORDS:
-            kept.clear()
-        for word in set(words).difference(kept):
-            kept[word] = self._best_path(self._spelt(word))
-        scores, ids, losses = zip(*map(kept.__getitem__, words))
+        scores, ids, losses = zip(*map(self._kept.__getitem__, words))
         found = [(math.fsum(scores), b"".join(ids))]
         if self.n_best > 1:
             # Runners-up differ from the best only in the words where a change costs least.
@@ -254,7 +355,7 @@ def segment(docs: DataFrame, model_path: str, out: str, n_best: int = 1, text_co
     def run(texts: pa.Array) -> pa.Array:
         (encoder, segmenter), plain = _coders(model, n_best), [t or "" for t in texts.to_pylist()]
         own = [array("i", ids).tobytes() for ids in encoder.encode(plain, num_threads=1)]
-        rows = [segmenter.segmentations(t) for t in plain]
+        rows = segmenter.all_segmentations(plain)
         same = [joined(memoryview(r[0][1]).cast("i"), segmenter.texts) == t for r, t in zip(rows, plain)]
         return pa.StructArray.from_arrays([_id_lists(own), _as_lists(rows), pa.array(same, pa.bool_())], names=["ids", "paths", "round_trip"])
 

@@ -156,6 +156,18 @@ def test_segmentations_equal_the_search_over_the_whole_lattice(docs, empty):
     assert pieces.segment(empty, model, "s").count() == 0
 
 
+def test_words_searched_together_equal_those_searched_alone():
+    segmenter = pieces.Segmenter(pieces.read_vocabulary(tokenizer("piece_bpe_32k.model")), 2)
+    rng = np.random.default_rng(3)
+    letters = [*"aeiourstn", "th", "ing", "\n", "é", "日", "😀", pieces.SPACE]
+    words = ["a", "\n", *("".join(rng.choice(letters, rng.integers(1, 16))) for _ in range(2000))]
+    found = segmenter._tree.best_paths(words)
+    assert all(f == segmenter._best_path(w) for f, w in zip(found, words) if f)
+    assert all(f or not w.isascii() for f, w in zip(found, words) if "\n" not in w) and any(f is None for f in found)
+    texts = [" ".join(words[i : i + 90]) for i in range(0, len(words), 90)] + ["", "x" * 100]
+    assert segmenter.all_segmentations(texts) == [segmenter.segmentations(t) for t in texts]
+
+
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
