@@ -30,6 +30,10 @@ SAMPLE_PER_CLASS = 3000
 #: At most this many bytes of text of each class; documents take part whole, and beyond that the longest are left out.
 SAMPLE_BYTES = 12_000_000
 
+#: Bytes of text whose features are worked out at a time while fitting, and words that a step handles at a time.
+FIT_BYTES = 1 << 18
+FIT_WORDS = 1 << 19
+
 #: The share of sentences in clean training documents that count as usual.
 USUAL = 0.99
 
@@ -90,38 +94,67 @@ class ToxicityModel:
         return out
 
 
-def fit(texts: list[str], labels: np.ndarray, steps: int = 200, rate: float = 0.1, decay: float = 2e-4) -> ToxicityModel:
-    """Fit word weights to document labels by Adam on the noisy-or likelihood."""
-    slots, sentence_of, text_of, seen = [], [], [], 0
-    for words in slices(pa.array(texts, pa.string())):
-        s, of, t = _instances(words)
-        slots.append(s.astype(np.int32))
-        sentence_of.append(of + seen)
-        text_of.append(t + words.first)
-        seen += len(t)
-    if not seen or len(set(labels)) < 2:
-        return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(1e-4)) if not len(labels) or not labels.max() else 0.0)
-    # Slots in use get numbers from a table of all slots, as sorting every word's slots takes many times their memory.
-    number = np.zeros(1 << BITS, np.int32)
-    for s in slots:
-        number[s] = 1
+def _numbered(texts: list[str]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """The words of ``texts`` in blocks: each word's features, and its sentence, counted from 0 in each block.
+
+    Also the text of each sentence, and the weight slot of each feature. Features number the slots in use.
+    """
+    blocks, held, n_words, n_sentences = [], [], 0, 0
+    text_of, number = [np.empty(0, np.int64)], np.zeros(1 << BITS, np.int32)
+
+    def close() -> None:
+        nonlocal n_words, n_sentences
+        if n_words:
+            blocks.append((np.concatenate([s for s, _ in held], axis=1), np.concatenate([s for _, s in held])))
+        held.clear()
+        n_words = n_sentences = 0
+
+    for words in slices(pa.array(texts, pa.string()), FIT_BYTES):
+        slots, sentence, of = _instances(words)
+        number[slots] = 1
+        held.append((slots.astype(np.int32), (sentence + n_sentences).astype(np.int32)))
+        text_of.append(of + words.first)
+        n_words, n_sentences = n_words + len(sentence), n_sentences + len(of)
+        if n_words >= FIT_WORDS:
+            close()
+    close()
+    # Features get numbers from a table of all slots, as sorting every word's slots takes many times their memory.
     used = np.flatnonzero(number)
     number[used] = np.arange(len(used))
-    slot = np.concatenate([number[s] for s in slots], axis=1)
-    del slots
-    sentence, text = np.concatenate(sentence_of), np.concatenate(text_of)
+    for slots, _ in blocks:
+        for row in slots:
+            row[:] = number[row]
+    return blocks, np.concatenate(text_of), used
+
+
+def fit(texts: list[str], labels: np.ndarray, steps: int = 200, rate: float = 0.1, decay: float = 2e-4) -> ToxicityModel:
+    """Fit word weights to document labels by Adam on the noisy-or likelihood.
+
+    Each step goes through the words block by block, so only their feature numbers are held for all texts at once.
+    """
+    blocks, text, used = _numbered(texts)
+    if not len(text) or len(set(labels)) < 2:
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(1e-4)) if not len(labels) or not labels.max() else 0.0)
+    firsts = np.cumsum([0, *(sentence[-1] + 1 for _, sentence in blocks)])
     y = np.asarray(labels, float)
     each = np.where(y > 0, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum())) * len(y)
     w = np.zeros(len(used) + 1)
     w[-1] = -9.0
     m, v = np.zeros_like(w), np.zeros_like(w)
+
+    def evidence() -> np.ndarray:
+        return w[-1] + np.concatenate([np.bincount(sentence, sum(w[s] for s in slots)) for slots, sentence in blocks])
+
     for step in range(1, steps + 1):
-        by_word = sum(w[s] for s in slot)
-        z = np.clip(w[-1] + np.bincount(sentence, by_word, minlength=len(text)), -40, 40)
+        z = np.clip(evidence(), -40, 40)
         total = np.bincount(text, np.log1p(np.exp(z)), minlength=len(y))
         pull = each * np.where(y > 0, -1 / np.expm1(np.maximum(total, 1e-9)), 1.0)
         by_sentence = pull[text] / (1 + np.exp(-z)) / len(y)
-        g = np.append(sum(np.bincount(s, by_sentence[sentence], minlength=len(used)) for s in slot), by_sentence.sum())
+        g = np.zeros_like(w)
+        for first, (slots, sentence) in zip(firsts, blocks):
+            by_word = by_sentence[first:][sentence]
+            g[:-1] += sum(np.bincount(s, by_word, minlength=len(used)) for s in slots)
+        g[-1] = by_sentence.sum()
         g[:-1] += decay * np.sign(w[:-1])
         m += 0.1 * (g - m)
         v += 0.001 * (g * g - v)
@@ -129,7 +162,7 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 200, rate: float = 0.
     weights = np.zeros(1 << BITS, np.float32)
     weights[used] = w[:-1]
     clean = (y == 0)[text]
-    sums = np.logaddexp(0, w[-1] + np.bincount(sentence, sum(w[s] for s in slot), minlength=len(text)))
+    sums = np.logaddexp(0, evidence())
     return ToxicityModel(weights, float(w[-1]), float(np.quantile(sums[clean], USUAL)) if clean.any() else 0.0)
 
 

@@ -31,7 +31,7 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     """``base ** i mod 2**64`` for i below ``n``; kept for the next call."""
     key = str(base)
     if len(_powers.get(key, ())) < n:
-        steps = np.full(max(n, SLICE_BYTES), np.uint64(base))
+        steps = np.full(1 << n.bit_length(), np.uint64(base))
         steps[0] = 1
         _powers[key] = np.multiply.accumulate(steps)
     return _powers[key][:n]
@@ -73,15 +73,15 @@ class Words:
         return b" ".join(self.data[s:e].tobytes() for s, e in zip(self.starts[first : first + count], self.ends[first : first + count]))
 
 
-def slices(texts: pa.Array) -> Iterator[Words]:
-    """The words of all texts, in slices of bounded size; null texts have none."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Words]:
+    """The words of all texts, in slices of ``size`` bytes unless a single text is longer; null texts have none."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     n = len(texts)
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + n + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < n:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         last = min(last, n)
         at = offsets[first : last + 1] - offsets[first]
         lower = LOWER[data[offsets[first] : offsets[last]]]

@@ -287,7 +287,7 @@ def test_fitting_toxicity_takes_little_memory():
     tracemalloc.start()
     try:
         toxicity.fit(texts, np.arange(160) % 2, steps=1)
-        assert tracemalloc.get_traced_memory()[1] < 110 * 160 * 20_000
+        assert tracemalloc.get_traced_memory()[1] < 45 * 160 * 20_000
     finally:
         tracemalloc.stop()
 
