@@ -33,6 +33,7 @@ from eventlens.streaming.ordered import ordered_process
 from eventlens.streaming.reports import Report, run_reporting
 from eventlens.streaming.settling import bursts, followed_by, rocksdb_state, settled
 from eventlens.streaming.sweeps import sliding_counts
+from eventlens.streaming.toplists import rank_closed
 
 
 DAY_US = 86_400_000_000
@@ -44,19 +45,13 @@ def _ms(col: str):
 
 def hot_items(views: DataFrame, output: str, checkpoint: str, size="1 hour", slide="5 minutes", n: int = 3,
               delay="0 seconds") -> None:
-    """Top ``n`` items per sliding window, each window emitted once after it
-    closes. Closed windows leave the count in one micro-batch with all of
-    their items, so ranking inside ``foreachBatch`` sees complete windows."""
-    v = watermarked(views.where(F.col("behavior") == "pv").select("seq", "item_id", "ts"), "ts", delay)
-    v = v.dropDuplicatesWithinWatermark(["seq"])
-    counts = pane_windows(v, ["item_id"], size, slide, F.count(F.lit(1)), F.sum, "cnt")
+    """Top ``n`` items per sliding window, each window emitted once after it closes."""
+    v = views.where(F.col("behavior") == "pv").select("seq", "item_id", "ts")
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        c = batch.select(F.col("w.end").alias("window_end"), "item_id", "cnt")
-        r = top_n(c, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
-        write_batch(r.select("window_end", "item_id", "cnt", F.col("rnk").cast("int")), output, batch_id)
+        rank_closed(batch, batch_id, f"{checkpoint}/counts", output, "item_id", size, slide, n, delay)
 
-    run(counts.writeStream.outputMode("append").foreachBatch(rank), checkpoint)
+    run(v.writeStream.foreachBatch(rank), checkpoint)
 
 
 def windowed_counts(events: DataFrame, keys: list[str], output: str, checkpoint: str, size, slide,
