Shuffle texts instead of words in running_word_count

Symptom: running_word_count shuffled every word occurrence of every document; at 0.1 GB it was stopped at 0.71 GB of disk.
Evidence: 0.1 GB of documents became 27 million rows with 502 MB of shuffle, and a side-by-side run to the end wrote 810 MB in all; totals of words by chunk were shuffled three times.
Fix: Place whole blocks of documents in partitions before splitting them into words, and add the earlier total of a word as a row of its block instead of joining it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1840 -> 1374 s, shuffle 8.66 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 0.97 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 805 -> 604 MB; at 6 GB of input CPU 11429 -> 9312 s, shuffle 52.08 -> 24.68 GB, spill 30.27 -> 0.00 GB, read 11.78 -> 5.89 GB, longest task 66 -> 16 s, peak JVM execution memory of a task 1074 -> 537 MB; with hot keys, at 1 GB of input CPU 495 -> 636 s, shuffle 1.73 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 386 -> 268 MB.

@@ -15,6 +15,10 @@ The carry table has one row per key and chunk, so its size is bounded by the
 time span, not by the number of rows. The join back is on the same
 ``(key, chunk)`` columns the local scan was partitioned by, so the large side
 is not shuffled again.
+
+Where many rows are made from one, as words are from a text, :func:`by_chunk`
+shuffles the small input before that; the totals of chunks are then all that
+:func:`running_total` still has to shuffle.
 """
 
 from __future__ import annotations
@@ -39,6 +43,19 @@ def _prepare(df: DataFrame, keys: list[str], chunk: Column) -> DataFrame:
     return df.withColumn(KEY, F.struct(*keys)).withColumn(CHUNK, chunk)
 
 
+def _partitions(df: DataFrame) -> int:
+    # Whole chunks fill partitions less evenly than single keys do. Four times as many partitions keep the largest task as small.
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_chunk(df: DataFrame, chunk: Column) -> DataFrame:
+    """``df`` with the column :data:`CHUNK`, and all rows of a chunk in one partition.
+
+    :func:`running_total` needs no other shuffle of rows that are made from these and keep the column.
+    """
+    return df.withColumn(CHUNK, chunk).repartition(_partitions(df), CHUNK)
+
+
 def _chunk_window(order) -> Window:
     return Window.partitionBy(KEY, CHUNK).orderBy(*order)
 
@@ -101,12 +118,17 @@ def running_total(
     keys: list[str],
     order: list[str],
     value: Column | None,
-    chunk: Column,
+    chunk: Column | None,
     name: str = "running",
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the key's rows up to and
     including this one in ``order`` (a running count when ``value`` is None).
+
+    ``chunk`` is None for rows made from those of :func:`by_chunk`. Their chunk
+    must depend on the first column of ``order`` alone, and be null where that is.
     """
+    if chunk is None:
+        return _total_in_place(df, keys, order, value, name)
     added = F.count(F.lit(1)) if value is None else F.sum("_v")
     # Rows carry their keys once, in the struct, as every column is shuffled and sorted.
     rest = [c for c in df.columns if c not in keys or c in order]
@@ -122,6 +144,22 @@ def running_total(
     return j.select(*[c if c in rest else F.col(KEY)[c].alias(c) for c in df.columns], total.alias(name))
 
 
+def _total_in_place(df: DataFrame, keys: list[str], order: list[str], value: Column | None, name: str) -> DataFrame:
+    columns = [c for c in df.columns if c != CHUNK]
+    d = df if value is None else df.withColumn("_v", value)
+    total = F.count(F.lit(1)) if value is None else F.sum("_v")
+    # With the first place of each chunk, totals need the same columns of the input as the rows do, and share its shuffle.
+    summary = d.groupBy(*keys, CHUNK).agg(total.alias("_tot"), F.min(order[0]).alias(order[0]))
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    # A join would shuffle all rows by key. Instead, what a chunk starts from is one more row, ahead of the others, and counted with them.
+    carry = F.sum("_tot").over(earlier) - F.lit(1 if value is None else 0)
+    carries = summary.select(*keys, CHUNK, order[0], carry.alias("_carry")).where(F.col("_carry").isNotNull())
+    rows = d.unionByName(carries.repartition(_partitions(df), CHUNK), allowMissingColumns=True)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(order[0], F.col("_carry").asc_nulls_last(), *order[1:]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = rows.select("*", total.over(w).alias("_local"), F.first("_carry").over(w).alias("_before")).where(F.col("_carry").isNull())
+    return scanned.select(*columns, (F.col("_local") + F.coalesce("_before", F.lit(0).cast(scanned.schema["_before"].dataType))).alias(name))
+
+
 def running_max(
     df: DataFrame,
     keys: list[str],
@@ -170,4 +208,4 @@ def running_last(
     return j.select(*df.columns, F.coalesce(mine, "_carry._upto").alias(name))
 
 
-__all__ = ["time_chunk", "with_previous", "running_total", "running_max", "running_last"]
+__all__ = ["time_chunk", "by_chunk", "with_previous", "running_total", "running_max", "running_last"]

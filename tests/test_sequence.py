@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.sequence import running_last, running_max, running_total, with_previous
+from eventlens.operators.sequence import by_chunk, running_last, running_max, running_total, with_previous
 
 
 def frame(spark):
@@ -61,3 +61,13 @@ def test_running_total_shuffles_its_keys_once(spark):
     plan = total._jdf.queryExecution().sparkPlan().toString().splitlines()
     scanned = next(line for line in plan[next(i for i, line in enumerate(plan) if "Window" in line) :] if "Project" in line)
     assert len(re.findall(r"\bk#", scanned)) == 1
+
+
+def test_running_total_of_rows_placed_by_chunk_equals_window(spark):
+    df = frame(spark).withColumn("t", F.when(F.col("t") > 3, F.col("t")))
+    placed = by_chunk(df, (F.col("t") / 7).cast("int"))
+    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for value, expected in ((None, F.count(F.lit(1))), (F.col("id"), F.sum("id"))):
+        total = running_total(placed, ["k"], ["t", "id"], value, None, "x")
+        assert total.columns == [*df.columns, "x"]
+        assert Counter(map(tuple, total.collect())) == Counter(map(tuple, df.select("*", expected.over(w)).collect()))

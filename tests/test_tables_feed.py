@@ -102,6 +102,24 @@ def test_word_count_sample(spark):
     assert max(r.cnt for r in run if r.word == "flink") == 3
 
 
+def test_running_word_count_over_many_documents(spark):
+    texts = [(None, "a"), (5, None), (6, ""), *((i, f"a b\n a w{i % 7}  a") for i in range(0, 5000, 250)), (250, "b a"), (250, "b a")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    found = [(i, n, p, w) for i, text in texts for n, line in enumerate((text or "").split("\n"), 1) for p, w in enumerate(filter(None, line.split(" ")), 1)]
+    seen, expected = Counter(), []
+    for place in sorted(found, key=lambda x: (x[0] is not None, x[0] or 0, *x[1:])):
+        seen[place[3]] += 1
+        expected.append((*place, seen[place[3]]))
+    assert Counter(map(tuple, TX.running_word_count(docs).collect())) == Counter(expected)
+
+
+def test_running_word_count_shuffles_texts_not_words(spark):
+    docs = spark.createDataFrame([(1, "a b a")], "doc_id bigint, text string")
+    plan = TX.running_word_count(docs)._jdf.queryExecution().executedPlan().toString().splitlines()
+    rows = plan[: next(i for i, line in enumerate(plan) if "Generate" in line)]
+    assert not [line for line in rows if "Exchange" in line]
+
+
 def test_words_keep_tabs_and_case(spark):
     docs = spark.createDataFrame([(1, "a  A\ta\r\n\na")], "doc_id bigint, text string")
     assert Counter(r.word for r in TX.words(docs).collect()) == Counter({"a": 2, "A\ta\r": 1})
