Sweep view times over windows in window_average

Symptom: window_average spilled to disk once the clickstream was large.
Evidence: On a 0.32 GB clickstream (20 million rows) each five-minute sum was copied into twelve windows before grouping: 164 million shuffled rows, 1105 MB spilled to disk and up to 522 MB of memory in one task.
Fix: Shuffle the five-minute sums once by item, add each where it enters its windows and subtract it where it leaves them, and write windows out last.
Effect: at 1 GB of input CPU 1305 -> 776 s, shuffle 4.63 -> 1.22 GB, spill 1.37 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 1120 -> 537 MB; at 6 GB of input CPU 6159 -> 3168 s, shuffle 27.57 -> 7.29 GB, spill 8.51 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 66 -> 76 s, peak JVM execution memory of a task 4012 -> 738 MB; with hot keys, at 1 GB of input CPU 990 -> 608 s, shuffle 3.95 -> 1.10 GB, spill 1.14 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 1053 -> 503 MB.

@@ -212,14 +212,7 @@ def window_average(
     v = views(behavior.select("seq", "item_id", "behavior", "ts")).withColumn(
         "_us", epoch_micros("ts").cast("decimal(38,0)")
     )
-    agg = window_aggregate(
-        v,
-        ["item_id"],
-        size,
-        slide,
-        partial={"_n": F.count(F.lit(1)), "_s": F.sum("_us")},
-        merge={"cnt": F.sum("_n"), "_sum_us": F.sum("_s")},
-    )
+    agg = window_aggregate(v, ["item_id"], size, slide, partial={"_sum_us": F.sum("_us")})
     mean = (F.col("_sum_us") / F.col("cnt")).cast("double") / F.lit(1_000_000.0)
     if truncate:
         mean = F.when(mean >= 0, F.floor(mean)).otherwise(F.ceil(mean)).cast("double")

@@ -123,6 +123,20 @@ def _sweep(panes: DataFrame, keys: list[str], r: int, count_col: str) -> DataFra
     )
 
 
+def _sweep_sums(panes: DataFrame, keys: list[str], r: int, sums: list[str]) -> DataFrame:
+    """Each sum, ``cnt`` among them, over the panes of every window that has rows."""
+    enters = F.struct((F.col("_pane") + 1).alias("_j"), *sums)
+    leaves = F.struct((F.col("_pane") + r + 1).alias("_j"), *[(-F.col(c)).alias(c) for c in sums])
+    # Panes are shuffled before each becomes two changes.
+    changes = panes.repartition(*keys).select(*keys, F.inline(F.array(enters, leaves)))
+    w = Window.partitionBy(*keys).orderBy("_j")
+    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = changes.select(*keys, "_j", *[F.sum(c).over(upto).alias(c) for c in sums], F.lead("_j").over(w).alias("_next"))
+    # Of several changes at one place, only the last has a later one next to it.
+    steady = running.where((F.col("cnt") > 0) & (F.col("_next") > F.col("_j")))
+    return steady.select(*keys, *sums, F.explode(F.sequence(F.col("_j"), F.col("_next") - 1)).alias("_end"))
+
+
 def window_aggregate(
     df: DataFrame,
     keys: list[str],
@@ -139,18 +153,26 @@ def window_aggregate(
     input rows; ``merge`` maps output names to aggregates over those pane-level
     columns (for example ``min`` of pane minima, ``sum`` of pane sums).
     Returns ``window_start, window_end, *keys, *merge``.
+
+    Without ``merge`` all of ``partial`` are exact sums, of whole numbers or decimals
+    without nulls. These are swept, not copied into every window that holds them.
+    Returns ``window_start, window_end, *keys, cnt, *partial`` with the number of rows.
     """
     size_us = to_micros(size)
     slide_us = to_micros(slide) if slide is not None else size_us
     offset_us = to_micros(offset)
     r = _ratio(size_us, slide_us)
     partial = partial or {}
-    merge = merge or {}
+    if merge is None:
+        partial = {"cnt": F.count(F.lit(1)), **partial}
     panes = (
         df.withColumn("_pane", pane_index(ts, slide_us, offset_us))
         .groupBy(*keys, "_pane")
         .agg(*[e.alias(n) for n, e in partial.items()])
     )
+    if merge is None:
+        swept = _sweep_sums(panes.where(F.col("_pane").isNotNull()), keys, r, [*partial])
+        return swept.select(*_bounds(F.col("_end"), size_us, slide_us, offset_us), *keys, *partial)
     spread = panes.select(
         *keys,
         F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + r)).alias("_end"),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators import traffic as T
-from eventlens.operators.windows import window_counts
+from eventlens.operators.windows import window_aggregate, window_counts
 from eventlens.sources.ingest import parse_access_log
 
 H = dt.datetime(2026, 5, 4, 10, 0, 0)
@@ -126,6 +126,24 @@ def test_window_average_true_and_truncated(spark):
     assert {r.avg_ts for r in T.window_average(df, truncate=True).collect()} == {base}
 
 
+@pytest.mark.parametrize("size,slide", [("1 hour", "5 minutes"), ("1 hour", "1 hour")])
+def test_swept_sums_equal_merged_ones(spark, size, slide):
+    rows = [(i, i - 100, f"k{i % 3}" if i % 7 else None, at(i * i * 1.5) if i % 11 else None) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, n bigint, key string, ts timestamp").withColumn("n", F.col("n").cast("decimal(38,0)"))
+    swept = window_aggregate(df, ["key"], size, slide, partial={"total": F.sum("n")})
+    partial = {"_c": F.count(F.lit(1)), "_n": F.sum("n")}
+    merged = window_aggregate(df, ["key"], size, slide, partial=partial, merge={"cnt": F.sum("_c"), "total": F.sum("_n")})
+    assert swept.dtypes == merged.dtypes
+    assert Counter(map(tuple, swept.collect())) == Counter(map(tuple, merged.collect()))
+
+
+def test_window_average_neither_groups_nor_shuffles_rows_per_window(spark):
+    average = T.window_average(behavior_rows(spark, [(1, 1, 3, 1, "pv", at(0))]))
+    plan = average._jdf.queryExecution().executedPlan().toString().splitlines()
+    after = plan[: next(i for i, line in enumerate(plan) if "Generate explode(sequence" in line)]
+    assert not [line for line in after if "Aggregate" in line or "Exchange" in line]
+
+
 def test_access_log_parsing(spark):
     # made-up log lines: one good, the rest malformed in different ways
     lines = [
