Count words in smaller blocks to save memory in running_word_count

Symptom: The largest task of running_word_count held slightly more than when every word was shuffled: 352 MB against 335 MB.
Evidence: At 0.5 GB one partition got six blocks of 768 documents, and half as many partitions again did not change that. The 335 MB are from the old code at 0.1 GB with about as many words in a task.
Fix: Count by blocks of 512 documents, which fill partitions more evenly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1840 -> 1374 s, shuffle 8.66 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 0.97 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 805 -> 604 MB; at 6 GB of input CPU 11429 -> 9312 s, shuffle 52.08 -> 24.68 GB, spill 30.27 -> 0.00 GB, read 11.78 -> 5.89 GB, longest task 66 -> 16 s, peak JVM execution memory of a task 1074 -> 537 MB; with hot keys, at 1 GB of input CPU 495 -> 636 s, shuffle 1.73 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 386 -> 268 MB.

@@ -14,7 +14,7 @@ from eventlens.functions.exprs import floor_div
 from eventlens.operators.sequence import by_chunk, running_total
 
 #: Documents per chunk of the running count (see :mod:`eventlens.operators.sequence`). Larger chunks have fewer totals to shuffle, but fill tasks less evenly.
-DOC_CHUNK = 768
+DOC_CHUNK = 512
 
 
 def words(docs: DataFrame, text_col: str = "text") -> DataFrame:
